@@ -19,8 +19,11 @@ from riskbook.functions.measures import (
 
 TRADE_COLUMNS = ("tradeid", "currency", "measure", "amount", "productid")
 
-# Exact type for delta sums: amounts carry at most 8 decimals.
+# Exact type for delta sums: amounts carry at most 8 decimals. Partials are
+# added as decimal(37,8) so that the sum keeps scale 8 (two decimal(38,8)
+# operands would make Spark drop a decimal place to fit precision 38).
 EXACT_DELTA = "decimal(38,8)"
+EXACT_DELTA_TERM = "decimal(37,8)"
 DELTA_SCALE = 7
 
 
@@ -73,15 +76,18 @@ def combine_net_delta_parts(old: DataFrame, new: DataFrame, keys=TRADE_KEYS) ->
     o, n = old.alias("o"), new.alias("n")
     cond = null_safe_equal([F.col(f"o.{k}") for k in keys], [F.col(f"n.{k}") for k in keys])
 
-    def add(name):
+    def add(name, term=None):
         lo, ln = F.col(f"o.{name}"), F.col(f"n.{name}")
+        if term:
+            lo, ln = lo.cast(term), ln.cast(term)
         return (F.when(lo.isNull(), ln).when(ln.isNull(), lo).otherwise(lo + ln)).alias(name)
 
     flag = F.when(F.col("o.has_nonfinite").isNull(), F.col("n.has_nonfinite")).when(
         F.col("n.has_nonfinite").isNull(), F.col("o.has_nonfinite")).otherwise(
         F.col("o.has_nonfinite") | F.col("n.has_nonfinite")).alias("has_nonfinite")
     key_cols = [F.coalesce(F.col(f"n.{k}"), F.col(f"o.{k}")).alias(k) for k in keys]
-    return o.join(n, cond, "full").select(*key_cols, add("exact_sum"), add("float_sum"), flag)
+    exact = add("exact_sum", EXACT_DELTA_TERM).cast(EXACT_DELTA).alias("exact_sum")
+    return o.join(n, cond, "full").select(*key_cols, exact, add("float_sum"), flag)
 
 
 def delta_sum(trades: DataFrame, keys=TRADE_KEYS, scale: int = DELTA_SCALE) -> DataFrame:
