@@ -37,28 +37,46 @@ def is_finite(c: Column) -> Column:
 
 def qualifying_vega(mode: str = THRESHOLD, threshold: float = VEGA_THRESHOLD,
                     amount: str = "amount") -> Column:
-    """True for a vega row that counts in the given screen mode.
+    """True for a vega row that counts in the given screen mode (null counts as false).
 
     * ``present``: any vega row, whatever its amount;
     * ``nonzero``: a vega whose amount is non-null and not zero (NaN counts);
     * ``threshold``: a vega whose amount is non-null, not NaN and of absolute
       value at least ``threshold``.
+
+    The plain ``measure = 'VEGA'`` conjunct reaches the Parquet scan as a
+    pushed filter when the predicate is used in ``filter``.
     """
     a = F.col(amount)
-    vega = is_measure(VEGA)
+    vega = F.col("measure") == F.lit(VEGA)
     if mode == PRESENT:
         return vega
     if mode == NONZERO:
-        return vega & F.coalesce(a != F.lit(0.0), F.lit(False))
+        return vega & a.isNotNull() & (a != F.lit(0.0))
     if mode == THRESHOLD:
-        return vega & F.coalesce(~F.isnan(a) & (F.abs(a) >= F.lit(threshold)),
-                                 F.lit(False))
+        return vega & a.isNotNull() & ~F.isnan(a) & (F.abs(a) >= F.lit(threshold))
     raise ValueError(f"unknown vega mode {mode!r}; expected one of {VEGA_MODES}")
 
 
 def vega_row_filter(mode: str = THRESHOLD, threshold: float = VEGA_THRESHOLD) -> Column:
     """Row predicate: keep every non-vega row and the vega rows that qualify."""
-    return ~is_measure(VEGA) | qualifying_vega(mode, threshold)
+    return ~is_measure(VEGA) | F.coalesce(qualifying_vega(mode, threshold), F.lit(False))
+
+
+def null_safe_key_columns(df_types: dict[str, str], keys=TRADE_KEYS,
+                          prefix: str = "_k") -> dict[str, Column]:
+    """Non-null stand-ins for ``keys``: a filled value and an is-null flag per key.
+
+    Equality on these columns is null-safe equality on the keys, and a
+    grouping on them is partitioned exactly as a join on them needs, so a
+    distinct set of keys joins back without another shuffle.
+    """
+    cols = {}
+    for k in keys:
+        filler = F.lit("") if df_types[k] == "string" else F.lit(0).cast(df_types[k])
+        cols[f"{prefix}_{k}_null"] = F.col(k).isNull()
+        cols[f"{prefix}_{k}"] = F.coalesce(F.col(k), filler)
+    return cols
 
 
 def null_safe_equal(left: list[Column], right: list[Column]) -> Column:

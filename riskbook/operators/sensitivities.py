@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskbook.functions.measures import (
     CURVATURE, DELTA, MEASURES, THRESHOLD, TRADE_KEYS, VEGA_THRESHOLD, is_finite,
-    null_safe_equal, qualifying_vega, vega_row_filter)
+    null_safe_equal, null_safe_key_columns, qualifying_vega, vega_row_filter)
 
 TRADE_COLUMNS = ("tradeid", "currency", "measure", "amount", "productid")
 
@@ -131,15 +131,17 @@ def row_counts(net: DataFrame, joined: DataFrame) -> DataFrame:
 
 # --- optionality screen ----------------------------------------------------
 
+def _with_null_safe_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
+    cols = null_safe_key_columns(dict(df.dtypes), keys)
+    return df.withColumns(cols), list(cols)
+
+
 def qualifying_vega_keys(trades: DataFrame, mode: str = THRESHOLD,
                          threshold: float = VEGA_THRESHOLD, keys=TRADE_KEYS) -> DataFrame:
-    """Distinct keys of groups holding at least one qualifying vega row.
-
-    Columns are prefixed ``_vk_`` so the result joins back to ``trades``
-    without ambiguous names.
-    """
-    return (trades.filter(qualifying_vega(mode, threshold))
-            .select(*[F.col(k).alias(f"_vk_{k}") for k in keys]).distinct())
+    """Distinct null-safe keys (see ``null_safe_key_columns``) of groups holding
+    at least one qualifying vega row."""
+    keyed, kcols = _with_null_safe_keys(trades.filter(qualifying_vega(mode, threshold)), keys)
+    return keyed.select(*kcols).distinct()
 
 
 def curvature_with_vega(trades: DataFrame, mode: str = THRESHOLD,
@@ -148,31 +150,38 @@ def curvature_with_vega(trades: DataFrame, mode: str = THRESHOLD,
 
     Groups compare null-safely. Vegas are tested one by one, never summed.
     The test is a left-semi join against the distinct qualifying keys: a
-    hot trade costs a few key rows, not a buffer of all its rows.
+    hot trade costs a few key rows, not a buffer of all its rows, and the
+    distinct keys come out partitioned the way the join needs them.
     """
+    curv, kcols = _with_null_safe_keys(curvature_rows(trades), keys)
     vk = qualifying_vega_keys(trades, mode, threshold, keys)
-    cond = null_safe_equal([F.col(k) for k in keys], [F.col(f"_vk_{k}") for k in keys])
-    return curvature_rows(trades).join(vk, cond, "left_semi")
+    return curv.join(vk, kcols, "left_semi").select(*trades.columns)
 
 
 def screened_curvature_with_delta(trades: DataFrame, mode: str = THRESHOLD,
                                   threshold: float = VEGA_THRESHOLD,
                                   keys=TRADE_KEYS) -> DataFrame:
-    """Curvature rows with their net delta, kept only in groups with a material vega."""
-    joined = curvature_with_delta(trades, keys=keys)
-    vk = qualifying_vega_keys(trades, mode, threshold, keys)
-    cond = null_safe_equal([F.col(k) for k in keys], [F.col(f"_vk_{k}") for k in keys])
-    return joined.join(vk, cond, "left_semi")
+    """Curvature rows with their net delta, kept only in groups with a material vega.
+
+    Rows with a null key never carry a net delta, so plain key equality
+    serves both joins and all three inputs share one partitioning.
+    """
+    vega_keys = trades.filter(qualifying_vega(mode, threshold)).select(*keys).distinct()
+    screened = curvature_rows(trades).join(vega_keys, list(keys), "left_semi")
+    other = [c for c in trades.columns if c not in keys]
+    return screened.join(delta_sum(trades, keys), list(keys), "inner").select(
+        *keys, *other, "delta_sum")
 
 
 def vega_without_curvature(trades: DataFrame, mode: str = THRESHOLD,
                            threshold: float = VEGA_THRESHOLD, keys=TRADE_KEYS) -> DataFrame:
     """Groups with qualifying vegas but no curvature row, with their vega count."""
-    vegas = (trades.filter(qualifying_vega(mode, threshold)).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("n_vega")))
-    curv = curvature_rows(trades).select(*[F.col(k).alias(f"_ck_{k}") for k in keys]).distinct()
-    cond = null_safe_equal([F.col(k) for k in keys], [F.col(f"_ck_{k}") for k in keys])
-    return vegas.join(curv, cond, "left_anti")
+    vegas, kcols = _with_null_safe_keys(trades.filter(qualifying_vega(mode, threshold)), keys)
+    counted = vegas.groupBy(*kcols).agg(*[F.first(k).alias(k) for k in keys],
+                                        F.count(F.lit(1)).alias("n_vega"))
+    curv, _ = _with_null_safe_keys(curvature_rows(trades), keys)
+    return (counted.join(curv.select(*kcols).distinct(), kcols, "left_anti")
+            .select(*keys, "n_vega"))
 
 
 def measure_buckets(trades: DataFrame, keys=TRADE_KEYS) -> DataFrame:

@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from riskbook.functions.measures import (
-    THRESHOLD, TRADE_KEYS, VEGA_THRESHOLD, null_safe_equal, qualifying_vega)
+    THRESHOLD, TRADE_KEYS, VEGA_THRESHOLD, null_safe_equal, null_safe_key_columns,
+    qualifying_vega)
 from riskbook.operators.instruments import deals_with_products
 from riskbook.operators.sensitivities import (
     TRADE_COLUMNS, combine_net_delta_parts, curvature_rows, net_delta_parts, net_delta_value)
@@ -34,21 +34,6 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str) -> Strea
     return writer.start()
 
 
-def _null_safe_keys(df: DataFrame, keys) -> DataFrame:
-    """Add non-null stand-ins for the keys so null keys can join as values."""
-    cols = {}
-    for k in keys:
-        cols[f"_{k}_null"] = F.col(k).isNull()
-        dtype = df.schema[k].dataType
-        zero = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
-        cols[f"_{k}_key"] = F.coalesce(F.col(k), zero)
-    return df.withColumns(cols)
-
-
-def _key_columns(keys):
-    return [f"_{k}_null" for k in keys] + [f"_{k}_key" for k in keys]
-
-
 # --- net delta per key ---------------------------------------------------------
 
 def delta_sum_stream(trades: DataFrame, table_path: str, checkpoint: str,
@@ -94,20 +79,29 @@ def read_delta_sum_table(spark, table_path: str, keys=TRADE_KEYS) -> DataFrame:
 
 def curvature_with_vega_stream(trades: DataFrame, output_path: str, checkpoint: str,
                                mode: str = THRESHOLD, threshold: float = VEGA_THRESHOLD,
-                               keys=TRADE_KEYS, available_now: bool = True,
+                               keys=TRADE_KEYS, salt_buckets: int = 16,
+                               available_now: bool = True,
                                interval: str = "1 minute") -> StreamingQuery:
     """Screen curvature rows as files arrive; vegas may come before or after.
 
     A stream-stream inner join of curvature rows with the first qualifying
     vega of each group: both sides wait in the join state for their match,
     and the de-duplicated vega side makes every curvature row come out once.
-    Output is appended to a Parquet file sink.
+    Adaptive execution does not run in streaming, so hot groups are salted
+    explicitly: each curvature row takes one of ``salt_buckets`` salts from
+    a hash of its values, and each qualifying key (one row per group) is
+    copied to every salt, which spreads a hot trade over that many state
+    partitions. Output is appended to a Parquet file sink.
     """
-    keyed = _null_safe_keys(trades, keys)
-    kcols = _key_columns(keys)
-    curv = keyed.filter(F.col("measure") == F.lit("CURVATURE"))
-    vegas = keyed.filter(qualifying_vega(mode, threshold)).select(*kcols).dropDuplicates(kcols)
-    out = curv.join(vegas, kcols, "inner").select(*TRADE_COLUMNS)
+    key_cols = null_safe_key_columns(dict(trades.dtypes), keys)
+    kcols = list(key_cols)
+    keyed = trades.withColumns(key_cols)
+    curv = (keyed.filter(F.col("measure") == F.lit("CURVATURE"))
+            .withColumn("_salt", F.pmod(F.xxhash64(*TRADE_COLUMNS), F.lit(salt_buckets))))
+    vegas = (keyed.filter(qualifying_vega(mode, threshold)).select(*kcols).dropDuplicates(kcols)
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                       F.lit(salt_buckets - 1).cast("bigint")))))
+    out = curv.join(vegas, kcols + ["_salt"], "inner").select(*TRADE_COLUMNS)
     writer = out.writeStream.format("parquet").option("path", output_path).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)
 
