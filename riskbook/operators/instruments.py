@@ -80,10 +80,16 @@ def deals_with_underlying(deals: DataFrame, products: DataFrame,
 
     The underlying is looked up one hop by ``ul_id``; an unknown or null
     ``ul_id`` keeps the deal with null ``udl_id, ul_name, udl_type``.
+    The underlying is resolved on the product side first, so the deals are
+    shuffled once, by ``product_id``.
     """
-    enriched = deals_with_products(deals, equity_underlying_products(products, ul_type))
     udl = underlying_view(products).withColumnRenamed("ul_type", "udl_type")
-    return enriched.join(udl, enriched["ul_id"] == udl["udl_id"], "left")
+    eq = equity_underlying_products(products, ul_type)
+    resolved = eq.join(udl, eq["ul_id"] == udl["udl_id"], "left")
+    d, p = deals.alias("d"), resolved.alias("p")
+    return d.join(p, F.col("d.product_id") == F.col("p.id"), "inner").select(
+        *_deal_columns(), *[F.col(f"p.{c}") for c in PRODUCT_COLUMNS[1:]],
+        "p.udl_id", "p.ul_name", "p.udl_type")
 
 
 def deals_on_indexes(deals: DataFrame, products: DataFrame) -> DataFrame:
@@ -147,11 +153,21 @@ def index_deal_constituents(deals: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def index_deal_detail(deals: DataFrame, products: DataFrame) -> DataFrame:
-    """:func:`index_deal_constituents` with each token's own product, one level deep."""
-    rows = index_deal_constituents(deals, products).withColumn(
-        "_cid", integer_token(F.col("index_underlying")))
+    """:func:`index_deal_constituents` with each token's own product, one level deep.
+
+    Tokens are resolved against the product master before the deals join,
+    so the (deal x token) rows are produced once and never shuffled.
+    """
+    tokens = index_constituents(products).select(
+        "id", "product_name", "index_underlying",
+        integer_token(F.col("index_underlying")).alias("_cid"))
     detail = products.select(*[F.col(c).alias(f"constituent_{c}") for c in PRODUCT_COLUMNS])
-    return rows.join(detail, F.col("_cid") == F.col("constituent_id"), "left").drop("_cid")
+    resolved = (tokens.join(detail, F.col("_cid") == F.col("constituent_id"), "left")
+                .drop("_cid").alias("c"))
+    d = deals.alias("d")
+    return d.join(resolved, F.col("d.product_id") == F.col("c.id"), "inner").select(
+        *_deal_columns(), "c.product_name", "c.index_underlying",
+        *[F.col(f"c.constituent_{c}") for c in PRODUCT_COLUMNS])
 
 
 def nested_indexes(products: DataFrame) -> DataFrame:
