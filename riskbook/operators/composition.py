@@ -227,6 +227,25 @@ def look_through_maps(paths: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("share", "weight"))).alias("weights"))
 
 
+def flatten_weight_maps(maps: DataFrame) -> DataFrame:
+    """Inverse of :func:`look_through_maps`: one ``underlying, share, weight`` row per entry."""
+    return maps.select("underlying", F.explode("weights").alias("share", "weight"))
+
+
+def parent_weight_check(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Parents whose direct weights do not sum to 1 within ``tolerance``, or
+    that hold a child with a zero or negative weight.
+
+    Such parents make look-through totals drift from 1; the check reads
+    only the edges, so it runs before the walk.
+    """
+    return (edges.groupBy("underlying")
+            .agg(F.count(F.lit(1)).alias("n_edges"), F.sum("weight").alias("weight_sum"),
+                 F.count(F.when(F.col("weight") <= 0, 1)).alias("n_nonpositive"))
+            .filter((F.abs(F.col("weight_sum") - F.lit(1.0)) > F.lit(tolerance))
+                    | (F.col("n_nonpositive") > 0)))
+
+
 def root_weight_totals(paths: DataFrame) -> DataFrame:
     """Per root: number of reachable leaves and the sum of their weights."""
     return paths.groupBy("underlying").agg(F.count(F.lit(1)).alias("n_leaves"),

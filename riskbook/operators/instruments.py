@@ -192,3 +192,26 @@ def deals_on_constituents(deals: DataFrame, products: DataFrame) -> DataFrame:
     """Deals on a product named in any list; each deal row once."""
     ids = constituent_ids(products).distinct()
     return deals.join(ids, F.col("product_id") == F.col("value"), "left_semi")
+
+
+# --- delivery quality and positions -----------------------------------------
+
+def resent_deals(deals: DataFrame) -> DataFrame:
+    """Deal ids delivered on more than one row, with the number of copies."""
+    return (deals.groupBy("id").agg(F.count(F.lit(1)).alias("n_copies"))
+            .filter(F.col("n_copies") > 1))
+
+
+def deal_notional_by_product(deals: DataFrame) -> DataFrame:
+    """Per product: distinct deals, their summed notional and unreadable amounts.
+
+    Re-sent copies of a deal count once (copies are identical rows), so the
+    copies are dropped first; the distinct and the sum both aggregate
+    map-side before their shuffles.
+    """
+    unique = deals.select("id", "product_id", "amount").distinct()
+    value = decimal_amount(F.col("amount"))
+    return unique.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_deals"),
+        F.sum(value).alias("notional"),
+        F.count(F.when(value.isNull(), 1)).alias("n_unreadable"))

@@ -200,6 +200,14 @@ def unmatched_constituents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inst.unmatched_constituents(_products(spark, tables_dir))
 
 
+def resent_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inst.resent_deals(_deals(spark, tables_dir))
+
+
+def deal_notional_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inst.deal_notional_by_product(_deals(spark, tables_dir))
+
+
 def index_leaf_constituents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_lists.index_leaf_constituents(_products(spark, tables_dir))
 
@@ -245,6 +253,10 @@ def duplicate_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp.duplicate_edges(_edges(spark, tables_dir))
 
 
+def parent_weight_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comp.parent_weight_check(_edges(spark, tables_dir))
+
+
 def composition_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp.composition_problems(_edges(spark, tables_dir))
 

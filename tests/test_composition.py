@@ -148,3 +148,18 @@ def dags(draw):
 def test_look_through_matches_brute_force_on_random_dags(spark, graph):
     df = spark.createDataFrame(graph, COMPOSITION).repartition(3)
     assert close(as_dict(comp.look_through(df)), brute_force(graph))
+
+
+def test_weight_maps_round_trip(edges):
+    paths = comp.leaf_paths(edges)
+    flat = comp.flatten_weight_maps(comp.look_through_maps(paths))
+    assert as_dict(flat) == as_dict(paths)
+
+
+def test_parent_weight_check(spark, edges):
+    assert comp.parent_weight_check(edges).count() == 0
+    skewed = spark.createDataFrame(EDGES + [(11, "I4", "S9", "SHARE", -0.5),
+                                            (12, "I3", "S9", "SHARE", 0.005)], COMPOSITION)
+    flagged = {r["underlying"]: (r["n_edges"], r["n_nonpositive"])
+               for r in comp.parent_weight_check(skewed).collect()}
+    assert flagged == {"I4": (2, 1)}

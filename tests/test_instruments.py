@@ -111,3 +111,12 @@ def test_parse_product_maturity(products):
     got = {r["id"]: r["maturity"] for r in inst.parse_product_fields(products).collect()}
     assert got[1] == datetime.date(2025, 1, 1) and got[6] == datetime.date(2024, 2, 29)
     assert got[2] is None and got[3] is None and got[4] is None and got[5] is None
+
+
+def test_resent_deals_and_notional(deals):
+    assert [tuple(r) for r in inst.resent_deals(deals).collect()] == [(100, 2)]
+    got = {r["product_id"]: (r["n_deals"], r["notional"], r["n_unreadable"])
+           for r in inst.deal_notional_by_product(deals).collect()}
+    assert got[1] == (1, Decimal("-413056.81"), 0)
+    assert got[6] == (1, Decimal("12.50"), 0)
+    assert got[5] == (1, None, 1)
