@@ -34,30 +34,38 @@ def index_list_edges(products: DataFrame) -> DataFrame:
                     F.coalesce(F.col("dst_type") == F.lit(INDEX), F.lit(False)).alias("dst_is_index")))
 
 
-def index_leaf_constituents(products: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def index_leaf_constituents(products: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Distinct non-index products each index reaches through nested lists.
 
     Columns: ``index_id, leaf_id, leaf_type``. Repeats, several paths and
-    cycles change nothing. Each round expands only the newly reached
-    indexes (semi-naive evaluation), so the work per round is bounded by
-    the new pairs, and the walk ends after at most the longest simple chain.
+    cycles change nothing.
+
+    Lists can chain many levels deep, so reachability between indexes is
+    closed by path doubling: each round joins the known index-to-index
+    pairs with themselves, doubling the path length covered, and the walk
+    ends when a round adds no pair (about log2 of the longest chain rounds).
+    Leaf products are attached once at the end, from each index and from
+    every index it reaches.
     """
-    edges = materialize(index_list_edges(products).repartition("src"))
-    step = edges.select(F.col("src").alias("_via"), F.col("dst").alias("node"), "dst_is_index")
-    reached = materialize(edges.select(F.col("src").alias("root"), F.col("dst").alias("node"),
-                                       "dst_is_index"))
-    frontier = reached.filter("dst_is_index")
+    edges = materialize(index_list_edges(products))
+    closure = materialize(edges.filter("dst_is_index").select("src", "dst").distinct())
+    size = closure.count()
     rounds = 0
-    while not frontier.isEmpty():
+    while size:
         rounds += 1
         if rounds > max_rounds:
-            raise DepthLimitError(f"index lists nest deeper than {max_rounds} levels")
-        found = (frontier.select("root", F.col("node").alias("_via"))
-                 .join(step, "_via", "inner").select("root", "node", "dst_is_index").distinct())
-        new = materialize(found.join(reached, ["root", "node"], "left_anti"))
-        reached = materialize(reached.unionByName(new))
-        frontier = new.filter("dst_is_index")
-    leaf_types = edges.select(F.col("dst").alias("node"), F.col("dst_type").alias("leaf_type")).distinct()
-    return (reached.filter(~F.col("dst_is_index"))
-            .join(leaf_types, "node", "inner")
-            .select(F.col("root").alias("index_id"), F.col("node").alias("leaf_id"), "leaf_type"))
+            raise DepthLimitError(f"index lists did not close in {max_rounds} rounds")
+        a, b = closure.alias("a"), closure.alias("b")
+        longer = a.join(b, F.col("a.dst") == F.col("b.src")).select("a.src", "b.dst")
+        grown = materialize(closure.unionByName(longer).distinct())
+        new_size = grown.count()
+        closure = grown
+        if new_size == size:
+            break
+        size = new_size
+    itself = edges.select("src", F.col("src").alias("dst")).distinct()
+    starts = closure.unionByName(itself).select(F.col("src").alias("index_id"),
+                                                F.col("dst").alias("_via"))
+    leaves = edges.filter(~F.col("dst_is_index")).select(
+        F.col("src").alias("_via"), F.col("dst").alias("leaf_id"), F.col("dst_type").alias("leaf_type"))
+    return starts.join(leaves, "_via", "inner").select("index_id", "leaf_id", "leaf_type").distinct()
