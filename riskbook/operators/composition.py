@@ -21,7 +21,7 @@ row count per round reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.operators.iteration import DepthLimitError, GraphCycleError, materialize
@@ -262,6 +262,18 @@ def node_depth(paths: DataFrame) -> DataFrame:
     return paths.groupBy("underlying").agg(F.max("max_edges").cast("int").alias("depth"))
 
 
+def top_shares(look: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` leaves with the largest absolute weight in each root.
+
+    Ties break on the share name. Spark plans the ``rank <= n`` filter as a
+    per-partition group limit before the shuffle, so a root with many leaves
+    sends only its local top ``n`` per partition.
+    """
+    w = Window.partitionBy("underlying").orderBy(F.abs("weight").desc(), F.col("share"))
+    return (look.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+            .select("underlying", "rank", "share", "share_type", "weight"))
+
+
 def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
     """A repeatable first page: the first ``n`` rows in ``order``."""
     return df.orderBy(*order).limit(n)

@@ -295,6 +295,10 @@ def look_through_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp.preview(comp.look_through(_edges(spark, tables_dir)), ["underlying", "share"])
 
 
+def look_through_top_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comp.top_shares(comp.look_through(_edges(spark, tables_dir)))
+
+
 def look_through_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = spark.read.parquet(tables.table_path(tables_dir, "composition"))
     return jobs.look_through_job(raw, run_folder(spark, "look_through")).look_through

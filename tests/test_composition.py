@@ -163,3 +163,12 @@ def test_parent_weight_check(spark, edges):
     flagged = {r["underlying"]: (r["n_edges"], r["n_nonpositive"])
                for r in comp.parent_weight_check(skewed).collect()}
     assert flagged == {"I4": (2, 1)}
+
+
+def test_top_shares(edges):
+    top = comp.top_shares(comp.look_through(edges), n=2).collect()
+    by_root = {}
+    for r in top:
+        by_root.setdefault(r["underlying"], []).append((r["rank"], r["share"]))
+    assert by_root["I1"] == [(1, "S1"), (2, "S3")]
+    assert by_root["I4"] == [(1, "S1")]
