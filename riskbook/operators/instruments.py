@@ -215,3 +215,19 @@ def deal_notional_by_product(deals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_deals"),
         F.sum(value).alias("notional"),
         F.count(F.when(value.isNull(), 1)).alias("n_unreadable"))
+
+
+def underlying_positions(deals: DataFrame, products: DataFrame, ul_type: str = EQUITY) -> DataFrame:
+    """Deal positions per declared equity underlying.
+
+    From the deals on products declaring a ``ul_type`` underlying, re-sent
+    copies are dropped and the parsed notional is summed per ``ul_id``,
+    with the underlying's name when the master knows it. Columns:
+    ``ul_id, ul_name, n_deals, notional, n_unreadable``.
+    """
+    rows = (deals_with_underlying(deals, products, ul_type)
+            .select("deal_id", "amount", "ul_id", "ul_name").distinct())
+    value = decimal_amount(F.col("amount"))
+    return rows.groupBy("ul_id", "ul_name").agg(
+        F.count(F.lit(1)).alias("n_deals"), F.sum(value).alias("notional"),
+        F.count(F.when(value.isNull(), 1)).alias("n_unreadable"))

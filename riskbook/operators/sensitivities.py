@@ -54,11 +54,15 @@ def net_delta_parts(rows: DataFrame, keys=TRADE_KEYS) -> DataFrame:
     adding sums and or-ing flags (:func:`combine_net_delta_parts`), so the
     result never depends on how rows were split or partitioned.
     """
-    a = F.col("amount")
-    return delta_rows(rows).groupBy(*keys).agg(
-        F.sum(F.when(is_finite(a), a.cast(EXACT_DELTA))).alias("exact_sum"),
-        F.sum(a).alias("float_sum"),
-        F.max(F.when(a.isNotNull(), ~is_finite(a))).alias("has_nonfinite"))
+    return delta_rows(rows).groupBy(*keys).agg(*net_delta_aggregates())
+
+
+def net_delta_aggregates(amount: str = "amount") -> list[Column]:
+    """The three mergeable aggregates behind a net delta (see :func:`net_delta_parts`)."""
+    a = F.col(amount)
+    return [F.sum(F.when(is_finite(a), a.cast(EXACT_DELTA))).alias("exact_sum"),
+            F.sum(a).alias("float_sum"),
+            F.max(F.when(a.isNotNull(), ~is_finite(a))).alias("has_nonfinite")]
 
 
 def net_delta_value(scale: int = DELTA_SCALE) -> Column:
@@ -100,6 +104,17 @@ def delta_sum(trades: DataFrame, keys=TRADE_KEYS, scale: int = DELTA_SCALE) -> D
         *keys, net_delta_value(scale).alias("delta_sum"))
 
 
+def net_delta_by_currency(trades: DataFrame, scale: int = DELTA_SCALE) -> DataFrame:
+    """Portfolio net delta per currency, with the same exact-sum rule as :func:`delta_sum`.
+
+    A delta ladder across all trades; null currency is a group. Few groups,
+    so the partial sums per task are tiny before the shuffle.
+    """
+    parts = delta_rows(trades).groupBy("currency").agg(
+        F.count(F.lit(1)).alias("n_rows"), *net_delta_aggregates())
+    return parts.select("currency", "n_rows", net_delta_value(scale).alias("delta_sum"))
+
+
 def curvature_with_delta(trades: DataFrame, net: DataFrame | None = None,
                          keys=TRADE_KEYS) -> DataFrame:
     """Attach the net delta of its trade and currency to every curvature row.

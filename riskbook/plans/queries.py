@@ -69,10 +69,16 @@ def delta_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net delta per (tradeid, currency): exact sum of DELTA amounts, rounded half to even at 7 places.
 
     Null keys form their own groups; a NaN or infinite amount makes the group's
-    result the plain double sum."""
+    result the plain double sum.
+    """
     return sens.delta_sum(_trades(spark, tables_dir))
 
 
+def net_delta_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portfolio delta ladder: net delta of all trades per currency, with the DELTA row count."""
+    return sens.net_delta_by_currency(_trades(spark, tables_dir))
+
+
 def curvature_with_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CURVATURE row with non-null keys that match a delta group, plus its net delta."""
     return sens.curvature_with_delta(_trades(spark, tables_dir))
@@ -128,7 +134,8 @@ def approx_distinct_trades_by_currency(spark: SparkSession, tables_dir: str) ->
 def trades_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensitivity rows that cannot enter netting or screening, with the first fault as reason.
 
-    The job also writes the clean remainder next to the quarantined rows."""
+    The job also writes the clean remainder next to the quarantined rows.
+    """
     bad, _clean = jobs.quarantine_trades(_trades(spark, tables_dir),
                                          run_folder(spark, "trades_quarantine"))
     return bad
@@ -137,7 +144,8 @@ def trades_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delta_netting_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole delta netting job; returns the curvature rows with their net delta.
 
-    Writes the net delta table, the joined rows and their row counts."""
+    Writes the net delta table, the joined rows and their row counts.
+    """
     result = jobs.delta_netting(_trades(spark, tables_dir), run_folder(spark, "delta_netting"))
     return result.curvature_with_delta
 
@@ -255,6 +263,11 @@ def deal_notional_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inst.deal_notional_by_product(_deals(spark, tables_dir))
 
 
+def underlying_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct deals and summed notional per declared equity underlying of the dealt product."""
+    return inst.underlying_positions(_deals(spark, tables_dir), _products(spark, tables_dir))
+
+
 def index_leaf_constituents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-index products each index ultimately contains through nested lists."""
     return index_lists.index_leaf_constituents(_products(spark, tables_dir))
@@ -263,7 +276,8 @@ def index_leaf_constituents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deal_enrichment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole deal enrichment job; returns the deals on equity derivatives with their underlying.
 
-    Also writes index constituents, index deal detail and constituent ids."""
+    Also writes index constituents, index deal detail and constituent ids.
+    """
     raw_products = spark.read.parquet(tables.table_path(tables_dir, "products"))
     result = jobs.deal_enrichment(_deals(spark, tables_dir), raw_products,
                                   run_folder(spark, "deal_enrichment"))

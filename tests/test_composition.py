@@ -11,7 +11,7 @@ from riskbook.operators import composition as comp
 from riskbook.operators.iteration import GraphCycleError
 from riskbook.sources.schemas import COMPOSITION
 
-# A small nested book: I1 holds I2 and I3, I2 holds I3, and S1 is reached
+# A small nested book, made up for the tests: I1 holds I2 and I3, I2 holds I3, and S1 is reached
 # by several paths; I4 is held by nobody; the edge I2 -> S2 is delivered
 # twice; X9 is typed INDEX but holds nothing.
 EDGES = [

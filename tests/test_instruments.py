@@ -120,3 +120,9 @@ def test_resent_deals_and_notional(deals):
     assert got[1] == (1, Decimal("-413056.81"), 0)
     assert got[6] == (1, Decimal("12.50"), 0)
     assert got[5] == (1, None, 1)
+
+
+def test_underlying_positions(deals, products):
+    got = {r["ul_id"]: (r["ul_name"], r["n_deals"], r["notional"])
+           for r in inst.underlying_positions(deals, products).collect()}
+    assert got == {2: ("EQ TWO", 1, None), 0: (None, 1, Decimal("12.50")), 4: ("IDX FOUR", 1, None)}

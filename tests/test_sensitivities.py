@@ -128,3 +128,9 @@ def test_merging_partials_equals_whole(spark, small_tables):
     merged = sens.combine_net_delta_parts(sens.net_delta_parts(first), sens.net_delta_parts(second))
     got = set(map(tuple, merged.select("tradeid", "currency", sens.net_delta_value()).collect()))
     assert got == set(map(tuple, sens.delta_sum(t).collect()))
+
+
+def test_net_delta_by_currency(trades):
+    got = {r["currency"]: (r["n_rows"], r["delta_sum"]) for r in sens.net_delta_by_currency(trades).collect()}
+    assert got[None] == (1, 0.0000004)
+    assert got["EUR"][0] == 6 and math.isnan(got["EUR"][1])
