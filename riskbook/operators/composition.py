@@ -21,6 +21,7 @@ row count per round reaches the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,7 +141,10 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
     :class:`DepthLimitError` past ``max_depth`` levels; a truncated result
     is never returned.
     """
-    steps = materialize(_weighted_steps(edges).repartition("_from"))
+    # Edges are cached hash-partitioned by parent: a cached relation keeps its
+    # partitioning, so each round shuffles only the frontier. Their lineage is
+    # one scan, cheap to recompute if an executor is lost.
+    steps = _weighted_steps(edges).repartition("_from").persist(StorageLevel.MEMORY_AND_DISK)
     if seeds is None:
         frontier = steps.select(F.col("_from").alias("root"), "node",
                                 F.col("_w").alias("weight"), "is_leaf")
@@ -160,15 +164,17 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
                             F.count(F.when(F.col("root") == F.col("node"), 1)).alias("loops")).first()
         if stats["n"] == 0:
             break
-        if stats["loops"]:
-            raise GraphCycleError("composition holds a directed cycle")
-        if depth >= max_depth:
+        if stats["loops"] or depth >= max_depth:
+            steps.unpersist()
+            if stats["loops"]:
+                raise GraphCycleError("composition holds a directed cycle")
             raise DepthLimitError(f"composition nests deeper than {max_depth} levels")
         frontier = (pending.select("root", F.col("node").alias("_from"), "weight")
                     .join(steps, "_from", "inner")
                     .groupBy("root", "node", "is_leaf")
                     .agg(F.sum(F.col("weight") * F.col("_w")).alias("weight")))
         depth += 1
+    steps.unpersist()
     rows = done[0]
     for part in done[1:]:
         rows = rows.unionByName(part)
