@@ -141,10 +141,12 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
     :class:`DepthLimitError` past ``max_depth`` levels; a truncated result
     is never returned.
     """
-    # Edges are cached hash-partitioned by parent: a cached relation keeps its
-    # partitioning, so each round shuffles only the frontier. Their lineage is
-    # one scan, cheap to recompute if an executor is lost.
-    steps = _weighted_steps(edges).repartition("_from").persist(StorageLevel.MEMORY_AND_DISK)
+    # Edges are reused every round, so they are cached; their lineage is one
+    # scan, cheap to recompute if an executor is lost. They are deliberately
+    # not pre-partitioned: with an exchange on both sides of each round's
+    # join, adaptive execution can split the frontier rows of a hot node
+    # (an index held by many roots) over several tasks.
+    steps = _weighted_steps(edges).persist(StorageLevel.MEMORY_AND_DISK)
     if seeds is None:
         frontier = steps.select(F.col("_from").alias("root"), "node",
                                 F.col("_w").alias("weight"), "is_leaf")
