@@ -6,6 +6,11 @@ and measure, and one trade may hold a large share of all rows, so every
 grouping below is an aggregation with a map-side partial step, and every
 per-group test is a join against a small set of distinct keys instead of a
 per-group buffer of rows.
+
+The joins of curvature rows against per-group results go through
+:mod:`riskbook.operators.skew`: one aggregation per group yields the group's
+result and its curvature row count, and groups with many curvature rows
+are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import functions as F
 from riskbook.functions.measures import (
     CURVATURE, DELTA, MEASURES, THRESHOLD, TRADE_KEYS, VEGA_THRESHOLD, is_finite,
     null_safe_equal, null_safe_key_columns, qualifying_vega, vega_row_filter)
+from riskbook.operators.skew import SALT, HotKeySplit, hot_keys, salt_rows, spread_rows
 
 TRADE_COLUMNS = ("tradeid", "currency", "measure", "amount", "productid")
 
@@ -115,25 +121,68 @@ def net_delta_by_currency(trades: DataFrame, scale: int = DELTA_SCALE) -> DataFr
     return parts.select("currency", "n_rows", net_delta_value(scale).alias("delta_sum"))
 
 
-def curvature_with_delta(trades: DataFrame, net: DataFrame | None = None,
-                         keys=TRADE_KEYS) -> DataFrame:
+def trade_groups(trades: DataFrame, keys=TRADE_KEYS, mode: str = THRESHOLD,
+                 threshold: float = VEGA_THRESHOLD) -> DataFrame:
+    """One row per key over all rows, with what the risk joins need to know.
+
+    Net delta partials over ``DELTA`` rows (see :func:`net_delta_parts`),
+    ``n_delta`` and ``n_curvature`` row counts, and ``has_vega``: whether a
+    vega qualifies in ``mode``. Null keys form their own groups. All of it
+    aggregates map-side before the single shuffle.
+    """
+    a = F.col("amount")
+    is_delta = F.col("measure") == F.lit(DELTA)
+    return trades.groupBy(*keys).agg(
+        F.sum(F.when(is_delta & is_finite(a), a.cast(EXACT_DELTA))).alias("exact_sum"),
+        F.sum(F.when(is_delta, a)).alias("float_sum"),
+        F.max(F.when(is_delta & a.isNotNull(), ~is_finite(a))).alias("has_nonfinite"),
+        F.count(F.when(is_delta, 1)).alias("n_delta"),
+        F.count(F.when(F.col("measure") == F.lit(CURVATURE), 1)).alias("n_curvature"),
+        F.max(F.coalesce(qualifying_vega(mode, threshold), F.lit(False))).alias("has_vega"))
+
+
+def net_delta_from_groups(groups: DataFrame, keys=TRADE_KEYS,
+                          scale: int = DELTA_SCALE) -> DataFrame:
+    """The :func:`delta_sum` table taken from :func:`trade_groups`."""
+    return groups.filter(F.col("n_delta") > 0).select(
+        *keys, net_delta_value(scale).alias("delta_sum"))
+
+
+def _salted_join(rows: DataFrame, groups: DataFrame, keys: list[str], how: str,
+                 split: HotKeySplit) -> DataFrame:
+    """Join ``rows`` to one-row-per-key ``groups`` (with ``n_curvature``), salting hot keys."""
+    hot = hot_keys(groups, keys, "n_curvature", split)
+    salted = salt_rows(rows, keys, hot, split, list(TRADE_COLUMNS))
+    spread = spread_rows(groups.drop("n_curvature"), keys, hot, split)
+    return salted.join(spread, keys + [SALT], how).drop(SALT)
+
+
+def curvature_with_delta(trades: DataFrame, groups: DataFrame | None = None,
+                         keys=TRADE_KEYS, split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Attach the net delta of its trade and currency to every curvature row.
 
     Curvature rows with a null key or without delta rows drop out; repeated
-    curvature rows stay. ``net`` may pass a precomputed :func:`delta_sum`.
-    The join is an inner equi-join; adaptive execution broadcasts the net
-    deltas when they prove small at runtime and splits hot trades otherwise.
+    curvature rows stay. ``groups`` may pass a precomputed
+    :func:`trade_groups`. Keys with many curvature rows are salted
+    (:mod:`riskbook.operators.skew`).
     """
-    net = delta_sum(trades, keys) if net is None else net
+    keys = list(keys)
+    groups = trade_groups(trades, keys) if groups is None else groups
+    net = groups.filter(F.col("n_delta") > 0).select(
+        *keys, "n_curvature", net_delta_value().alias("delta_sum"))
     other = [c for c in trades.columns if c not in keys]
-    return curvature_rows(trades).join(net, list(keys), "inner").select(
+    return _salted_join(curvature_rows(trades), net, keys, "inner", split).select(
         *keys, *other, "delta_sum")
 
 
-def curvature_without_delta(trades: DataFrame, keys=TRADE_KEYS) -> DataFrame:
+def curvature_without_delta(trades: DataFrame, groups: DataFrame | None = None,
+                            keys=TRADE_KEYS, split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Curvature rows that :func:`curvature_with_delta` drops, for reconciliation."""
-    delta_keys = delta_rows(trades).select(*keys).distinct()
-    return curvature_rows(trades).join(delta_keys, list(keys), "left_anti")
+    keys = list(keys)
+    groups = trade_groups(trades, keys) if groups is None else groups
+    with_delta = groups.filter(F.col("n_delta") > 0).select(*keys, "n_curvature")
+    return _salted_join(curvature_rows(trades), with_delta, keys, "left_anti", split).select(
+        *trades.columns)
 
 
 def row_counts(net: DataFrame, joined: DataFrame) -> DataFrame:
@@ -151,51 +200,53 @@ def _with_null_safe_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
     return df.withColumns(cols), list(cols)
 
 
-def qualifying_vega_keys(trades: DataFrame, mode: str = THRESHOLD,
-                         threshold: float = VEGA_THRESHOLD, keys=TRADE_KEYS) -> DataFrame:
-    """Distinct null-safe keys (see ``null_safe_key_columns``) of groups holding
-    at least one qualifying vega row."""
-    keyed, kcols = _with_null_safe_keys(trades.filter(qualifying_vega(mode, threshold)), keys)
-    return keyed.select(*kcols).distinct()
-
-
 def curvature_with_vega(trades: DataFrame, mode: str = THRESHOLD,
-                        threshold: float = VEGA_THRESHOLD, keys=TRADE_KEYS) -> DataFrame:
+                        threshold: float = VEGA_THRESHOLD, keys=TRADE_KEYS,
+                        split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Curvature rows of groups that carry at least one qualifying vega.
 
     Groups compare null-safely. Vegas are tested one by one, never summed.
-    The test is a left-semi join against the distinct qualifying keys: a
-    hot trade costs a few key rows, not a buffer of all its rows, and the
-    distinct keys come out partitioned the way the join needs them.
+    One aggregation per group finds the groups with a qualifying vega (and
+    their curvature row counts); the curvature rows are then semi-joined to
+    those groups, with hot groups salted, so no group's rows are ever
+    buffered together.
     """
-    curv, kcols = _with_null_safe_keys(curvature_rows(trades), keys)
-    vk = qualifying_vega_keys(trades, mode, threshold, keys)
-    return curv.join(vk, kcols, "left_semi").select(*trades.columns)
+    keyed, kcols = _with_null_safe_keys(trades, keys)
+    groups = (keyed.groupBy(*kcols)
+              .agg(F.max(F.coalesce(qualifying_vega(mode, threshold), F.lit(False))).alias("_q"),
+                   F.count(F.when(F.col("measure") == F.lit(CURVATURE), 1)).alias("n_curvature"))
+              .filter(F.col("_q") & (F.col("n_curvature") > 0)).drop("_q"))
+    curv, _ = _with_null_safe_keys(curvature_rows(trades), keys)
+    return _salted_join(curv, groups, kcols, "left_semi", split).select(*trades.columns)
 
 
 def screened_curvature_with_delta(trades: DataFrame, mode: str = THRESHOLD,
-                                  threshold: float = VEGA_THRESHOLD,
-                                  keys=TRADE_KEYS) -> DataFrame:
+                                  threshold: float = VEGA_THRESHOLD, keys=TRADE_KEYS,
+                                  split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Curvature rows with their net delta, kept only in groups with a material vega.
 
     Rows with a null key never carry a net delta, so plain key equality
-    serves both joins and all three inputs share one partitioning.
+    serves; one aggregation gives both the net delta and the vega test.
     """
-    vega_keys = trades.filter(qualifying_vega(mode, threshold)).select(*keys).distinct()
-    screened = curvature_rows(trades).join(vega_keys, list(keys), "left_semi")
+    keys = list(keys)
+    groups = trade_groups(trades, keys, mode, threshold)
+    chosen = groups.filter((F.col("n_delta") > 0) & F.col("has_vega")).select(
+        *keys, "n_curvature", net_delta_value().alias("delta_sum"))
     other = [c for c in trades.columns if c not in keys]
-    return screened.join(delta_sum(trades, keys), list(keys), "inner").select(
+    return _salted_join(curvature_rows(trades), chosen, keys, "inner", split).select(
         *keys, *other, "delta_sum")
 
 
 def vega_without_curvature(trades: DataFrame, mode: str = THRESHOLD,
                            threshold: float = VEGA_THRESHOLD, keys=TRADE_KEYS) -> DataFrame:
-    """Groups with qualifying vegas but no curvature row, with their vega count."""
-    vegas, kcols = _with_null_safe_keys(trades.filter(qualifying_vega(mode, threshold)), keys)
-    counted = vegas.groupBy(*kcols).agg(*[F.first(k).alias(k) for k in keys],
-                                        F.count(F.lit(1)).alias("n_vega"))
-    curv, _ = _with_null_safe_keys(curvature_rows(trades), keys)
-    return (counted.join(curv.select(*kcols).distinct(), kcols, "left_anti")
+    """Groups with qualifying vegas but no curvature row, with their vega count.
+
+    A single aggregation: nulls group together, which is null-safe grouping.
+    """
+    return (trades.groupBy(*keys)
+            .agg(F.count(F.when(qualifying_vega(mode, threshold), 1)).alias("n_vega"),
+                 F.count(F.when(F.col("measure") == F.lit(CURVATURE), 1)).alias("_n_curv"))
+            .filter((F.col("n_vega") > 0) & (F.col("_n_curv") == 0))
             .select(*keys, "n_vega"))
 
 

@@ -38,12 +38,15 @@ class NettingResult:
 def delta_netting(trades: DataFrame, output_dir: str) -> NettingResult:
     """Net deltas per trade and currency, then attach them to curvature rows.
 
-    Writes ``delta_sum`` (one row per key, null keys as groups),
-    ``curvature_with_delta`` and ``row_counts``. The join reads the written
-    net delta table, so the aggregation runs once.
+    Writes ``trade_groups`` (per-key partials and row counts),
+    ``delta_sum`` (one row per key, null keys as groups),
+    ``curvature_with_delta`` and ``row_counts``. Both later steps read the
+    written group table, so the aggregation runs once.
     """
-    net = _write(sens.delta_sum(trades), f"{output_dir}/delta_sum")
-    joined = _write(sens.curvature_with_delta(trades, net), f"{output_dir}/curvature_with_delta")
+    groups = _write(sens.trade_groups(trades), f"{output_dir}/trade_groups")
+    net = _write(sens.net_delta_from_groups(groups), f"{output_dir}/delta_sum")
+    joined = _write(sens.curvature_with_delta(trades, groups),
+                    f"{output_dir}/curvature_with_delta")
     counts = _write(sens.row_counts(net, joined), f"{output_dir}/row_counts")
     return NettingResult(net, counts, joined)
 

@@ -92,8 +92,9 @@ def curvature_without_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the net delta table and of the curvature-with-delta rows."""
     trades = _trades(spark, tables_dir)
-    net = sens.delta_sum(trades)
-    return sens.row_counts(net, sens.curvature_with_delta(trades, net))
+    groups = sens.trade_groups(trades)
+    return sens.row_counts(sens.net_delta_from_groups(groups),
+                           sens.curvature_with_delta(trades, groups))
 
 
 def curvature_with_vega(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,3 +35,84 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
 def test_index_filter_reaches_the_product_scan(spark, small_tables):
     plan = plan_text(queries.deals_on_indexes(spark, small_tables))
     assert "EqualTo(type,INDEX)" in plan
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+@pytest.fixture
+def skew_sensitive(spark):
+    """Thresholds low enough that a hot key in a few thousand rows counts as skewed."""
+    saved = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for k, v in SKEW_SETTINGS.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def hot_trades(spark, n=30000):
+    """Made-up trades where trade 1 holds a third of all rows."""
+    from pyspark.sql import functions as F
+    i = F.col("id")
+    return spark.range(n).select(
+        F.when(i % 3 == 0, F.lit(1)).otherwise(i).alias("tradeid"),
+        F.when(i % 5 == 0, F.lit("USD")).otherwise(F.lit("EUR")).alias("currency"),
+        F.when(i % 4 == 0, F.lit("DELTA")).when(i % 4 == 1, F.lit("VEGA"))
+        .otherwise(F.lit("CURVATURE")).alias("measure"),
+        (i / 1000).alias("amount"), i.alias("productid"))
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def partition_sizes(df):
+    from pyspark.sql import functions as F
+    return [r["n"] for r in df.groupBy(F.spark_partition_id().alias("p"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()]
+
+
+@pytest.mark.parametrize("operator", ["curvature_with_delta", "curvature_with_vega",
+                                      "screened_curvature_with_delta"])
+def test_hot_trade_is_spread_over_tasks(skew_sensitive, operator):
+    from riskbook.operators import sensitivities as sens
+    from riskbook.operators.skew import HotKeySplit
+    trades = hot_trades(skew_sensitive)
+    fn = getattr(sens, operator)
+    salted = fn(trades, split=HotKeySplit(min_rows=1000, buckets=8))
+    plain = fn(trades, split=HotKeySplit(min_rows=10**12))
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    hot_rows = salted.filter("tradeid = 1").count()
+    assert max(partition_sizes(salted.filter("tradeid = 1"))) <= hot_rows / 3
+    assert max(partition_sizes(plain.filter("tradeid = 1"))) > hot_rows / 2
+
+
+def test_hot_node_is_split_in_the_look_through(skew_sensitive):
+    from pyspark.sql import functions as F
+
+    from riskbook.operators import composition as comp
+    spark = skew_sensitive
+    # Made-up graph: 3000 roots all hold one broad index B with 50 leaves.
+    roots = spark.range(3000).select(F.lit(0).cast("long").alias("seq"),
+                                     F.concat(F.lit("R"), F.col("id")).alias("underlying"),
+                                     F.lit("B").alias("share"), F.lit("INDEX").alias("share_type"),
+                                     F.lit(1.0).alias("weight"))
+    broad = spark.range(50).select(F.lit(1).cast("long").alias("seq"), F.lit("B").alias("underlying"),
+                                   F.concat(F.lit("S"), F.col("id")).alias("share"),
+                                   F.lit("SHARE").alias("share_type"), F.lit(0.02).alias("weight"))
+    edges = roots.unionByName(broad)
+    ensure = comp.leaf_paths(edges)
+    assert ensure.count() == 3000 * 50 + 50

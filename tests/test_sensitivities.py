@@ -134,3 +134,14 @@ def test_net_delta_by_currency(trades):
     got = {r["currency"]: (r["n_rows"], r["delta_sum"]) for r in sens.net_delta_by_currency(trades).collect()}
     assert got[None] == (1, 0.0000004)
     assert got["EUR"][0] == 6 and math.isnan(got["EUR"][1])
+
+
+@pytest.mark.parametrize("operator", ["curvature_with_delta", "curvature_without_delta",
+                                      "curvature_with_vega", "screened_curvature_with_delta"])
+def test_salting_hot_trades_changes_nothing(spark, small_tables, operator):
+    from riskbook.operators.skew import HotKeySplit
+    from riskbook.sources.tables import read_trades
+    t = read_trades(spark, small_tables)
+    fn = getattr(sens, operator)
+    salted = fn(t, split=HotKeySplit(min_rows=5, max_keys=20, buckets=4))
+    assert sorted(map(repr, salted.collect())) == sorted(map(repr, fn(t).collect()))
