@@ -189,9 +189,13 @@ def unmatched_constituents(products: DataFrame) -> DataFrame:
 
 
 def deals_on_constituents(deals: DataFrame, products: DataFrame) -> DataFrame:
-    """Deals on a product named in any list; each deal row once."""
-    ids = constituent_ids(products).distinct()
-    return deals.join(ids, F.col("product_id") == F.col("value"), "left_semi")
+    """Deals on a product named in any list; each deal row once.
+
+    The semi join ignores repeated ids, so they are not removed first: an
+    aggregated side would stop adaptive execution from splitting the
+    partitions of hot products on the deals side.
+    """
+    return deals.join(constituent_ids(products), F.col("product_id") == F.col("value"), "left_semi")
 
 
 # --- delivery quality and positions -----------------------------------------

@@ -116,3 +116,40 @@ def test_hot_node_is_split_in_the_look_through(skew_sensitive):
     edges = roots.unionByName(broad)
     ensure = comp.leaf_paths(edges)
     assert ensure.count() == 3000 * 50 + 50
+
+
+def test_hot_product_is_split_in_the_constituent_screen(skew_sensitive):
+    from pyspark.sql import functions as F
+
+    from riskbook.operators import instruments as inst
+    from riskbook.sources.schemas import PRODUCTS
+    spark = skew_sensitive
+    # Made-up deals: product 1 carries a third of them; index 9 lists 1 and 2.
+    deals = spark.range(30000).select(
+        F.col("id"), F.lit("x").alias("valeur"), F.lit(20240101).alias("date"),
+        F.lit(1).alias("size"), F.lit("1,00").alias("amount"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).cast("long").alias("product_id"))
+    products = spark.createDataFrame([(9, "IDX", 20240101, "INDEX", None, None, "1,2")], PRODUCTS)
+    out = inst.deals_on_constituents(deals, products)
+    assert out.count() == 10000 + 2
+    assert "skew=true" in final_plan(out)
+
+
+def test_hot_product_is_split_in_the_product_join(skew_sensitive):
+    from pyspark.sql import functions as F
+
+    from riskbook.operators import instruments as inst
+    spark = skew_sensitive
+    # Made-up deals and products: product 1 carries a third of the deals.
+    deals = spark.range(30000).select(
+        F.col("id"), F.lit("x").alias("valeur"), F.lit(20240101).alias("date"),
+        F.lit(1).alias("size"), F.lit("1,00").alias("amount"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500).cast("long")
+        .alias("product_id"))
+    products = spark.range(500).select(
+        F.col("id"), F.lit("P").alias("product_name"), F.lit(20240101).alias("maturity"),
+        F.lit("ACTION").alias("type"), F.lit(None).cast("long").alias("ul_id"),
+        F.lit(None).cast("string").alias("ul_type"), F.lit(None).cast("string").alias("elements"))
+    out = inst.deals_with_products(deals, products)
+    assert "skew=true" in final_plan(out)
+    assert out.count() == 30000
