@@ -8,7 +8,7 @@ large share of deals) when it has to shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions.parsing import (
@@ -235,3 +235,47 @@ def underlying_positions(deals: DataFrame, products: DataFrame, ul_type: str = E
     return rows.groupBy("ul_id", "ul_name").agg(
         F.count(F.lit(1)).alias("n_deals"), F.sum(value).alias("notional"),
         F.count(F.when(value.isNull(), 1)).alias("n_unreadable"))
+
+
+def deals_after_maturity(deals: DataFrame, products: DataFrame) -> DataFrame:
+    """Deals traded after the maturity of the product they were dealt on.
+
+    Both dates must read as calendar dates. The date filter runs right after
+    the join, so only the few offending rows reach the final de-duplication,
+    which folds re-sent copies (identical rows) into one. Columns
+    ``deal_id, product_id, trade_date, maturity_date``.
+    """
+    d = deals.select(F.col("id").alias("deal_id"), "product_id",
+                     yyyymmdd_to_date(F.col("date")).alias("trade_date"))
+    p = (products.select(F.col("id").alias("_pid"),
+                         yyyymmdd_to_date(F.col("maturity")).alias("maturity_date"))
+         .filter(F.col("maturity_date").isNotNull()))
+    return (d.join(p, F.col("product_id") == F.col("_pid"), "inner")
+            .filter(F.col("trade_date") > F.col("maturity_date"))
+            .select("deal_id", "product_id", "trade_date", "maturity_date").distinct())
+
+
+def late_booked_deals(deals: DataFrame, block_width: int = 1000, min_days: int = 30) -> DataFrame:
+    """Deals whose trade date lies well before the dates of their neighbours.
+
+    Deal ids are issued in booking order, so deals with nearby ids were
+    booked at about the same time. Ids are cut into blocks of
+    ``block_width``; a deal is late when its date is more than ``min_days``
+    before the median date of its block. Re-sent copies count once and
+    unreadable dates are left out (see :func:`deal_field_errors`).
+
+    Copies are folded by a map-side aggregation before any shuffle, and a
+    block holds at most ``block_width`` ids, so the window over a block is
+    bounded whatever the skew of the extract. Columns ``deal_id,
+    trade_date, block_median, days_early``.
+    """
+    day = F.unix_date(yyyymmdd_to_date(F.col("date")))
+    unique = (deals.select(F.col("id").alias("deal_id"), day.alias("_day"))
+              .filter(F.col("_day").isNotNull()).distinct())
+    block = Window.partitionBy(F.expr(f"deal_id div {int(block_width)}"))
+    with_median = unique.withColumn("_median", F.median("_day").over(block))
+    early = F.col("_median") - F.col("_day")
+    return (with_median.filter(early > F.lit(min_days))
+            .select("deal_id", F.date_from_unix_date("_day").alias("trade_date"),
+                    F.date_from_unix_date(F.floor("_median").cast("int")).alias("block_median"),
+                    early.alias("days_early")))

@@ -278,3 +278,39 @@ def approx_distinct_trades_by_currency(trades: DataFrame, rsd: float = 0.01) ->
     """HyperLogLog estimate of distinct trades per currency (null is a group)."""
     return trades.groupBy("currency").agg(
         F.approx_count_distinct("tradeid", rsd=rsd).cast("double").alias("approx_trades"))
+
+
+def trades_without_deal(trades: DataFrame, deals: DataFrame) -> DataFrame:
+    """Trades that carry sensitivities but match no booked deal.
+
+    Rows are first counted per trade (map-side, so a trade holding a large
+    share of all rows is one row before the shuffle), then the per-trade
+    table is anti-joined to the deal ids. Rows with a null trade id are
+    left to the quarantine. Columns ``tradeid, n_rows, n_currencies``
+    (distinct non-null currencies).
+    """
+    per_trade = (trades.filter(F.col("tradeid").isNotNull()).groupBy("tradeid")
+                 .agg(F.count(F.lit(1)).alias("n_rows"),
+                      F.countDistinct("currency").alias("n_currencies")))
+    ids = deals.select(F.col("id").alias("_deal_id"))
+    return per_trade.join(ids, F.col("tradeid") == F.col("_deal_id"), "left_anti")
+
+
+def nonstandard_codes(trades: DataFrame) -> DataFrame:
+    """Currency and measure codes not written in their standard form.
+
+    A code is standard when it equals itself upper-cased with outer spaces
+    removed. Each other raw code is reported with that standard form and
+    its row count (``field, code, standard_code, n_rows``), so the feed can
+    be fixed upstream; the netting and the screen compare codes exactly and
+    would otherwise miss these rows.
+    """
+    def report(field: str) -> DataFrame:
+        raw = F.col(field)
+        standard = F.upper(F.trim(raw))
+        return (trades.filter(raw != standard)
+                .groupBy(raw.alias("code"))
+                .agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit(field).alias("field"), "code",
+                        F.upper(F.trim("code")).alias("standard_code"), "n_rows"))
+    return report("currency").unionByName(report("measure"))

@@ -132,6 +132,16 @@ def approx_distinct_trades_by_currency(spark: SparkSession, tables_dir: str) ->
     return sens.approx_distinct_trades_by_currency(_trades(spark, tables_dir))
 
 
+def trades_without_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades with sensitivity rows but no booked deal, with their row and currency counts."""
+    return sens.trades_without_deal(_trades(spark, tables_dir), _deals(spark, tables_dir))
+
+
+def nonstandard_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Currency and measure codes not written upper-case without outer spaces, with row counts."""
+    return sens.nonstandard_codes(_trades(spark, tables_dir))
+
+
 def trades_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensitivity rows that cannot enter netting or screening, with the first fault as reason.
 
@@ -269,6 +279,16 @@ def underlying_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inst.underlying_positions(_deals(spark, tables_dir), _products(spark, tables_dir))
 
 
+def deals_after_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals traded after their product matured, re-sent copies once."""
+    return inst.deals_after_maturity(_deals(spark, tables_dir), _products(spark, tables_dir))
+
+
+def late_booked_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals dated more than 30 days before the median date of their block of 1000 ids."""
+    return inst.late_booked_deals(_deals(spark, tables_dir))
+
+
 def index_leaf_constituents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-index products each index ultimately contains through nested lists."""
     return index_lists.index_leaf_constituents(_products(spark, tables_dir))
