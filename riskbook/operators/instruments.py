@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskbook.functions.parsing import (
     amount_is_well_formed, decimal_amount, integer_token, yyyymmdd_to_date)
+from riskbook.operators.skew import HotKeySplit, fanout_join
 
 INDEX = "INDEX"
 EQUITY = "ACTION"
@@ -144,30 +145,40 @@ def constituent_ids(products: DataFrame) -> DataFrame:
             .filter(F.col("value").isNotNull()))
 
 
-def index_deal_constituents(deals: DataFrame, products: DataFrame) -> DataFrame:
-    """Each deal on an index, once per list token; size and amount repeat."""
-    d = deals.alias("d")
-    c = index_constituents(products).select("id", "product_name", "index_underlying").alias("c")
-    return d.join(c, F.col("d.product_id") == F.col("c.id"), "inner").select(
-        *_deal_columns(), "c.product_name", "c.index_underlying")
+def _deal_rows(deals: DataFrame) -> DataFrame:
+    return deals.select(F.col("id").alias("deal_id"), *DEAL_OUT)
+
+
+def index_deal_constituents(deals: DataFrame, products: DataFrame,
+                            split: HotKeySplit = HotKeySplit()) -> DataFrame:
+    """Each deal on an index, once per list token; size and amount repeat.
+
+    A broad index with many deals emits deals x tokens rows from one join
+    key, so the join spreads such products over tasks (:func:`fanout_join`).
+    """
+    c = index_constituents(products).select(
+        F.col("id").alias("product_id"), "product_name", "index_underlying")
+    return fanout_join(_deal_rows(deals), c, ["product_id"], split).select(
+        "deal_id", *DEAL_OUT, "product_name", "index_underlying")
 
 
-def index_deal_detail(deals: DataFrame, products: DataFrame) -> DataFrame:
+def index_deal_detail(deals: DataFrame, products: DataFrame,
+                      split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """:func:`index_deal_constituents` with each token's own product, one level deep.
 
     Tokens are resolved against the product master before the deals join,
-    so the (deal x token) rows are produced once and never shuffled.
+    so the (deal x token) rows are produced once and never shuffled; the
+    join spreads broad indexes with many deals over tasks (:func:`fanout_join`).
     """
     tokens = index_constituents(products).select(
         "id", "product_name", "index_underlying",
         integer_token(F.col("index_underlying")).alias("_cid"))
     detail = products.select(*[F.col(c).alias(f"constituent_{c}") for c in PRODUCT_COLUMNS])
     resolved = (tokens.join(detail, F.col("_cid") == F.col("constituent_id"), "left")
-                .drop("_cid").alias("c"))
-    d = deals.alias("d")
-    return d.join(resolved, F.col("d.product_id") == F.col("c.id"), "inner").select(
-        *_deal_columns(), "c.product_name", "c.index_underlying",
-        *[F.col(f"c.constituent_{c}") for c in PRODUCT_COLUMNS])
+                .drop("_cid").withColumnRenamed("id", "product_id"))
+    return fanout_join(_deal_rows(deals), resolved, ["product_id"], split).select(
+        "deal_id", *DEAL_OUT, "product_name", "index_underlying",
+        *[f"constituent_{c}" for c in PRODUCT_COLUMNS])
 
 
 def nested_indexes(products: DataFrame) -> DataFrame:

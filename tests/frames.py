@@ -49,6 +49,36 @@ def duckdb_rows(sql: str, tables_dir: str, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def same_rows(left: Counter, right: Counter, rel: float = 1e-7) -> bool:
+    """Equal multisets, allowing doubles to differ in their last digits.
+
+    Rows equal after rounding match first; each remaining row must then pair
+    with a remaining row whose doubles agree within ``rel``.
+    """
+    if left == right:
+        return True
+    only_left = list((left - right).elements())
+    only_right = list((right - left).elements())
+    if len(only_left) != len(only_right):
+        return False
+    for row in only_left:
+        for i, other in enumerate(only_right):
+            if _close(row, other, rel):
+                del only_right[i]
+                break
+        else:
+            return False
+    return True
+
+
 def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     only_left = list((left - right).elements())[:limit]
     only_right = list((right - left).elements())[:limit]

@@ -92,7 +92,7 @@ def test_hot_trade_is_spread_over_tasks(skew_sensitive, operator):
     from riskbook.operators.skew import HotKeySplit
     trades = hot_trades(skew_sensitive)
     fn = getattr(sens, operator)
-    salted = fn(trades, split=HotKeySplit(min_rows=1000, buckets=8))
+    salted = fn(trades, split=HotKeySplit(min_rows=1000, rows_per_bucket=1000, buckets=8))
     plain = fn(trades, split=HotKeySplit(min_rows=10**12))
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     hot_rows = salted.filter("tradeid = 1").count()
@@ -153,3 +153,29 @@ def test_hot_product_is_split_in_the_product_join(skew_sensitive):
     out = inst.deals_with_products(deals, products)
     assert "skew=true" in final_plan(out)
     assert out.count() == 30000
+
+
+def test_broad_index_fanout_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from riskbook.operators import instruments as inst
+    from riskbook.operators.skew import HotKeySplit
+    from riskbook.sources.schemas import PRODUCTS
+    # Made-up deals: 3000 on index 1, which lists 100 products, and a few
+    # on a narrow index 2. Adaptive coalescing stays on, as in production.
+    deals = spark.range(3100).select(
+        F.col("id"), F.lit("x").alias("valeur"), F.lit(20240101).alias("date"),
+        F.lit(1).alias("size"), F.lit("1,00").alias("amount"),
+        F.when(F.col("id") < 3000, F.lit(1)).otherwise(F.lit(2)).cast("long").alias("product_id"))
+    tokens = ",".join(str(i) for i in range(100, 200))
+    products = spark.createDataFrame([(1, "BROAD", 20300101, "INDEX", None, None, tokens),
+                                      (2, "NARROW", 20300101, "INDEX", None, None, "100,101")],
+                                     PRODUCTS)
+    spread = inst.index_deal_constituents(
+        deals, products, HotKeySplit(min_rows=10000, rows_per_bucket=10000))
+    plain = inst.index_deal_constituents(deals, products, HotKeySplit(min_rows=10**12))
+    assert spread.count() == plain.count() == 3000 * 100 + 100 * 2
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
+    hot_rows = 3000 * 100
+    assert max(partition_sizes(spread.filter("product_id = 1"))) <= hot_rows / 2
+    assert max(partition_sizes(plain.filter("product_id = 1"))) == hot_rows

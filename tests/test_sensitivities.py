@@ -143,5 +143,5 @@ def test_salting_hot_trades_changes_nothing(spark, small_tables, operator):
     from riskbook.sources.tables import read_trades
     t = read_trades(spark, small_tables)
     fn = getattr(sens, operator)
-    salted = fn(t, split=HotKeySplit(min_rows=5, max_keys=20, buckets=4))
+    salted = fn(t, split=HotKeySplit(min_rows=5, max_keys=20, rows_per_bucket=1, buckets=4))
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, fn(t).collect()))

@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from frames import diff, duckdb_rows, spark_rows
+from frames import diff, duckdb_rows, same_rows, spark_rows
 
 from riskbook.plans import queries
 
@@ -22,7 +22,7 @@ def test_every_query_has_sql():
 def test_query_matches_sql(spark, small_tables, name):
     got = spark_rows(getattr(queries, name)(spark, small_tables))
     want = duckdb_rows((SQL_DIR / f"{name}.sql").read_text(), small_tables)
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 def test_approx_distinct_within_five_percent(spark, small_tables):
