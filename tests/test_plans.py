@@ -179,3 +179,28 @@ def test_broad_index_fanout_is_spread_over_tasks(spark):
     hot_rows = 3000 * 100
     assert max(partition_sizes(spread.filter("product_id = 1"))) <= hot_rows / 2
     assert max(partition_sizes(plain.filter("product_id = 1"))) == hot_rows
+
+
+def test_fanout_join_equals_a_plain_join_on_random_keys(spark):
+    from collections import Counter
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from riskbook.operators.skew import HotKeySplit, fanout_join
+
+    keys = st.one_of(st.none(), st.integers(0, 3))
+    rows = st.lists(st.tuples(keys, st.integers(0, 5)), max_size=30)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(left=rows, right=rows)
+    def check(left, right):
+        lhs = spark.createDataFrame(left, "k int, a int")
+        rhs = spark.createDataFrame(right, "k int, b int")
+        got = Counter(map(tuple, fanout_join(
+            lhs, rhs, ["k"], HotKeySplit(min_rows=2, rows_per_bucket=1, buckets=3)).collect()))
+        want = Counter((k, a, b) for k, a in left for k2, b in right
+                       if k is not None and k == k2)
+        assert got == want
+
+    check()

@@ -19,9 +19,12 @@ def test_every_query_has_sql():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_sql(spark, small_tables, name):
-    got = spark_rows(getattr(queries, name)(spark, small_tables))
-    want = duckdb_rows((SQL_DIR / f"{name}.sql").read_text(), small_tables)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_query_matches_sql(spark, data_dir, folder, name):
+    # "odd" holds the same tables with extra nulls, repeated rows and keys.
+    tables_dir = f"{data_dir}/{folder}"
+    got = spark_rows(getattr(queries, name)(spark, tables_dir))
+    want = duckdb_rows((SQL_DIR / f"{name}.sql").read_text(), tables_dir)
     assert same_rows(got, want), diff(got, want)
 
 
