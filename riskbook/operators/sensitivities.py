@@ -121,6 +121,34 @@ def net_delta_by_currency(trades: DataFrame, scale: int = DELTA_SCALE) -> DataFr
     return parts.select("currency", "n_rows", net_delta_value(scale).alias("delta_sum"))
 
 
+def net_delta_by_underlying(trades: DataFrame, products: DataFrame,
+                            scale: int = DELTA_SCALE) -> DataFrame:
+    """Net delta per risk underlying and currency, under the :func:`delta_sum` rule.
+
+    A delta on a derivative is risk on its underlying: the row's product is
+    replaced by the product's ``ul_id`` when it has one, and kept otherwise
+    (equities, indexes, products missing from the master, null ids).
+
+    Partials are first netted per ``(productid, currency)`` map-side, so
+    the join with the product master carries one row per product and
+    currency, however many rows a hot product or trade holds; the partials
+    then merge exactly per underlying. Columns ``underlying_id, currency,
+    n_rows, delta_sum``.
+    """
+    parts = delta_rows(trades).groupBy("productid", "currency").agg(
+        F.count(F.lit(1)).alias("n_rows"), *net_delta_aggregates())
+    master = products.select(F.col("id").alias("productid"), F.col("ul_id").alias("_ul_id"))
+    underlying = F.coalesce(F.col("_ul_id"), F.col("productid")).alias("underlying_id")
+    merged = (parts.join(master, "productid", "left")
+              .groupBy(underlying, "currency")
+              .agg(F.sum("n_rows").alias("n_rows"),
+                   F.sum("exact_sum").cast(EXACT_DELTA).alias("exact_sum"),
+                   F.sum("float_sum").alias("float_sum"),
+                   F.max("has_nonfinite").alias("has_nonfinite")))
+    return merged.select("underlying_id", "currency", "n_rows",
+                         net_delta_value(scale).alias("delta_sum"))
+
+
 def trade_groups(trades: DataFrame, keys=TRADE_KEYS, mode: str = THRESHOLD,
                  threshold: float = VEGA_THRESHOLD) -> DataFrame:
     """One row per key over all rows, with what the risk joins need to know.

@@ -79,6 +79,11 @@ def net_delta_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sens.net_delta_by_currency(_trades(spark, tables_dir))
 
 
+def net_delta_by_underlying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delta ladder per risk underlying (a derivative's ul_id, else the product) and currency."""
+    return sens.net_delta_by_underlying(_trades(spark, tables_dir), _products(spark, tables_dir))
+
+
 def curvature_with_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CURVATURE row with non-null keys that match a delta group, plus its net delta."""
     return sens.curvature_with_delta(_trades(spark, tables_dir))

@@ -145,3 +145,22 @@ def test_salting_hot_trades_changes_nothing(spark, small_tables, operator):
     fn = getattr(sens, operator)
     salted = fn(t, split=HotKeySplit(min_rows=5, max_keys=20, rows_per_bucket=1, buckets=4))
     assert sorted(map(repr, salted.collect())) == sorted(map(repr, fn(t).collect()))
+
+
+def test_net_delta_by_underlying_moves_derivative_risk(spark, trades):
+    from riskbook.sources.schemas import PRODUCTS
+    # Invented master: product 1 is a derivative on 6, product 10 a
+    # derivative with no underlying id; products 2 to 9 are absent.
+    products = spark.createDataFrame([(1, "DER", 20300101, "DER_ACTION", 6, "ACTION", None),
+                                      (6, "EQ", 20300101, "ACTION", None, None, None),
+                                      (10, "DER", 20300101, "DER_ACTION", None, None, None)],
+                                     PRODUCTS)
+    got = {(r["underlying_id"], r["currency"]): (r["n_rows"], r["delta_sum"])
+           for r in sens.net_delta_by_underlying(trades, products).collect()}
+    # Product 1's EUR deltas (0.00000025) land on 6, beside 6's own null-currency one.
+    assert got[(6, "EUR")] == (2, 0.0000002)
+    assert got[(6, None)] == (1, 0.0000004)
+    assert got[(None, "EUR")] == (1, 2.0)
+    assert got[(9, "EUR")] == (1, None)
+    assert got[(10, "EUR")][0] == 2 and math.isnan(got[(10, "EUR")][1])
+    assert set(got) == {(6, "EUR"), (6, None), (None, "EUR"), (9, "EUR"), (10, "EUR")}
