@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.operators.iteration import DepthLimitError, GraphCycleError, materialize
+from riskbook.operators.skew import HotKeySplit, fanout_join
 
 INDEX_TYPE = "INDEX"
 DEFAULT_MAX_DEPTH = 100
@@ -129,7 +130,8 @@ def _weighted_steps(edges: DataFrame) -> DataFrame:
 
 
 def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
-               max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+               max_depth: int = DEFAULT_MAX_DEPTH,
+               split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Summed path weights from each root to each reachable leaf.
 
     Returns ``underlying, share, weight, max_edges`` where ``max_edges`` is
@@ -142,11 +144,16 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
     is never returned.
     """
     # Edges are reused every round, so they are cached; their lineage is one
-    # scan, cheap to recompute if an executor is lost. They are deliberately
-    # not pre-partitioned: with an exchange on both sides of each round's
-    # join, adaptive execution can split the frontier rows of a hot node
-    # (an index held by many roots) over several tasks.
+    # scan, cheap to recompute if an executor is lost.
     steps = _weighted_steps(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    # A node held by many roots and holding many children emits roots x
+    # children rows in a round's join, from inputs that are small in bytes,
+    # which adaptive execution cannot see. Each round's statistics job also
+    # finds the widest such product; past ``split.min_rows`` the round uses
+    # the fan-out join, which spreads those nodes over tasks.
+    n_children = (steps.groupBy(F.col("_from").alias("node"))
+                  .agg(F.count(F.lit(1)).alias("_n_children"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
     if seeds is None:
         frontier = steps.select(F.col("_from").alias("root"), "node",
                                 F.col("_w").alias("weight"), "is_leaf")
@@ -162,20 +169,31 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
         done.append(frontier.filter("is_leaf").select(
             "root", "node", "weight", F.lit(depth).alias("n_edges")))
         pending = frontier.filter(~F.col("is_leaf"))
-        stats = pending.agg(F.count(F.lit(1)).alias("n"),
-                            F.count(F.when(F.col("root") == F.col("node"), 1)).alias("loops")).first()
+        stats = (pending.groupBy("node")
+                 .agg(F.count(F.lit(1)).alias("_n"),
+                      F.count(F.when(F.col("root") == F.col("node"), 1)).alias("_loops"))
+                 .join(n_children, "node", "left")
+                 .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
+                      F.coalesce(F.sum("_loops"), F.lit(0)).alias("loops"),
+                      F.max(F.col("_n") * F.col("_n_children")).alias("widest"))
+                 .first())
         if stats["n"] == 0:
             break
         if stats["loops"] or depth >= max_depth:
             steps.unpersist()
+            n_children.unpersist()
             if stats["loops"]:
                 raise GraphCycleError("composition holds a directed cycle")
             raise DepthLimitError(f"composition nests deeper than {max_depth} levels")
-        frontier = (pending.select("root", F.col("node").alias("_from"), "weight")
-                    .join(steps, "_from", "inner")
-                    .groupBy("root", "node", "is_leaf")
+        moving = pending.select("root", F.col("node").alias("_from"), "weight")
+        if (stats["widest"] or 0) >= split.min_rows:
+            joined = fanout_join(moving, steps, ["_from"], split)
+        else:
+            joined = moving.join(steps, "_from", "inner")
+        frontier = (joined.groupBy("root", "node", "is_leaf")
                     .agg(F.sum(F.col("weight") * F.col("_w")).alias("weight")))
         depth += 1
+    n_children.unpersist()
     steps.unpersist()
     rows = done[0]
     for part in done[1:]:

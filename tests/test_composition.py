@@ -172,3 +172,17 @@ def test_top_shares(edges):
         by_root.setdefault(r["underlying"], []).append((r["rank"], r["share"]))
     assert by_root["I1"] == [(1, "S1"), (2, "S3")]
     assert by_root["I4"] == [(1, "S1")]
+
+
+def test_fanout_rounds_give_the_same_weights(spark, small_tables):
+    from riskbook.operators.skew import HotKeySplit
+    from riskbook.sources.tables import read_composition
+    edges = read_composition(spark, small_tables)
+    # Every node counts as wide, so every round takes the fan-out join.
+    spread = comp.leaf_paths(edges, split=HotKeySplit(min_rows=1, rows_per_bucket=20, buckets=8))
+    plain = comp.leaf_paths(edges, split=HotKeySplit(min_rows=10**12))
+    got = {(r["underlying"], r["share"]): (r["weight"], r["max_edges"]) for r in spread.collect()}
+    want = {(r["underlying"], r["share"]): (r["weight"], r["max_edges"]) for r in plain.collect()}
+    assert got.keys() == want.keys()
+    for key, (w, n) in want.items():
+        assert got[key][1] == n and math.isclose(got[key][0], w, rel_tol=1e-12, abs_tol=1e-15)
