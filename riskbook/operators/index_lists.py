@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskbook.functions.parsing import integer_token
 from riskbook.operators.instruments import INDEX
 from riskbook.operators.iteration import DepthLimitError, materialize
+from riskbook.operators.skew import HotKeySplit, fanout_join, join_spreading_wide_keys
 
 
 def index_list_edges(products: DataFrame) -> DataFrame:
@@ -34,7 +35,20 @@ def index_list_edges(products: DataFrame) -> DataFrame:
                     F.coalesce(F.col("dst_type") == F.lit(INDEX), F.lit(False)).alias("dst_is_index")))
 
 
-def index_leaf_constituents(products: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _pair_stats(pairs: DataFrame) -> tuple[int, int]:
+    """Number of ``(src, dst)`` pairs, and the widest fan-out of a self-join
+    through one index: pairs ending there times pairs starting there."""
+    ends = pairs.groupBy(F.col("dst").alias("_v")).agg(F.count(F.lit(1)).alias("_in"))
+    starts = pairs.groupBy(F.col("src").alias("_v")).agg(F.count(F.lit(1)).alias("_out"))
+    row = (ends.join(starts, "_v", "full")
+           .agg(F.coalesce(F.sum("_in"), F.lit(0)).alias("n"),
+                F.coalesce(F.max(F.col("_in") * F.col("_out")), F.lit(0)).alias("widest"))
+           .first())
+    return row["n"], row["widest"]
+
+
+def index_leaf_constituents(products: DataFrame, max_rounds: int = 64,
+                            split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Distinct non-index products each index reaches through nested lists.
 
     Columns: ``index_id, leaf_id, leaf_type``. Repeats, several paths and
@@ -45,20 +59,28 @@ def index_leaf_constituents(products: DataFrame, max_rounds: int = 64) -> DataFr
     pairs with themselves, doubling the path length covered, and the walk
     ends when a round adds no pair (about log2 of the longest chain rounds).
     Leaf products are attached once at the end, from each index and from
-    every index it reaches.
+    every index it reaches. A broad index reached from many indexes makes
+    these joins fan out from small inputs; a join whose widest key would
+    emit ``split.min_rows`` rows or more spreads it over tasks
+    (:func:`riskbook.operators.skew.join_spreading_wide_keys`).
     """
     edges = materialize(index_list_edges(products))
     closure = materialize(edges.filter("dst_is_index").select("src", "dst").distinct())
-    size = closure.count()
+    size, widest = _pair_stats(closure)
     rounds = 0
     while size:
         rounds += 1
         if rounds > max_rounds:
             raise DepthLimitError(f"index lists did not close in {max_rounds} rounds")
-        a, b = closure.alias("a"), closure.alias("b")
-        longer = a.join(b, F.col("a.dst") == F.col("b.src")).select("a.src", "b.dst")
-        grown = materialize(closure.unionByName(longer).distinct())
-        new_size = grown.count()
+        head = closure.select("src", F.col("dst").alias("_via"))
+        tail = closure.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+        if widest >= split.min_rows:
+            joined = fanout_join(head, tail, ["_via"], split)
+        else:
+            joined = head.join(tail, "_via", "inner")
+        grown = materialize(closure.unionByName(joined.select("src", F.col("_to").alias("dst")))
+                            .distinct())
+        new_size, widest = _pair_stats(grown)
         closure = grown
         if new_size == size:
             break
@@ -68,4 +90,5 @@ def index_leaf_constituents(products: DataFrame, max_rounds: int = 64) -> DataFr
                                                 F.col("dst").alias("_via"))
     leaves = edges.filter(~F.col("dst_is_index")).select(
         F.col("src").alias("_via"), F.col("dst").alias("leaf_id"), F.col("dst_type").alias("leaf_type"))
-    return starts.join(leaves, "_via", "inner").select("index_id", "leaf_id", "leaf_type").distinct()
+    return (join_spreading_wide_keys(starts, leaves, ["_via"], split)
+            .select("index_id", "leaf_id", "leaf_type").distinct())

@@ -117,3 +117,25 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: list[str],
     lhs = salted(left, split_left).repartition(n, *keys, SALT)
     rhs = salted(right, ~split_left | F.col(_BUCKETS).isNull()).repartition(n, *keys, SALT)
     return lhs.join(rhs, keys + [SALT], "inner").drop(SALT)
+
+
+def widest_key(left: DataFrame, right: DataFrame, keys: list[str]) -> int:
+    """Largest ``left rows x right rows`` over matching keys (0 when none match).
+
+    Runs one job of two map-side counts and a join of the counts.
+    """
+    one = F.count(F.lit(1))
+    n_left = left.groupBy(*keys).agg(one.alias("_n_left"))
+    n_right = right.groupBy(*keys).agg(one.alias("_n_right"))
+    row = (n_left.join(n_right, keys, "inner")
+           .agg(F.max(F.col("_n_left") * F.col("_n_right")).alias("widest")).first())
+    return row["widest"] or 0
+
+
+def join_spreading_wide_keys(left: DataFrame, right: DataFrame, keys: list[str],
+                             split: HotKeySplit = HotKeySplit()) -> DataFrame:
+    """Inner join on ``keys``: a plain join, or :func:`fanout_join` when one key
+    would emit ``split.min_rows`` rows or more (decided by :func:`widest_key`)."""
+    if widest_key(left, right, keys) >= split.min_rows:
+        return fanout_join(left, right, keys, split)
+    return left.join(right, keys, "inner")

@@ -126,3 +126,14 @@ def test_underlying_positions(deals, products):
     got = {r["ul_id"]: (r["ul_name"], r["n_deals"], r["notional"])
            for r in inst.underlying_positions(deals, products).collect()}
     assert got == {2: ("EQ TWO", 1, None), 0: (None, 1, Decimal("12.50")), 4: ("IDX FOUR", 1, None)}
+
+
+def test_index_leaf_constituents_spread_joins_change_nothing(spark, small_tables):
+    from riskbook.operators.skew import HotKeySplit
+    from riskbook.sources.tables import read_products
+    products = read_products(spark, small_tables)
+    # Every key counts as wide, so every join of the closure is spread.
+    spread = index_lists.index_leaf_constituents(
+        products, split=HotKeySplit(min_rows=1, rows_per_bucket=5, buckets=4))
+    assert sorted(map(tuple, spread.collect())) == sorted(
+        map(tuple, index_lists.index_leaf_constituents(products).collect()))
