@@ -23,7 +23,8 @@ from riskbook.functions.measures import (
     qualifying_vega)
 from riskbook.operators.instruments import deals_with_products
 from riskbook.operators.sensitivities import (
-    TRADE_COLUMNS, combine_net_delta_parts, curvature_rows, net_delta_parts, net_delta_value)
+    TRADE_COLUMNS, curvature_rows, net_delta_parts, net_delta_value)
+from riskbook.plans.incremental import NetDeltaTable
 from riskbook.sources.snapshots import SnapshotTable
 
 
@@ -111,44 +112,29 @@ def curvature_with_vega_stream(trades: DataFrame, output_path: str, checkpoint:
 def curvature_with_delta_stream(trades: DataFrame, table_path: str, checkpoint: str,
                                 keys=TRADE_KEYS, available_now: bool = True,
                                 interval: str = "1 minute") -> StreamingQuery:
-    """Keep curvature rows with the current net delta of their group.
-
-    Each micro-batch merges its delta partials into the table's per-key
-    partials, adds its curvature rows (non-null keys) and re-attaches the
-    net delta to the rows of every key whose delta changed. Rows of keys
-    without any delta yet wait in the table, flagged ``has_delta = false``.
+    """Keep curvature rows and the net deltas of their groups while files arrive.
+
+    Each micro-batch appends its curvature rows (non-null keys) to an
+    append-only folder, one sub-folder per batch id that a replayed batch
+    rewrites whole, and merges its delta partials into a
+    :class:`~riskbook.plans.incremental.NetDeltaTable` tagged with the batch
+    id. Work per batch is the batch plus the per-key partials, never the
+    curvature rows stored before: :func:`read_curvature_with_delta_table`
+    attaches the current net deltas when the table is read, so a late delta
+    updates every stored row of its group without rewriting them.
     """
     table_keys = list(keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = SnapshotTable(spark, table_path)
-        token = f"batch-{batch_id}"
-        if token in table.applied():
-            return
         batch = batch.persist()
         try:
-            new_parts = net_delta_parts(batch, keys)
-            curv_new = curvature_rows(batch).filter(
-                F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()).select(*TRADE_COLUMNS)
-            if table.latest() is None:
-                parts = new_parts
-                pending = curv_new
-                kept = None
-            else:
-                parts = combine_net_delta_parts(table.read("net_delta"), new_parts, keys)
-                old = table.read("curvature")
-                changed = new_parts.select(*table_keys)
-                kept = old.join(changed, table_keys, "left_anti")
-                pending = (old.join(changed, table_keys, "left_semi").select(*TRADE_COLUMNS)
-                           .unionByName(curv_new))
-            net = parts.select(*table_keys, net_delta_value().alias("delta_sum"),
-                               F.lit(True).alias("has_delta"))
-            redone = (pending.join(net, table_keys, "left")
-                      .withColumn("has_delta", F.coalesce("has_delta", F.lit(False)))
-                      .select(*TRADE_COLUMNS, "delta_sum", "has_delta"))
-            rows = redone if kept is None else kept.unionByName(redone)
-            table.commit({"net_delta": parts, "curvature": rows}, token)
+            present = F.col(table_keys[0]).isNotNull()
+            for k in table_keys[1:]:
+                present = present & F.col(k).isNotNull()
+            (curvature_rows(batch).filter(present).select(*TRADE_COLUMNS)
+             .write.mode("overwrite").parquet(f"{table_path}/curvature/batch={batch_id}"))
+            NetDeltaTable(batch.sparkSession, f"{table_path}/net_delta", keys).merge(
+                batch, f"batch-{batch_id}")
         finally:
             batch.unpersist()
 
@@ -156,9 +142,15 @@ def curvature_with_delta_stream(trades: DataFrame, table_path: str, checkpoint:
     return _start(writer, checkpoint, available_now, interval)
 
 
-def read_curvature_with_delta_table(spark, table_path: str) -> DataFrame:
-    rows = SnapshotTable(spark, table_path).read("curvature")
-    return rows.filter("has_delta").select(*TRADE_COLUMNS, "delta_sum")
+def read_curvature_with_delta_table(spark, table_path: str, keys=TRADE_KEYS) -> DataFrame:
+    """Stored curvature rows of groups with a net delta, each with that net delta.
+
+    Both sides are file scans, so adaptive execution can split the
+    partitions of a hot trade on the curvature side.
+    """
+    rows = spark.read.parquet(f"{table_path}/curvature").select(*TRADE_COLUMNS)
+    net = NetDeltaTable(spark, f"{table_path}/net_delta", keys).read()
+    return rows.join(net, list(keys), "inner").select(*TRADE_COLUMNS, "delta_sum")
 
 
 # --- deal enrichment -----------------------------------------------------------------
