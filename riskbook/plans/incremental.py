@@ -34,8 +34,13 @@ class NetDeltaTable:
         self.table = SnapshotTable(spark, path)
         self.keys = tuple(keys)
 
-    def merge(self, trades: DataFrame, batch_id: str) -> bool:
-        """Upsert the net deltas of ``trades`` by key; False if already merged."""
+    def merge(self, trades: DataFrame, batch_id: str,
+              appended: dict[str, DataFrame] | None = None) -> bool:
+        """Upsert the net deltas of ``trades`` by key; False if already merged.
+
+        ``appended`` parts (such as the batch's own rows) are committed in
+        the same version; see :meth:`SnapshotTable.read_appended`.
+        """
         if batch_id in self.table.applied():
             return False
         new = net_delta_parts(trades, self.keys)
@@ -43,7 +48,7 @@ class NetDeltaTable:
             old = self.table.read(self.PART).drop("delta_sum")
             new = combine_net_delta_parts(old, new, self.keys)
         return self.table.commit({self.PART: new.withColumn("delta_sum", net_delta_value())},
-                                 batch_id)
+                                 batch_id, appended)
 
     def read(self) -> DataFrame:
         return self.table.read(self.PART).select(*self.keys, "delta_sum")

@@ -1,13 +1,17 @@
 """The book's four batch jobs, each writing its tables to an output folder.
 
-Each job writes its results as Parquet with ``overwrite``, so a rerun after
-a stop replaces partial output instead of adding to it, and it returns the
+The output folder is a :class:`~riskbook.sources.snapshots.SnapshotTable`:
+each run writes its tables into a new version and commits it last, so a
+run stopped half way leaves the previous run's tables as the latest ones,
+and nothing written before is overwritten. Read a job's latest output with
+``SnapshotTable(spark, output_dir).read(name)``. Each job returns the
 written tables read back: later steps read the written table instead of
 recomputing its lineage.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,15 +21,27 @@ from riskbook.operators import composition as comp
 from riskbook.operators import instruments as inst
 from riskbook.operators import sensitivities as sens
 from riskbook.sources.schemas import bind_composition, conform_optional_columns
+from riskbook.sources.snapshots import SnapshotTable
 
 ENRICHED_DEAL_COLUMNS = ("deal_id", "valeur", "date", "size", "amount", "product_id",
                          "product_name", "type", "ul_id", "ul_type",
                          "udl_id", "ul_name", "udl_type")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+class _Run:
+    """One run of a job: a new, uncommitted version of the output table."""
+
+    def __init__(self, spark, output_dir: str):
+        self.table = SnapshotTable(spark, output_dir)
+        self.version = self.table.begin()
+        self.names: list[str] = []
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        self.names.append(name)
+        return self.table.write_part(self.version, name, df)
+
+    def commit(self) -> None:
+        self.table.finish(self.version, self.names, f"run-{uuid.uuid4().hex}")
 
 
 @dataclass
@@ -43,18 +59,22 @@ def delta_netting(trades: DataFrame, output_dir: str) -> NettingResult:
     ``curvature_with_delta`` and ``row_counts``. Both later steps read the
     written group table, so the aggregation runs once.
     """
-    groups = _write(sens.trade_groups(trades), f"{output_dir}/trade_groups")
-    net = _write(sens.net_delta_from_groups(groups), f"{output_dir}/delta_sum")
-    joined = _write(sens.curvature_with_delta(trades, groups),
-                    f"{output_dir}/curvature_with_delta")
-    counts = _write(sens.row_counts(net, joined), f"{output_dir}/row_counts")
+    run = _Run(trades.sparkSession, output_dir)
+    groups = run.write("trade_groups", sens.trade_groups(trades))
+    net = run.write("delta_sum", sens.net_delta_from_groups(groups))
+    joined = run.write("curvature_with_delta", sens.curvature_with_delta(trades, groups))
+    counts = run.write("row_counts", sens.row_counts(net, joined))
+    run.commit()
     return NettingResult(net, counts, joined)
 
 
 def optionality_screen(trades: DataFrame, output_dir: str, mode: str = THRESHOLD,
                        threshold: float = VEGA_THRESHOLD) -> DataFrame:
     """Write the curvature rows of groups with a qualifying vega (``screened``)."""
-    return _write(sens.curvature_with_vega(trades, mode, threshold), f"{output_dir}/screened")
+    run = _Run(trades.sparkSession, output_dir)
+    screened = run.write("screened", sens.curvature_with_vega(trades, mode, threshold))
+    run.commit()
+    return screened
 
 
 @dataclass
@@ -75,10 +95,13 @@ def look_through_job(composition: DataFrame, output_dir: str,
     edges = bind_composition(composition)
     comp.check_edges(edges)
     paths = comp.leaf_paths(edges, max_depth=max_depth)
-    catalog = _write(comp.node_catalog(edges), f"{output_dir}/node_catalog")
+    run = _Run(composition.sparkSession, output_dir)
+    catalog = run.write("node_catalog", comp.node_catalog(edges))
     types = catalog.withColumnRenamed("node", "share")
     table = paths.join(types, "share", "left").select("underlying", "share", "share_type", "weight")
-    return LookThroughResult(catalog, _write(table, f"{output_dir}/look_through"))
+    look = run.write("look_through", table)
+    run.commit()
+    return LookThroughResult(catalog, look)
 
 
 @dataclass
@@ -100,15 +123,21 @@ def deal_enrichment(deals: DataFrame, products: DataFrame, output_dir: str,
     """
     products = conform_optional_columns(products)
     enriched = inst.deals_with_underlying(deals, products, ul_type).select(*ENRICHED_DEAL_COLUMNS)
-    return EnrichmentResult(
-        _write(enriched, f"{output_dir}/deals_with_underlying"),
-        _write(inst.index_constituents(products), f"{output_dir}/index_constituents"),
-        _write(inst.index_deal_detail(deals, products), f"{output_dir}/index_deal_detail"),
-        _write(inst.constituent_ids(products), f"{output_dir}/constituent_ids"))
+    run = _Run(deals.sparkSession, output_dir)
+    result = EnrichmentResult(
+        run.write("deals_with_underlying", enriched),
+        run.write("index_constituents", inst.index_constituents(products)),
+        run.write("index_deal_detail", inst.index_deal_detail(deals, products)),
+        run.write("constituent_ids", inst.constituent_ids(products)))
+    run.commit()
+    return result
 
 
 def quarantine_trades(trades: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write faulty sensitivity rows (with ``reason``) and the clean remainder."""
     bad, clean = sens.split_quarantine(trades)
-    return (_write(bad, f"{output_dir}/quarantine"), _write(clean, f"{output_dir}/clean"))
+    run = _Run(trades.sparkSession, output_dir)
+    written = (run.write("quarantine", bad), run.write("clean", clean))
+    run.commit()
+    return written
 

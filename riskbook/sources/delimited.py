@@ -31,8 +31,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
-    """Write ``df`` as delimited text with a header; null becomes an empty field."""
-    (df.write.mode("overwrite").option("header", True).option("sep", sep)
+    """Write ``df`` as delimited text with a header; null becomes an empty field.
+
+    ``path`` must not exist yet: nothing already there is replaced.
+    """
+    (df.write.mode("errorifexists").option("header", True).option("sep", sep)
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)

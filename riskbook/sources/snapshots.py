@@ -8,6 +8,14 @@ leaves the table as it was. The commit file lists the update tokens (batch
 ids, delivery ids) applied so far, which makes an update idempotent: a
 token already applied is skipped.
 
+Nothing is ever deleted or overwritten: a new version always takes a folder
+number above every existing one, committed or not, and parts are written
+with ``errorifexists``. Old versions stay until the table's owner removes
+them. Besides whole-table parts, a version may carry *appended* parts (for
+example the rows of one stream batch); the commit file keeps the list of
+versions holding each appended part, and :meth:`SnapshotTable.read_appended`
+reads their union.
+
 File listing and the commit file go through Hadoop's FileSystem API, so
 the table may live on any file system the cluster can reach.
 """
@@ -36,17 +44,20 @@ class SnapshotTable:
     def _version_dir(self, version: int) -> str:
         return f"{self.path}/v={version:06d}"
 
-    def latest(self) -> tuple[int, dict] | None:
-        """(version, commit record) of the newest committed version, if any."""
+    def _versions(self) -> list[int]:
         root = self._Path(self.path)
         if not self._fs.exists(root):
-            return None
+            return []
         versions = []
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("v="):
                 versions.append(int(name[2:]))
-        for version in sorted(versions, reverse=True):
+        return versions
+
+    def latest(self) -> tuple[int, dict] | None:
+        """(version, commit record) of the newest committed version, if any."""
+        for version in sorted(self._versions(), reverse=True):
             commit = self._Path(f"{self._version_dir(version)}/{COMMIT_FILE}")
             if self._fs.exists(commit):
                 return version, self._read_json(commit)
@@ -62,22 +73,50 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed version in {self.path}")
         return self.spark.read.parquet(f"{self._version_dir(last[0])}/{part}")
 
+    def read_appended(self, part: str) -> DataFrame:
+        """Union of the appended ``part`` over every committed version holding it."""
+        last = self.latest()
+        versions = [] if last is None else last[1].get("appended", {}).get(part, [])
+        if not versions:
+            raise FileNotFoundError(f"no committed rows of {part} in {self.path}")
+        return self.spark.read.parquet(*[f"{self._version_dir(v)}/{part}" for v in versions])
+
     # -- writing --------------------------------------------------------------
-    def commit(self, parts: dict[str, DataFrame], token: str) -> bool:
-        """Write ``parts`` as a new version applying ``token``.
+    def begin(self) -> int:
+        """Number of a new version folder, above every existing one."""
+        return max(self._versions(), default=-1) + 1
+
+    def write_part(self, version: int, name: str, df: DataFrame) -> DataFrame:
+        """Write one part of an uncommitted version; returns it read back."""
+        path = f"{self._version_dir(version)}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def finish(self, version: int, parts: list[str], token: str,
+               appended: list[str] = ()) -> None:
+        """Commit ``version``: its whole-table ``parts`` and ``appended`` parts."""
+        last = self.latest()
+        record = {} if last is None else last[1]
+        logs = {name: list(vs) for name, vs in record.get("appended", {}).items()}
+        for name in appended:
+            logs.setdefault(name, []).append(version)
+        new = {"version": version, "applied": list(record.get("applied", [])) + [token],
+               "parts": sorted(parts), "appended": logs}
+        self._write_json(self._Path(f"{self._version_dir(version)}/{COMMIT_FILE}"), new)
+
+    def commit(self, parts: dict[str, DataFrame], token: str,
+               appended: dict[str, DataFrame] | None = None) -> bool:
+        """Write ``parts`` (and ``appended`` parts) as a new version applying ``token``.
 
         Returns False (and writes nothing) when ``token`` was already applied.
         """
-        last = self.latest()
-        applied = [] if last is None else list(last[1]["applied"])
-        if token in applied:
+        if token in self.applied():
             return False
-        version = 0 if last is None else last[0] + 1
-        folder = self._version_dir(version)
-        for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        record = {"version": version, "applied": applied + [token], "parts": sorted(parts)}
-        self._write_json(self._Path(f"{folder}/{COMMIT_FILE}"), record)
+        appended = appended or {}
+        version = self.begin()
+        for name, df in {**parts, **appended}.items():
+            self.write_part(version, name, df)
+        self.finish(version, list(parts), token, list(appended))
         return True
 
     def _read_json(self, path) -> dict:
@@ -96,7 +135,7 @@ class SnapshotTable:
 
     def _write_json(self, path, record: dict) -> None:
         tmp = self._Path(path.toString() + ".tmp")
-        out = self._fs.create(tmp, True)
+        out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:

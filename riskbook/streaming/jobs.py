@@ -114,14 +114,15 @@ def curvature_with_delta_stream(trades: DataFrame, table_path: str, checkpoint:
                                 interval: str = "1 minute") -> StreamingQuery:
     """Keep curvature rows and the net deltas of their groups while files arrive.
 
-    Each micro-batch appends its curvature rows (non-null keys) to an
-    append-only folder, one sub-folder per batch id that a replayed batch
-    rewrites whole, and merges its delta partials into a
-    :class:`~riskbook.plans.incremental.NetDeltaTable` tagged with the batch
-    id. Work per batch is the batch plus the per-key partials, never the
-    curvature rows stored before: :func:`read_curvature_with_delta_table`
-    attaches the current net deltas when the table is read, so a late delta
-    updates every stored row of its group without rewriting them.
+    The table at ``table_path`` is a
+    :class:`~riskbook.plans.incremental.NetDeltaTable`. Each micro-batch
+    merges its delta partials into it and, in the same committed version,
+    appends its curvature rows (non-null keys); the version is tagged with
+    the batch id, so a replayed batch is skipped. Work per batch is the
+    batch plus the per-key partials, never the curvature rows stored
+    before: :func:`read_curvature_with_delta_table` attaches the current net
+    deltas when the table is read, so a late delta updates every stored row
+    of its group without rewriting them.
     """
     table_keys = list(keys)
 
@@ -131,10 +132,9 @@ def curvature_with_delta_stream(trades: DataFrame, table_path: str, checkpoint:
             present = F.col(table_keys[0]).isNotNull()
             for k in table_keys[1:]:
                 present = present & F.col(k).isNotNull()
-            (curvature_rows(batch).filter(present).select(*TRADE_COLUMNS)
-             .write.mode("overwrite").parquet(f"{table_path}/curvature/batch={batch_id}"))
-            NetDeltaTable(batch.sparkSession, f"{table_path}/net_delta", keys).merge(
-                batch, f"batch-{batch_id}")
+            rows = curvature_rows(batch).filter(present).select(*TRADE_COLUMNS)
+            NetDeltaTable(batch.sparkSession, table_path, keys).merge(
+                batch, f"batch-{batch_id}", appended={"curvature": rows})
         finally:
             batch.unpersist()
 
@@ -148,9 +148,9 @@ def read_curvature_with_delta_table(spark, table_path: str, keys=TRADE_KEYS) ->
     Both sides are file scans, so adaptive execution can split the
     partitions of a hot trade on the curvature side.
     """
-    rows = spark.read.parquet(f"{table_path}/curvature").select(*TRADE_COLUMNS)
-    net = NetDeltaTable(spark, f"{table_path}/net_delta", keys).read()
-    return rows.join(net, list(keys), "inner").select(*TRADE_COLUMNS, "delta_sum")
+    table = NetDeltaTable(spark, table_path, keys)
+    rows = table.table.read_appended("curvature").select(*TRADE_COLUMNS)
+    return rows.join(table.read(), list(keys), "inner").select(*TRADE_COLUMNS, "delta_sum")
 
 
 # --- deal enrichment -----------------------------------------------------------------

@@ -44,3 +44,24 @@ def test_refresh_equals_full_look_through(spark, scratch):
     assert {s: t for (_, s), (t, _) in got.items()}["S1"] == "EQUITY"
     assert not table.refresh(spark.createDataFrame(later, COMPOSITION), "d2")
     assert _lt(table.read()) == got
+
+
+def test_snapshot_versions_never_overwrite(spark, scratch):
+    import os
+
+    from riskbook.sources.snapshots import SnapshotTable
+    table = SnapshotTable(spark, f"{scratch}/snap")
+    one = spark.createDataFrame([(1,)], "x int")
+    two = spark.createDataFrame([(2,)], "x int")
+    assert table.commit({"t": one}, "a", appended={"log": one})
+    # A run that stops after writing a part leaves an uncommitted version.
+    stopped = table.begin()
+    table.write_part(stopped, "t", two)
+    assert rows(table.read("t")) == {(1,)}
+    assert table.commit({"t": two}, "b", appended={"log": two})
+    assert table.latest()[0] > stopped
+    assert os.path.isdir(f"{scratch}/snap/v={stopped:06d}/t")
+    assert rows(table.read("t")) == {(2,)}
+    assert rows(table.read_appended("log")) == {(1,), (2,)}
+    assert not table.commit({"t": one}, "a")
+    assert table.applied() == ["a", "b"]
