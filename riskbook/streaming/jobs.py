@@ -24,6 +24,7 @@ from riskbook.functions.measures import (
 from riskbook.operators.instruments import deals_with_products
 from riskbook.operators.sensitivities import (
     TRADE_COLUMNS, curvature_rows, net_delta_parts, net_delta_value)
+from riskbook.operators.skew import HotKeySplit, hot_keys
 from riskbook.plans.incremental import NetDeltaTable
 from riskbook.sources.snapshots import SnapshotTable
 
@@ -78,9 +79,22 @@ def read_delta_sum_table(spark, table_path: str, keys=TRADE_KEYS) -> DataFrame:
 
 # --- optionality screen ----------------------------------------------------------
 
+def stream_hot_keys(history: DataFrame, keys=TRADE_KEYS,
+                    split: HotKeySplit = HotKeySplit()) -> DataFrame:
+    """Hot keys for :func:`curvature_with_vega_stream`, from a batch of past rows.
+
+    Keys whose curvature rows reach ``split.min_rows`` in ``history`` (for
+    example the previous day's sensitivities), with their salt counts. At
+    most ``split.max_keys`` rows, so the stream may broadcast the result.
+    """
+    counts = curvature_rows(history).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return hot_keys(counts, list(keys), "_n", split)
+
+
 def curvature_with_vega_stream(trades: DataFrame, output_path: str, checkpoint: str,
                                mode: str = THRESHOLD, threshold: float = VEGA_THRESHOLD,
                                keys=TRADE_KEYS, salt_buckets: int = 16,
+                               hot: DataFrame | None = None,
                                available_now: bool = True,
                                interval: str = "1 minute") -> StreamingQuery:
     """Screen curvature rows as files arrive; vegas may come before or after.
@@ -89,20 +103,31 @@ def curvature_with_vega_stream(trades: DataFrame, output_path: str, checkpoint:
     vega of each group: both sides wait in the join state for their match,
     and the de-duplicated vega side makes every curvature row come out once.
     Adaptive execution does not run in streaming, so hot groups are salted
-    explicitly: each curvature row takes one of ``salt_buckets`` salts from
-    a hash of its values, and each qualifying key (one row per group) is
-    copied to every salt, which spreads a hot trade over that many state
-    partitions. Output is appended to a Parquet file sink.
+    explicitly: each curvature row takes a salt from a hash of its values,
+    and each qualifying key (one row per group) is copied to every salt of
+    its key. Without ``hot`` every key is spread over ``salt_buckets``
+    salts; with ``hot`` (from :func:`stream_hot_keys`, a bounded static
+    table) only those keys are spread, each over its own salt count, and the
+    others join unsalted, so vega keys are not copied needlessly. Output is
+    appended to a Parquet file sink.
     """
     key_cols = null_safe_key_columns(dict(trades.dtypes), keys)
     kcols = list(key_cols)
     keyed = trades.withColumns(key_cols)
-    curv = (keyed.filter(F.col("measure") == F.lit("CURVATURE"))
-            .withColumn("_salt", F.pmod(F.xxhash64(*TRADE_COLUMNS), F.lit(salt_buckets))))
-    vegas = (keyed.filter(qualifying_vega(mode, threshold)).select(*kcols).dropDuplicates(kcols)
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                       F.lit(salt_buckets - 1).cast("bigint")))))
-    out = curv.join(vegas, kcols + ["_salt"], "inner").select(*TRADE_COLUMNS)
+    curv = keyed.filter(F.col("measure") == F.lit("CURVATURE"))
+    vegas = keyed.filter(qualifying_vega(mode, threshold)).select(*kcols).dropDuplicates(kcols)
+    if hot is None:
+        n_salts = F.lit(salt_buckets).cast("bigint")
+    else:
+        spread = F.broadcast(hot.withColumns(null_safe_key_columns(dict(hot.dtypes), keys))
+                             .select(*kcols, "_buckets"))
+        curv = curv.join(spread, kcols, "left")
+        vegas = vegas.join(spread, kcols, "left")
+        n_salts = F.coalesce(F.col("_buckets"), F.lit(1).cast("bigint"))
+    curv = curv.withColumn("_salt", F.pmod(F.xxhash64(*TRADE_COLUMNS), n_salts))
+    vegas = vegas.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                            n_salts - 1)))
+    out = curv.join(vegas.select(*kcols, "_salt"), kcols + ["_salt"], "inner").select(*TRADE_COLUMNS)
     writer = out.writeStream.format("parquet").option("path", output_path).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)
 

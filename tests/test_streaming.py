@@ -64,3 +64,15 @@ def test_deals_stream(spark, small_tables, scratch):
                                         products, f"{scratch}/out",
                                         f"{scratch}/ck").awaitTermination()
     assert rows(spark.read.parquet(f"{scratch}/out")) == rows(inst.deals_with_products(deals, products))
+
+
+def test_curvature_with_vega_stream_salts_only_hot_keys(spark, small_tables, scratch):
+    from riskbook.operators.skew import HotKeySplit
+    trades = read_trades(spark, small_tables)
+    # Low bounds so that the busiest groups of the small tables count as hot.
+    hot = jobs.stream_hot_keys(trades, split=HotKeySplit(min_rows=3, rows_per_bucket=2, buckets=5))
+    assert hot.count() > 0
+    run_twice(spark, trades, scratch,
+              lambda s: jobs.curvature_with_vega_stream(s, f"{scratch}/out", f"{scratch}/ck",
+                                                        hot=hot))
+    assert rows(spark.read.parquet(f"{scratch}/out")) == rows(sens.curvature_with_vega(trades))
