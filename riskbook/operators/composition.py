@@ -116,26 +116,35 @@ def null_field_edges(edges: DataFrame) -> DataFrame:
 
 # --- look-through ----------------------------------------------------------
 
-def _weighted_steps(edges: DataFrame) -> DataFrame:
+def _weighted_steps(edges: DataFrame, leaf_types: bool = False) -> DataFrame:
     """Edges summed per (parent, child), flagged when the child is a leaf.
 
     Summing parallel edges first is exact: every path through one of them
-    contributes its weight times the rest of the path.
+    contributes its weight times the rest of the path. With ``leaf_types``
+    each step carries its child's first declared type, so the walk hands it
+    on to the leaf rows instead of joining it to the (much larger) result.
     """
     parents = _parents(edges, "_node").withColumn("_inner", F.lit(True))
     summed = edges.groupBy("underlying", "share").agg(F.sum("weight").alias("weight"))
-    return (summed.join(parents, F.col("share") == F.col("_node"), "left")
-            .select(F.col("underlying").alias("_from"), F.col("share").alias("node"),
-                    F.col("weight").alias("_w"), F.col("_inner").isNull().alias("is_leaf")))
+    steps = summed.join(parents, F.col("share") == F.col("_node"), "left")
+    if leaf_types:
+        types = first_declared_types(edges).withColumnRenamed("node", "share")
+        steps = steps.join(types, "share", "left")
+    else:
+        steps = steps.withColumn("share_type", F.lit(None).cast("string"))
+    return steps.select(F.col("underlying").alias("_from"), F.col("share").alias("node"),
+                        F.col("weight").alias("_w"), F.col("_inner").isNull().alias("is_leaf"),
+                        "share_type")
 
 
 def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
                max_depth: int = DEFAULT_MAX_DEPTH,
-               split: HotKeySplit = HotKeySplit()) -> DataFrame:
+               split: HotKeySplit = HotKeySplit(), leaf_types: bool = False) -> DataFrame:
     """Summed path weights from each root to each reachable leaf.
 
     Returns ``underlying, share, weight, max_edges`` where ``max_edges`` is
-    the length of the longest path between the two. Roots are all parents,
+    the length of the longest path between the two, and with ``leaf_types``
+    also ``share_type``, the type on the lowest-``seq`` edge naming the leaf. Roots are all parents,
     or the ``seeds`` (``underlying, weight``) given, whose weight scales
     their rows; a seed that holds nothing gives no rows.
 
@@ -145,7 +154,7 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
     """
     # Edges are reused every round, so they are cached; their lineage is one
     # scan, cheap to recompute if an executor is lost.
-    steps = _weighted_steps(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    steps = _weighted_steps(edges, leaf_types).persist(StorageLevel.MEMORY_AND_DISK)
     # A node held by many roots and holding many children emits roots x
     # children rows in a round's join, from inputs that are small in bytes,
     # which adaptive execution cannot see. Each round's statistics job also
@@ -156,18 +165,18 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
                   .persist(StorageLevel.MEMORY_AND_DISK))
     if seeds is None:
         frontier = steps.select(F.col("_from").alias("root"), "node",
-                                F.col("_w").alias("weight"), "is_leaf")
+                                F.col("_w").alias("weight"), "is_leaf", "share_type")
     else:
         s = seeds.select(F.col("underlying").alias("_from"), F.col("weight").alias("_seed"))
         frontier = (s.join(steps, "_from", "inner")
-                    .groupBy(F.col("_from").alias("root"), "node", "is_leaf")
+                    .groupBy(F.col("_from").alias("root"), "node", "is_leaf", "share_type")
                     .agg(F.sum(F.col("_seed") * F.col("_w")).alias("weight")))
     done = []
     depth = 1
     while True:
-        frontier = materialize(frontier.select("root", "node", "weight", "is_leaf"))
+        frontier = materialize(frontier.select("root", "node", "weight", "is_leaf", "share_type"))
         done.append(frontier.filter("is_leaf").select(
-            "root", "node", "weight", F.lit(depth).alias("n_edges")))
+            "root", "node", "share_type", "weight", F.lit(depth).alias("n_edges")))
         pending = frontier.filter(~F.col("is_leaf"))
         stats = (pending.groupBy("node")
                  .agg(F.count(F.lit(1)).alias("_n"),
@@ -185,12 +194,13 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
             if stats["loops"]:
                 raise GraphCycleError("composition holds a directed cycle")
             raise DepthLimitError(f"composition nests deeper than {max_depth} levels")
+        # The type belongs to the node being left, so it is not carried on.
         moving = pending.select("root", F.col("node").alias("_from"), "weight")
         if (stats["widest"] or 0) >= split.min_rows:
             joined = fanout_join(moving, steps, ["_from"], split)
         else:
             joined = moving.join(steps, "_from", "inner")
-        frontier = (joined.groupBy("root", "node", "is_leaf")
+        frontier = (joined.groupBy("root", "node", "is_leaf", "share_type")
                     .agg(F.sum(F.col("weight") * F.col("_w")).alias("weight")))
         depth += 1
     n_children.unpersist()
@@ -198,8 +208,13 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
     rows = done[0]
     for part in done[1:]:
         rows = rows.unionByName(part)
-    return rows.groupBy(F.col("root").alias("underlying"), F.col("node").alias("share")).agg(
-        F.sum("weight").alias("weight"), F.max("n_edges").alias("max_edges"))
+    # The type is a function of the leaf, so grouping by it changes no group.
+    paths = rows.groupBy(F.col("root").alias("underlying"), F.col("node").alias("share"),
+                         "share_type").agg(F.sum("weight").alias("weight"),
+                                           F.max("n_edges").alias("max_edges"))
+    if leaf_types:
+        return paths.select("underlying", "share", "share_type", "weight", "max_edges")
+    return paths.select("underlying", "share", "weight", "max_edges")
 
 
 def check_edges(edges: DataFrame) -> None:
@@ -208,9 +223,6 @@ def check_edges(edges: DataFrame) -> None:
         raise InvalidCompositionError("composition has an edge with a null name or weight")
 
 
-def _with_leaf_types(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    types = first_declared_types(edges).withColumnRenamed("node", "share")
-    return paths.join(types, "share", "left").select("underlying", "share", "share_type", "weight")
 
 
 def look_through(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
@@ -223,7 +235,8 @@ def look_through(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
     """
     if validate:
         check_edges(edges)
-    return _with_leaf_types(leaf_paths(edges, max_depth=max_depth), edges)
+    return leaf_paths(edges, max_depth=max_depth, leaf_types=True).select(
+        "underlying", "share", "share_type", "weight")
 
 
 def top_level_seeds(edges: DataFrame, weight: float = 1.0) -> DataFrame:
@@ -243,7 +256,8 @@ def look_through_seeded(edges: DataFrame, seeds: DataFrame | None = None,
     if validate:
         check_edges(edges)
     seeds = top_level_seeds(edges) if seeds is None else seeds
-    return _with_leaf_types(leaf_paths(edges, seeds, max_depth), edges)
+    return leaf_paths(edges, seeds, max_depth, leaf_types=True).select(
+        "underlying", "share", "share_type", "weight")
 
 
 def look_through_maps(paths: DataFrame) -> DataFrame:

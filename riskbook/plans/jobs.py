@@ -94,11 +94,10 @@ def look_through_job(composition: DataFrame, output_dir: str,
     """
     edges = bind_composition(composition)
     comp.check_edges(edges)
-    paths = comp.leaf_paths(edges, max_depth=max_depth)
+    table = comp.leaf_paths(edges, max_depth=max_depth, leaf_types=True).select(
+        "underlying", "share", "share_type", "weight")
     run = _Run(composition.sparkSession, output_dir)
     catalog = run.write("node_catalog", comp.node_catalog(edges))
-    types = catalog.withColumnRenamed("node", "share")
-    table = paths.join(types, "share", "left").select("underlying", "share", "share_type", "weight")
     look = run.write("look_through", table)
     run.commit()
     return LookThroughResult(catalog, look)
