@@ -144,9 +144,10 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
 
     Returns ``underlying, share, weight, max_edges`` where ``max_edges`` is
     the length of the longest path between the two, and with ``leaf_types``
-    also ``share_type``, the type on the lowest-``seq`` edge naming the leaf. Roots are all parents,
-    or the ``seeds`` (``underlying, weight``) given, whose weight scales
-    their rows; a seed that holds nothing gives no rows.
+    also ``share_type``, the type on the lowest-``seq`` edge naming the
+    leaf. Roots are all parents, or the ``seeds`` (``underlying, weight``)
+    given, whose weight scales their rows; a seed that holds nothing gives
+    no rows.
 
     Raises :class:`GraphCycleError` when a root reaches itself and
     :class:`DepthLimitError` past ``max_depth`` levels; a truncated result

@@ -127,7 +127,8 @@ def curvature_with_vega_stream(trades: DataFrame, output_path: str, checkpoint:
     curv = curv.withColumn("_salt", F.pmod(F.xxhash64(*TRADE_COLUMNS), n_salts))
     vegas = vegas.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                             n_salts - 1)))
-    out = curv.join(vegas.select(*kcols, "_salt"), kcols + ["_salt"], "inner").select(*TRADE_COLUMNS)
+    out = (curv.join(vegas.select(*kcols, "_salt"), kcols + ["_salt"], "inner")
+           .select(*TRADE_COLUMNS))
     writer = out.writeStream.format("parquet").option("path", output_path).outputMode("append")
     return _start(writer, checkpoint, available_now, interval)
 
