@@ -351,7 +351,7 @@ def cycle_edges(edges: DataFrame, max_rounds: int = 100000) -> DataFrame:
             break
         size = new_size
     if size == 0:
-        return edges.limit(0).select("seq", "underlying", "share", "weight")
+        return edges.filter(F.lit(False)).select("seq", "underlying", "share", "weight")
     reach = core.select(F.col("u").alias("a"), F.col("s").alias("b"))
     hop = core.select(F.col("u").alias("b"), F.col("s").alias("c"))
     n = reach.count()
