@@ -124,17 +124,20 @@ def _weighted_steps(edges: DataFrame, leaf_types: bool = False) -> DataFrame:
     each step carries its child's first declared type, so the walk hands it
     on to the leaf rows instead of joining it to the (much larger) result.
     """
-    parents = _parents(edges, "_node").withColumn("_inner", F.lit(True))
     summed = edges.groupBy("underlying", "share").agg(F.sum("weight").alias("weight"))
-    steps = summed.join(parents, F.col("share") == F.col("_node"), "left")
+    # Children per parent: a child with none is a leaf; the count is carried
+    # so that each round can measure its widest join key without a join.
+    kids = summed.groupBy(F.col("underlying").alias("_node")).agg(
+        F.count(F.lit(1)).alias("_n_kids"))
+    steps = summed.join(kids, F.col("share") == F.col("_node"), "left")
     if leaf_types:
         types = first_declared_types(edges).withColumnRenamed("node", "share")
         steps = steps.join(types, "share", "left")
     else:
         steps = steps.withColumn("share_type", F.lit(None).cast("string"))
     return steps.select(F.col("underlying").alias("_from"), F.col("share").alias("node"),
-                        F.col("weight").alias("_w"), F.col("_inner").isNull().alias("is_leaf"),
-                        "share_type")
+                        F.col("weight").alias("_w"), F.col("_n_kids").isNull().alias("is_leaf"),
+                        "share_type", F.coalesce("_n_kids", F.lit(0)).alias("_fanout"))
 
 
 def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
@@ -159,39 +162,38 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
     # A node held by many roots and holding many children emits roots x
     # children rows in a round's join, from inputs that are small in bytes,
     # which adaptive execution cannot see. Each round's statistics job also
-    # finds the widest such product; past ``split.min_rows`` the round uses
-    # the fan-out join, which spreads those nodes over tasks.
-    n_children = (steps.groupBy(F.col("_from").alias("node"))
-                  .agg(F.count(F.lit(1)).alias("_n_children"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    # finds the widest such product (frontier rows carry their node's child
+    # count, ``_fanout``); past ``split.min_rows`` the round uses the fan-out
+    # join, which spreads those nodes over tasks.
     if seeds is None:
         frontier = steps.select(F.col("_from").alias("root"), "node",
-                                F.col("_w").alias("weight"), "is_leaf", "share_type")
+                                F.col("_w").alias("weight"), "is_leaf", "share_type", "_fanout")
     else:
         s = seeds.select(F.col("underlying").alias("_from"), F.col("weight").alias("_seed"))
         frontier = (s.join(steps, "_from", "inner")
-                    .groupBy(F.col("_from").alias("root"), "node", "is_leaf", "share_type")
+                    .groupBy(F.col("_from").alias("root"), "node", "is_leaf", "share_type",
+                             "_fanout")
                     .agg(F.sum(F.col("_seed") * F.col("_w")).alias("weight")))
     done = []
     depth = 1
     while True:
-        frontier = materialize(frontier.select("root", "node", "weight", "is_leaf", "share_type"))
+        frontier = materialize(frontier.select("root", "node", "weight", "is_leaf", "share_type",
+                                               "_fanout"))
         done.append(frontier.filter("is_leaf").select(
             "root", "node", "share_type", "weight", F.lit(depth).alias("n_edges")))
         pending = frontier.filter(~F.col("is_leaf"))
         stats = (pending.groupBy("node")
                  .agg(F.count(F.lit(1)).alias("_n"),
-                      F.count(F.when(F.col("root") == F.col("node"), 1)).alias("_loops"))
-                 .join(n_children, "node", "left")
+                      F.count(F.when(F.col("root") == F.col("node"), 1)).alias("_loops"),
+                      F.max("_fanout").alias("_kids"))
                  .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
                       F.coalesce(F.sum("_loops"), F.lit(0)).alias("loops"),
-                      F.max(F.col("_n") * F.col("_n_children")).alias("widest"))
+                      F.max(F.col("_n") * F.col("_kids")).alias("widest"))
                  .first())
         if stats["n"] == 0:
             break
         if stats["loops"] or depth >= max_depth:
             steps.unpersist()
-            n_children.unpersist()
             if stats["loops"]:
                 raise GraphCycleError("composition holds a directed cycle")
             raise DepthLimitError(f"composition nests deeper than {max_depth} levels")
@@ -201,10 +203,9 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
             joined = fanout_join(moving, steps, ["_from"], split)
         else:
             joined = moving.join(steps, "_from", "inner")
-        frontier = (joined.groupBy("root", "node", "is_leaf", "share_type")
+        frontier = (joined.groupBy("root", "node", "is_leaf", "share_type", "_fanout")
                     .agg(F.sum(F.col("weight") * F.col("_w")).alias("weight")))
         depth += 1
-    n_children.unpersist()
     steps.unpersist()
     rows = done[0]
     for part in done[1:]:
