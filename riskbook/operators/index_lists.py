@@ -38,9 +38,11 @@ def index_list_edges(products: DataFrame) -> DataFrame:
 def _pair_stats(pairs: DataFrame) -> tuple[int, int]:
     """Number of ``(src, dst)`` pairs, and the widest fan-out of a self-join
     through one index: pairs ending there times pairs starting there."""
-    ends = pairs.groupBy(F.col("dst").alias("_v")).agg(F.count(F.lit(1)).alias("_in"))
-    starts = pairs.groupBy(F.col("src").alias("_v")).agg(F.count(F.lit(1)).alias("_out"))
-    row = (ends.join(starts, "_v", "full")
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    ends = pairs.select(F.col("dst").alias("_v"), one.alias("_in"), zero.alias("_out"))
+    starts = pairs.select(F.col("src").alias("_v"), zero.alias("_in"), one.alias("_out"))
+    row = (ends.unionByName(starts).groupBy("_v")
+           .agg(F.sum("_in").alias("_in"), F.sum("_out").alias("_out"))
            .agg(F.coalesce(F.sum("_in"), F.lit(0)).alias("n"),
                 F.coalesce(F.max(F.col("_in") * F.col("_out")), F.lit(0)).alias("widest"))
            .first())
