@@ -69,3 +69,18 @@ def test_quarantine_job_splits_every_row(spark, small_tables, scratch):
     trades = read_trades(spark, small_tables)
     bad, clean = jobs.quarantine_trades(trades, scratch)
     assert bad.count() + clean.count() == trades.count()
+
+
+def test_job_reruns_add_versions_and_keep_the_old_ones(spark, small_tables, scratch):
+    import os
+
+    from riskbook.sources.snapshots import SnapshotTable
+    trades = read_trades(spark, small_tables)
+    jobs.optionality_screen(trades, scratch, threshold=1.0)
+    jobs.optionality_screen(trades, scratch)
+    versions = sorted(d for d in os.listdir(scratch) if d.startswith("v="))
+    assert len(versions) == 2
+    latest = SnapshotTable(spark, scratch).read("screened")
+    assert rows(latest) == rows(sens.curvature_with_vega(trades))
+    first = spark.read.parquet(f"{scratch}/{versions[0]}/screened")
+    assert rows(first) == rows(sens.curvature_with_vega(trades, threshold=1.0))
