@@ -83,3 +83,24 @@ def test_key_schema_is_used_by_name(spark, book):
         T.StructField("node", T.StringType()), T.StructField("product_id", T.LongType())]))
     rows = exposure.index_deal_share_exposure(deals, products, key, edges).collect()
     assert [(r["deal_id"], r["share"]) for r in rows] == [(2, "S3")]
+
+
+def test_book_exposure_equals_the_sum_of_deal_rows(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    from riskbook.sources.tables import read_composition, read_deals, read_products
+    deals, products = read_deals(spark, small_tables), read_products(spark, small_tables)
+    edges = read_composition(spark, small_tables)
+    # Made-up key: every index product is linked to the first parent node.
+    first = edges.agg(F.min("underlying")).first()[0]
+    key = products.filter(F.col("type") == "INDEX").select(
+        F.col("id").alias("product_id"), F.lit(first).alias("node"))
+    per_deal = {r["share"]: r["total"] for r in
+                exposure.index_deal_share_exposure(deals, products, key, edges)
+                .groupBy("share").agg(F.sum("exposure").alias("total")).collect()}
+    book = {r["share"]: r["notional_exposure"] for r in
+            exposure.share_exposure_by_share(deals, products, key, edges).collect()}
+    assert per_deal.keys() == book.keys() and per_deal
+    for share, total in per_deal.items():
+        assert (total is None and book[share] is None) or \
+            abs(total - book[share]) <= 1e-6 * max(1.0, abs(total))
