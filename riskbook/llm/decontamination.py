@@ -18,10 +18,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskbook.llm.storage import lookup_join, stored
+from riskbook.llm.storage import fingerprint, lookup_join, stored
 from riskbook.llm.wordhash import ALPHANUMERIC, hashed_words, joined, text_blocks
 
 WINDOW = 10
@@ -30,12 +30,6 @@ BLOCK_BYTES = 8_000_000
 _HITS = "fp1 long, fp2 long, first int, last int, item string"
 
 
-def fingerprint(text: Column) -> list[Column]:
-    """Two independent 64-bit hashes of a text, which name it in joins."""
-    text = F.coalesce(text, F.lit(""))
-    return [F.xxhash64(text).alias("fp1"), F.xxhash64(F.lit(1), text).alias("fp2")]
-
-
 class _Windows:
     """The windows of one block of items as flat arrays, looked up by one shingle each."""
 

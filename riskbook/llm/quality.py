@@ -139,15 +139,14 @@ def learned_limits(marks: DataFrame) -> DataFrame:
     merge = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
     own = fences(groups, "own")
     by_lang = fences(groups.groupBy("lang_key").agg(*merge), "lang")
-    overall = fences(groups.agg(*merge).filter(F.col("n") > 0), "all").withColumn("_one", F.lit(1))
+    overall = fences(groups.agg(*merge).filter(F.col("n") > 0), "all").first()  # one row of numbers
 
     def limit(m: str) -> Column:
         mix = lambda n, a, b: (F.col(n) * a + PRIOR_DOCS * b) / (F.col(n) + PRIOR_DOCS)
-        return mix("n_own", F.col(f"{m}_own"), mix("n_lang", F.col(f"{m}_lang"), F.col(f"{m}_all")))
+        return mix("n_own", F.col(f"{m}_own"), mix("n_lang", F.col(f"{m}_lang"), F.lit(overall[f"{m}_all"] if overall else None)))
 
-    return (own.join(by_lang, "lang_key").withColumn("_one", F.lit(1))
-            .join(F.broadcast(overall), "_one")  # one row
-            .select("lang_key", "source_key", *(limit(m).alias(f"max_{m}") for m in MEASURES)))
+    return own.join(by_lang, "lang_key").select(
+        "lang_key", "source_key", *(limit(m).cast("double").alias(f"max_{m}") for m in MEASURES))
 
 
 def judged(marks: DataFrame, limits: DataFrame) -> DataFrame:

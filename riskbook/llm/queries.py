@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskbook.llm import decontamination, language, packing, quality, sharding, warc
+from riskbook.llm import (decontamination, html_text, jaccard_join, language, licenses, line_dedup, packing, quality,
+                          sharding, warc)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,23 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place of every document."""
     return sharding.sharded(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.page_texts(_table(spark, tables_dir, "pages"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one already has."""
+    return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar documents that each document belongs to."""
+    return jaccard_join.similarity_report(_table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))

@@ -90,7 +90,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tu
 def joined(words: np.ndarray, k: int) -> np.ndarray:
     """Hash of each run of ``k`` consecutive words, by the run's first word."""
     n = len(words) - k + 1
-    if n <= 0:
+    if n <= 0 or k == 0:
         return np.zeros(0, np.uint64)
     h = np.full(n, k, np.uint64)
     for j in range(k):
