@@ -23,6 +23,7 @@ PERCENT = 80
 SLOT_BITS = 20
 SLOT_PARTS = 64
 LEADING = 8
+STAR_ROUNDS = 2
 _SETS = ("_row long, doc_id long, fp1 long, fp2 long, n long, set1 long, set2 long, prefix array<long>")
 
 
@@ -119,10 +120,15 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _close(x: str, y: str) -> Column:
-    """Whether two sets that share the shingle at the given places can be similar enough."""
+    """Whether two sets that share the shingle at the given places can be similar enough.
+
+    They must share ``o = PERCENT / (100 + PERCENT) * (n + m)`` shingles, so one of
+    them lies in the first ``n - o + 1`` places of one set and ``m - o + 1`` of the other.
+    """
     n, m, i, j = (F.col(c) for c in (f"{x}n", f"{y}n", f"{x}place", f"{y}place"))
-    most = F.least(i, j) + F.least(n - i, m - j)
-    return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * most >= PERCENT * (n + m)))
+    needed, both = PERCENT * (n + m), 100 + PERCENT
+    return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
+            & (both * (n - i) >= needed) & (both * (m - j) >= needed))
 
 
 def document_components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,11 +144,15 @@ def document_components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = stored(rows.select(F.col("_row").alias("id"), "fp1", "fp2", "prefix", F.xxhash64("prefix").alias("p"))
                    .join(classes.select("id", "n"), "id"), "class-prefixes")
 
-    # Most similar texts meet the same smallest class under their rarest shingles: one comparison each.
+    # Most similar texts meet the same centre under their rarest shingles: one comparison each and round.
     leading = first.select(F.explode(F.slice("prefix", 1, LEADING)).alias("bucket"), "id")
-    met = star_pairs(leading).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
-    best = met.groupBy("b").agg(F.max_by("a", F.struct("_n", -F.col("a"))).alias("a"))
-    links = _linked(best, first, docs)
+    links = None
+    for seed in range(STAR_ROUNDS):
+        apart = with_component(leading, components(links)) if links else leading.withColumn("component", F.col("id"))
+        met = star_pairs(apart, seed).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
+        best = met.groupBy("b").agg(F.max_by("a", F.struct("_n", -F.col("a"))).alias("a"))
+        found = _linked(best, first, docs)
+        links = links.unionByName(found) if links else found
 
     # What is left are groups of equal size and prefix, split by component, that meet other components.
     members = stored(with_component(first.select("id", "n", "p"), components(links)), "members")

@@ -1,8 +1,8 @@
 """Connected components of similar items, without listing all pairs of a group.
 
-Items that share a bucket are candidates. A first round compares every item
-only with the smallest item of its buckets, which joins tight groups of any
-size with one comparison per item. After that, a bucket matters only if it
+Items that share a bucket are candidates. First every item is
+compared only with one centre of each of its buckets, which joins tight
+groups of any size with few comparisons per item. After that, a bucket matters only if it
 still holds items of several components, and only pairs across components
 are compared there. All links between different components are thus found.
 """
@@ -47,11 +47,17 @@ def components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def star_pairs(postings: DataFrame) -> DataFrame:
-    """Each item of ``postings`` (``bucket, id``) with the smallest item of each of its buckets."""
-    centres = (postings.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("_last"))
-               .filter("a < _last").drop("_last"))
-    return postings.join(centres, "bucket").filter("id <> a").select("a", F.col("id").alias("b"))
+def star_pairs(postings: DataFrame, seed: int = 0) -> DataFrame:
+    """Items of ``postings`` (``bucket, id, component``) with the centre of each of their buckets.
+
+    The centre is the item that comes first in an order drawn from ``seed``.
+    Items that are in its component already are left out.
+    """
+    order = F.struct(F.xxhash64("id", F.lit(seed)), "id", "component")
+    centres = (postings.groupBy("bucket").agg(F.min(order).alias("_c"), F.min("component").alias("_first"),
+                                              F.max("component").alias("_last"))
+               .filter("_first < _last").select("bucket", F.col("_c.id").alias("a"), F.col("_c.component").alias("_ca")))
+    return postings.join(centres, "bucket").filter("component <> _ca").select("a", F.col("id").alias("b"))
 
 
 def with_component(items: DataFrame, labels: DataFrame) -> DataFrame:
