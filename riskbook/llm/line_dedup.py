@@ -65,7 +65,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
         shared = F.size(F.array_intersect("sa", "sb"))
         return both.filter(shared >= SIMILARITY * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
-    links = stored(verified(star_pairs(postings)), "line-links")
+    links = stored(verified(star_pairs(postings.withColumn("component", F.col("id")))), "line-links")
     crossing = crossing_pairs(with_component(postings, components(links)))
     return components(links.unionByName(verified(crossing)))
 
@@ -77,13 +77,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     several texts under one id, hashes decide.
     """
     lines = document_lines(docs)
-    place = F.struct(*_PLACE)
-    first = stored(lines.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "first-lines")
+    places, place = stored(lines.drop("normal"), "line-places"), F.struct(*_PLACE)
+    first = stored(places.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "first-lines")
     grouped = with_component(first, similar_lines(lines))
     # Only names with a later copy, or linked to another name, can lose a line.
     keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"), F.count(F.lit(1)).alias("names"))
     repeated = stored(grouped.join(keepers, "component").filter("n > 1 OR names > 1").select("id", "keeper"), "kept-lines")
-    gone = lookup_join(lines.drop("normal"), repeated, ["id"], "inner").filter(place != F.col("keeper"))
+    gone = lookup_join(places, repeated, ["id"], "inner").filter(place != F.col("keeper"))
     return stored(gone.groupBy("_id", "fp1", "fp2").agg(F.collect_set("_line").alias("lines")), "repeated-lines")
 
 
@@ -97,11 +97,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
     joined = lookup_join(docs.select(row, *_rows(docs)), repeated_lines(docs), ["_id", "fp1", "fp2"])
-    # A map looks a place up at once, however many lines a document loses.
     lost = F.coalesce("lines", F.array().cast("array<int>"))
-    flags = F.transform(F.sequence(F.lit(0), F.size(F.split("_row.text", "\n")) - 1), lambda i: i)
-    stay = F.array_except(flags, lost)
     parts = F.split("_row.text", "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), lost)
     text = F.element_at(F.transform(F.array(parts), lambda p: F.array_join(F.transform(stay, lambda i: F.get(p, i)), "\n")), 1)
     changed = joined.withColumn("_text", F.when(F.col("lines").isNull(), F.col("_row.text")).otherwise(text))
     columns = {"text": F.col("_text"), "n_chars": F.when(F.col("lines").isNull(), F.col("_row.n_chars")).otherwise(
