@@ -25,11 +25,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskbook.operators.iteration import DepthLimitError, GraphCycleError, materialize
+from riskbook.operators.iteration import GraphCycleError, materialize
 from riskbook.operators.skew import HotKeySplit, fanout_join
 
 INDEX_TYPE = "INDEX"
-DEFAULT_MAX_DEPTH = 100
+# Levels after which a walk proves once that it will end.
+PROOF_DEPTH = 16
 
 
 class InvalidCompositionError(ValueError):
@@ -140,8 +141,23 @@ def _weighted_steps(edges: DataFrame, leaf_types: bool = False) -> DataFrame:
                         "share_type", F.coalesce("_n_kids", F.lit(0)).alias("_fanout"))
 
 
+def _cycle_ahead(steps: DataFrame, pending: DataFrame) -> bool:
+    """Whether a node of ``pending`` reaches a directed cycle.
+
+    Edges into nodes that lead nowhere further are peeled off, round by
+    round, until nothing changes; what stays leads into a cycle.
+    """
+    left = materialize(steps.filter(~F.col("is_leaf")).select("_from", "node"))
+    size, before = left.count(), None
+    while size and size != before:
+        leading = left.select(F.col("_from").alias("node")).distinct()
+        left = materialize(left.join(leading, "node", "left_semi").select("_from", "node"))
+        before, size = size, left.count()
+    return bool(size) and not pending.join(left.select(F.col("_from").alias("node")).distinct(),
+                                           "node", "left_semi").isEmpty()
+
+
 def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
-               max_depth: int = DEFAULT_MAX_DEPTH,
                split: HotKeySplit = HotKeySplit(), leaf_types: bool = False) -> DataFrame:
     """Summed path weights from each root to each reachable leaf.
 
@@ -152,9 +168,9 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
     given, whose weight scales their rows; a seed that holds nothing gives
     no rows.
 
-    Raises :class:`GraphCycleError` when a root reaches itself and
-    :class:`DepthLimitError` past ``max_depth`` levels; a truncated result
-    is never returned.
+    Graphs of any depth are walked to their end. A cycle within reach of a
+    root raises :class:`GraphCycleError`; a truncated result is never
+    returned.
     """
     # Edges are reused every round, so they are cached; their lineage is one
     # scan, cheap to recompute if an executor is lost.
@@ -192,11 +208,9 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
                  .first())
         if stats["n"] == 0:
             break
-        if stats["loops"] or depth >= max_depth:
+        if stats["loops"] or (depth == PROOF_DEPTH and _cycle_ahead(steps, pending)):
             steps.unpersist()
-            if stats["loops"]:
-                raise GraphCycleError("composition holds a directed cycle")
-            raise DepthLimitError(f"composition nests deeper than {max_depth} levels")
+            raise GraphCycleError("composition holds a directed cycle")
         # The type belongs to the node being left, so it is not carried on.
         moving = pending.select("root", F.col("node").alias("_from"), "weight")
         if (stats["widest"] or 0) >= split.min_rows:
@@ -227,8 +241,7 @@ def check_edges(edges: DataFrame) -> None:
 
 
 
-def look_through(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
-                 validate: bool = True) -> DataFrame:
+def look_through(edges: DataFrame, validate: bool = True) -> DataFrame:
     """Effective weight of each leaf share in every parent node, nesting included.
 
     Columns ``underlying, share, share_type, weight``; ``share_type`` is the
@@ -237,7 +250,7 @@ def look_through(edges: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH,
     """
     if validate:
         check_edges(edges)
-    return leaf_paths(edges, max_depth=max_depth, leaf_types=True).select(
+    return leaf_paths(edges, leaf_types=True).select(
         "underlying", "share", "share_type", "weight")
 
 
@@ -249,7 +262,7 @@ def top_level_seeds(edges: DataFrame, weight: float = 1.0) -> DataFrame:
 
 
 def look_through_seeded(edges: DataFrame, seeds: DataFrame | None = None,
-                        max_depth: int = DEFAULT_MAX_DEPTH, validate: bool = True) -> DataFrame:
+                        validate: bool = True) -> DataFrame:
     """Look-through from ``seeds`` (``underlying, weight``) only.
 
     Defaults to the top-level nodes with weight 1. Inner nodes get no rows
@@ -258,7 +271,7 @@ def look_through_seeded(edges: DataFrame, seeds: DataFrame | None = None,
     if validate:
         check_edges(edges)
     seeds = top_level_seeds(edges) if seeds is None else seeds
-    return leaf_paths(edges, seeds, max_depth, leaf_types=True).select(
+    return leaf_paths(edges, seeds, leaf_types=True).select(
         "underlying", "share", "share_type", "weight")
 
 
@@ -323,7 +336,7 @@ def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
 
 # --- validation ------------------------------------------------------------
 
-def cycle_edges(edges: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def cycle_edges(edges: DataFrame) -> DataFrame:
     """Edges (non-null fields) that lie on a directed cycle.
 
     First, edges that cannot be on a cycle are peeled off round by round:
@@ -337,11 +350,7 @@ def cycle_edges(edges: DataFrame, max_rounds: int = 100000) -> DataFrame:
                        .select(F.col("underlying").alias("u"), F.col("share").alias("s"))
                        .distinct())
     size = core.count()
-    rounds = 0
     while size:
-        rounds += 1
-        if rounds > max_rounds:
-            raise DepthLimitError("cycle search did not settle")
         heads = core.select(F.col("s").alias("u")).distinct()
         tails = core.select(F.col("u").alias("s")).distinct()
         trimmed = materialize(core.join(heads, "u", "left_semi").join(tails, "s", "left_semi")

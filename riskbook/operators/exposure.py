@@ -44,8 +44,7 @@ def linked_index_nodes(products: DataFrame, index_nodes: DataFrame) -> DataFrame
     return index_nodes.select("product_id", "node").distinct().join(ids, "product_id", "left_semi")
 
 
-def product_leaf_weights(products: DataFrame, index_nodes: DataFrame, edges: DataFrame,
-                         max_depth: int = comp.DEFAULT_MAX_DEPTH) -> DataFrame:
+def product_leaf_weights(products: DataFrame, index_nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Effective leaf weights of every linked index product.
 
     Columns ``product_id, node, share, share_type, weight``. The walk is
@@ -55,13 +54,13 @@ def product_leaf_weights(products: DataFrame, index_nodes: DataFrame, edges: Dat
     links = linked_index_nodes(products, index_nodes)
     seeds = (links.select(F.col("node").alias("underlying")).distinct()
              .withColumn("weight", F.lit(1.0)))
-    look = comp.look_through_seeded(edges, seeds, max_depth)
+    look = comp.look_through_seeded(edges, seeds)
     return links.join(look.withColumnRenamed("underlying", "node"), "node", "inner").select(
         "product_id", "node", "share", "share_type", "weight")
 
 
 def index_deal_share_exposure(deals: DataFrame, products: DataFrame, index_nodes: DataFrame,
-                              edges: DataFrame, max_depth: int = comp.DEFAULT_MAX_DEPTH,
+                              edges: DataFrame,
                               split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Each deal on an index, once per leaf share reached through the composition.
 
@@ -71,7 +70,7 @@ def index_deal_share_exposure(deals: DataFrame, products: DataFrame, index_nodes
     ``size * weight`` and ``exposure`` is ``amount * weight``. Deals on
     products that are not indexes, or have no linked node, give no rows.
     """
-    leaves = product_leaf_weights(products, index_nodes, edges, max_depth)
+    leaves = product_leaf_weights(products, index_nodes, edges)
     # Amounts are parsed once per deal, before the join multiplies the rows.
     unique = deals.select(F.col("id").alias("deal_id"), "product_id", "size", "amount").distinct()
     valued = unique.withColumn("amount", decimal_amount(F.col("amount")))
@@ -83,8 +82,7 @@ def index_deal_share_exposure(deals: DataFrame, products: DataFrame, index_nodes
 
 
 def share_exposure_by_share(deals: DataFrame, products: DataFrame, index_nodes: DataFrame,
-                            edges: DataFrame,
-                            max_depth: int = comp.DEFAULT_MAX_DEPTH) -> DataFrame:
+                            edges: DataFrame) -> DataFrame:
     """Book-level exposure per leaf share, summed over all deals on indexes.
 
     Exposure is linear in the notional, so deals are first summed per
@@ -94,7 +92,7 @@ def share_exposure_by_share(deals: DataFrame, products: DataFrame, index_nodes:
     left out of the notional. Columns ``share, n_products,
     notional_exposure, size_exposure``.
     """
-    leaves = product_leaf_weights(products, index_nodes, edges, max_depth)
+    leaves = product_leaf_weights(products, index_nodes, edges)
     unique = deals.select("id", "product_id", "size", "amount").distinct()
     per_product = unique.groupBy("product_id").agg(
         F.sum(decimal_amount(F.col("amount"))).alias("_notional"), F.sum("size").alias("_size"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskbook.functions.parsing import integer_token
 from riskbook.operators.instruments import INDEX
-from riskbook.operators.iteration import DepthLimitError, materialize
+from riskbook.operators.iteration import materialize
 from riskbook.operators.skew import HotKeySplit, fanout_join, join_spreading_wide_keys
 
 
@@ -49,7 +49,7 @@ def _pair_stats(pairs: DataFrame) -> tuple[int, int]:
     return row["n"], row["widest"]
 
 
-def index_leaf_constituents(products: DataFrame, max_rounds: int = 64,
+def index_leaf_constituents(products: DataFrame,
                             split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Distinct non-index products each index reaches through nested lists.
 
@@ -69,11 +69,7 @@ def index_leaf_constituents(products: DataFrame, max_rounds: int = 64,
     edges = materialize(index_list_edges(products))
     closure = materialize(edges.filter("dst_is_index").select("src", "dst").distinct())
     size, widest = _pair_stats(closure)
-    rounds = 0
     while size:
-        rounds += 1
-        if rounds > max_rounds:
-            raise DepthLimitError(f"index lists did not close in {max_rounds} rounds")
         head = closure.select("src", F.col("dst").alias("_via"))
         tail = closure.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
         if widest >= split.min_rows:

@@ -20,7 +20,3 @@ def materialize(df: DataFrame) -> DataFrame:
 
 class GraphCycleError(ValueError):
     """The graph holds a directed cycle, so weights along paths are unbounded."""
-
-
-class DepthLimitError(RuntimeError):
-    """A walk exceeded its depth limit; no partial result is returned."""

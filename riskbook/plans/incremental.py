@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskbook.functions.measures import TRADE_KEYS
 from riskbook.operators import composition as comp
-from riskbook.operators.iteration import DepthLimitError, materialize
+from riskbook.operators.iteration import materialize
 from riskbook.operators.sensitivities import (
     combine_net_delta_parts, net_delta_parts, net_delta_value)
 from riskbook.sources.snapshots import SnapshotTable
@@ -54,16 +54,12 @@ class NetDeltaTable:
         return self.table.read(self.PART).select(*self.keys, "delta_sum")
 
 
-def ancestors(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def ancestors(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``nodes`` (column ``underlying``) and every node that reaches one of them."""
     seen = materialize(nodes.select("underlying").distinct())
     frontier = seen
     up = edges.select(F.col("share").alias("_child"), "underlying").distinct()
-    rounds = 0
     while not frontier.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise DepthLimitError("ancestor search did not settle")
         found = (frontier.select(F.col("underlying").alias("_child"))
                  .join(up, "_child", "inner").select("underlying").distinct())
         frontier = materialize(found.join(seen, "underlying", "left_anti"))
@@ -83,10 +79,8 @@ class LookThroughTable:
 
     EDGES, TABLE = "edges", "look_through"
 
-    def __init__(self, spark: SparkSession, path: str,
-                 max_depth: int = comp.DEFAULT_MAX_DEPTH):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = SnapshotTable(spark, path)
-        self.max_depth = max_depth
 
     def refresh(self, delivery: DataFrame, delivery_id: str) -> bool:
         """Apply a delivery of edges; False when it was already applied."""
@@ -95,14 +89,14 @@ class LookThroughTable:
         comp.check_edges(delivery)
         if self.table.latest() is None:
             edges = delivery
-            table = comp.look_through(edges, self.max_depth, validate=False)
+            table = comp.look_through(edges, validate=False)
         else:
             old_edges = self.table.read(self.EDGES)
             old_table = self.table.read(self.TABLE)
             edges = old_edges.unionByName(delivery.select(*old_edges.columns))
             touched = ancestors(edges, delivery.select("underlying"))
             seeds = touched.withColumn("weight", F.lit(1.0))
-            fresh = comp.look_through_seeded(edges, seeds, self.max_depth, validate=False)
+            fresh = comp.look_through_seeded(edges, seeds, validate=False)
             kept = old_table.join(touched, "underlying", "left_anti")
             table = _retype(kept, old_edges, edges, delivery).unionByName(fresh)
         return self.table.commit({self.EDGES: edges, self.TABLE: table}, delivery_id)

@@ -83,8 +83,7 @@ class LookThroughResult:
     look_through: DataFrame
 
 
-def look_through_job(composition: DataFrame, output_dir: str,
-                     max_depth: int = comp.DEFAULT_MAX_DEPTH) -> LookThroughResult:
+def look_through_job(composition: DataFrame, output_dir: str) -> LookThroughResult:
     """Bind, validate and look through a composition delivery.
 
     ``composition`` is bound to the fixed edge record (``sharetype`` to
@@ -94,7 +93,7 @@ def look_through_job(composition: DataFrame, output_dir: str,
     """
     edges = bind_composition(composition)
     comp.check_edges(edges)
-    table = comp.leaf_paths(edges, max_depth=max_depth, leaf_types=True).select(
+    table = comp.leaf_paths(edges, leaf_types=True).select(
         "underlying", "share", "share_type", "weight")
     run = _Run(composition.sparkSession, output_dir)
     catalog = run.write("node_catalog", comp.node_catalog(edges))

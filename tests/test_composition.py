@@ -186,3 +186,17 @@ def test_fanout_rounds_give_the_same_weights(spark, small_tables):
     assert got.keys() == want.keys()
     for key, (w, n) in want.items():
         assert got[key][1] == n and math.isclose(got[key][0], w, rel_tol=1e-12, abs_tol=1e-15)
+
+
+def test_chains_of_any_depth_are_walked(spark):
+    rows = [(i, f"N{i}", f"N{i + 1}", "INDEX", 1.0) for i in range(30)]
+    edges = spark.createDataFrame(rows, "seq long, underlying string, share string, share_type string, weight double")
+    got = comp.look_through_seeded(edges).collect()
+    assert [(r["underlying"], r["share"], r["weight"]) for r in got] == [("N0", "N30", 1.0)]
+
+
+def test_cycle_below_a_seed_is_an_error(spark):
+    rows = [(1, "top", "a", "INDEX", 1.0), (2, "a", "b", "INDEX", 1.0), (3, "b", "a", "INDEX", 1.0)]
+    edges = spark.createDataFrame(rows, "seq long, underlying string, share string, share_type string, weight double")
+    with pytest.raises(GraphCycleError):
+        comp.look_through_seeded(edges)
