@@ -416,12 +416,17 @@ def look_through_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streams ---------------------------------------------------------------
 # The given folder acts as the landing folder: each stream picks up its
-# table's file there and runs until every file present is processed.
+# table's file or files there and runs until every file present is processed.
+
+def _landing(tables_dir: str, name: str) -> str:
+    """Pattern of one table's path: a stream takes a pattern for a single file as for a folder."""
+    return f"{tables_dir}/{name}.parque[t]"
+
 
 def delta_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net deltas kept current while sensitivity files arrive; returns the final table."""
     run = run_folder(spark, "delta_sum_stream")
-    stream = trades_stream(spark, tables_dir, "trades.parquet")
+    stream = trades_stream(spark, _landing(tables_dir, "trades"), "*.parquet")
     stream_jobs.delta_sum_stream(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return stream_jobs.read_delta_sum_table(spark, f"{run}/table")
 
@@ -429,7 +434,7 @@ def delta_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curvature_with_vega_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Optionality screen over sensitivity files as they arrive; returns the screened rows."""
     run = run_folder(spark, "curvature_with_vega_stream")
-    stream = trades_stream(spark, tables_dir, "trades.parquet")
+    stream = trades_stream(spark, _landing(tables_dir, "trades"), "*.parquet")
     stream_jobs.curvature_with_vega_stream(stream, f"{run}/out",
                                            f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/out")
@@ -438,7 +443,7 @@ def curvature_with_vega_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def curvature_with_delta_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curvature rows with their current net delta while files arrive; returns the final table."""
     run = run_folder(spark, "curvature_with_delta_stream")
-    stream = trades_stream(spark, tables_dir, "trades.parquet")
+    stream = trades_stream(spark, _landing(tables_dir, "trades"), "*.parquet")
     stream_jobs.curvature_with_delta_stream(stream, f"{run}/table",
                                             f"{run}/checkpoint").awaitTermination()
     return stream_jobs.read_curvature_with_delta_table(spark, f"{run}/table")
@@ -447,7 +452,7 @@ def curvature_with_delta_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def deals_with_products_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deals enriched with their product as they arrive; returns the appended rows."""
     run = run_folder(spark, "deals_with_products_stream")
-    stream = deals_stream(spark, tables_dir, "deals.parquet")
+    stream = deals_stream(spark, _landing(tables_dir, "deals"), "*.parquet")
     stream_jobs.deals_with_products_stream(stream, _products(spark, tables_dir), f"{run}/out",
                                            f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/out")

@@ -140,4 +140,5 @@ class SnapshotTable:
             out.write(bytearray(json.dumps(record).encode("utf-8")))
         finally:
             out.close()
-        self._fs.rename(tmp, path)
+        if not self._fs.rename(tmp, path):
+            raise OSError(f"could not commit {path.toString()}")

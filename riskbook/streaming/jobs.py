@@ -14,6 +14,8 @@ on a processing-time trigger.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +38,11 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str) -> Strea
     return writer.start()
 
 
+def _query_id(spark, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint over all restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 # --- net delta per key ---------------------------------------------------------
 
 def delta_sum_stream(trades: DataFrame, table_path: str, checkpoint: str,
@@ -46,15 +53,21 @@ def delta_sum_stream(trades: DataFrame, table_path: str, checkpoint: str,
     The streaming aggregation keeps each key's partial sums in the state
     store and emits changed keys per micro-batch (update mode); each batch
     replaces those keys' rows in the table. Rounding applies to the running
-    total only.
+    total only. The table belongs to one checkpoint: totals of another stream
+    would be replaced, so a table that holds any is refused.
     """
     parts = net_delta_parts(trades, keys)
     table_keys = tuple(keys)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table = SnapshotTable(batch.sparkSession, table_path)
-        token = f"batch-{batch_id}"
-        if token in table.applied():
+        query, applied = _query_id(batch.sparkSession, checkpoint), table.applied()
+        if any(not token.startswith(query) for token in applied):
+            raise ValueError(f"{table_path} holds the totals of another stream or job")
+        token = f"{query}-{batch_id}"
+        if token in applied:
+            # The state store only commits a batch that is read to its end.
+            batch.write.format("noop").mode("overwrite").save()
             return
         update = batch.withColumn("delta_sum", net_delta_value()).persist()
         try:
@@ -144,7 +157,8 @@ def curvature_with_delta_stream(trades: DataFrame, table_path: str, checkpoint:
     :class:`~riskbook.plans.incremental.NetDeltaTable`. Each micro-batch
     merges its delta partials into it and, in the same committed version,
     appends its curvature rows (non-null keys); the version is tagged with
-    the batch id, so a replayed batch is skipped. Work per batch is the
+    the stream's id and the batch number, so a replayed batch is skipped and
+    several streams may feed one table. Work per batch is the
     batch plus the per-key partials, never the curvature rows stored
     before: :func:`read_curvature_with_delta_table` attaches the current net
     deltas when the table is read, so a late delta updates every stored row
@@ -160,7 +174,7 @@ def curvature_with_delta_stream(trades: DataFrame, table_path: str, checkpoint:
                 present = present & F.col(k).isNotNull()
             rows = curvature_rows(batch).filter(present).select(*TRADE_COLUMNS)
             NetDeltaTable(batch.sparkSession, table_path, keys).merge(
-                batch, f"batch-{batch_id}", appended={"curvature": rows})
+                batch, f"{_query_id(batch.sparkSession, checkpoint)}-{batch_id}", appended={"curvature": rows})
         finally:
             batch.unpersist()
 

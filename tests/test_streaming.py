@@ -76,3 +76,23 @@ def test_curvature_with_vega_stream_salts_only_hot_keys(spark, small_tables, scr
               lambda s: jobs.curvature_with_vega_stream(s, f"{scratch}/out", f"{scratch}/ck",
                                                         hot=hot))
     assert rows(spark.read.parquet(f"{scratch}/out")) == rows(sens.curvature_with_vega(trades))
+
+
+def test_streams_read_a_table_of_several_files(spark, small_tables, tmp_path):
+    from riskbook.plans import queries
+    spark.read.parquet(f"{small_tables}/trades.parquet").repartition(3).write.parquet(f"{tmp_path}/trades.parquet")
+    parts = queries.curvature_with_delta_stream(spark, str(tmp_path))
+    whole = queries.curvature_with_delta(spark, small_tables).select(*parts.columns)
+    assert parts.count() == whole.count() and parts.exceptAll(whole).isEmpty()
+
+
+def test_two_streams_into_one_table_lose_nothing(spark, small_tables, tmp_path):
+    from riskbook.streaming import jobs
+    from riskbook.streaming.sources import trades_stream
+    for run in ("first", "second"):
+        stream = trades_stream(spark, f"{small_tables}/trades.parque[t]", "*.parquet")
+        jobs.curvature_with_delta_stream(stream, f"{tmp_path}/table", f"{tmp_path}/{run}").awaitTermination()
+    once = spark.read.parquet(f"{small_tables}/trades.parquet").filter(
+        "measure = 'CURVATURE' AND tradeid IS NOT NULL AND currency IS NOT NULL").count()
+    stored = jobs.NetDeltaTable(spark, f"{tmp_path}/table").table.read_appended("curvature")
+    assert stored.count() == 2 * once
