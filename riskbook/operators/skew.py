@@ -99,6 +99,8 @@ def fanout_join(left: DataFrame, right: DataFrame, keys: list[str],
     coalesce the salted partitions, whose inputs are small in bytes, back
     into one task. Columns other than ``keys`` must differ between sides.
     """
+    # Rows without a partner go first, so only matching rows are counted and spread.
+    left = left.join(right.select(*keys).distinct(), keys, "left_semi")
     one = F.count(F.lit(1))
     n_left = left.groupBy(*keys).agg(one.alias("_n_left"))
     n_right = right.groupBy(*keys).agg(one.alias("_n_right"))
