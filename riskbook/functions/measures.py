@@ -24,6 +24,8 @@ PRESENT, NONZERO, THRESHOLD = "present", "nonzero", "threshold"
 VEGA_MODES = (PRESENT, NONZERO, THRESHOLD)
 
 INFINITY = float("inf")
+# Far beyond any real sensitivity, and ten billion of them still fit a decimal(38,8).
+LARGEST_EXACT = 1e20
 
 
 def is_measure(name: str, measure: str = "measure") -> Column:
@@ -35,6 +37,11 @@ def is_finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(INFINITY))
 
 
+def sums_exactly(c: Column) -> Column:
+    """False for NaN, infinity and amounts too large to add up as decimals."""
+    return F.abs(c) < F.lit(LARGEST_EXACT)
+
+
 def qualifying_vega(mode: str = THRESHOLD, threshold: float = VEGA_THRESHOLD,
                     amount: str = "amount") -> Column:
     """True for a vega row that counts in the given screen mode (null counts as false).

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # line feed, carriage return, form feed and vertical tab.
 OUTER_SPACE = " \t\n\r\f\u000b"
 
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
 # Optional minus, 1 to 16 digits, then optionally one decimal separator
 # (comma or dot) and one or two digits.
-DECIMAL_AMOUNT = r"^-?[0-9]{1,16}([.,][0-9]{1,2})?$"
+DECIMAL_AMOUNT = r"^-?[0-9]{1,16}([.,][0-9]{1,2})?\z"
 AMOUNT_TYPE = "decimal(18,2)"
 
 # A yyyyMMdd number has eight digits.
@@ -58,4 +58,4 @@ def decimal_amount(c: Column) -> Column:
     """
     t = strip_outer_space(c)
     return F.when(t.rlike(DECIMAL_AMOUNT),
-                  F.regexp_replace(t, ",", ".").cast(AMOUNT_TYPE))
+                  F.regexp_replace(t, ",", ".").try_cast(AMOUNT_TYPE))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.functions.measures import (
-    CURVATURE, DELTA, MEASURES, THRESHOLD, TRADE_KEYS, VEGA_THRESHOLD, is_finite,
+    CURVATURE, DELTA, MEASURES, THRESHOLD, TRADE_KEYS, VEGA, VEGA_THRESHOLD, is_finite, sums_exactly,
     null_safe_equal, null_safe_key_columns, qualifying_vega, vega_row_filter)
 from riskbook.operators.skew import SALT, HotKeySplit, hot_keys, salt_rows, spread_rows
 
@@ -66,15 +66,15 @@ def net_delta_parts(rows: DataFrame, keys=TRADE_KEYS) -> DataFrame:
 def net_delta_aggregates(amount: str = "amount") -> list[Column]:
     """The three mergeable aggregates behind a net delta (see :func:`net_delta_parts`)."""
     a = F.col(amount)
-    return [F.sum(F.when(is_finite(a), a.cast(EXACT_DELTA))).alias("exact_sum"),
+    return [F.sum(F.when(sums_exactly(a), a.cast(EXACT_DELTA))).alias("exact_sum"),
             F.sum(a).alias("float_sum"),
-            F.max(F.when(a.isNotNull(), ~is_finite(a))).alias("has_nonfinite")]
+            F.max(F.when(a.isNotNull(), ~sums_exactly(a))).alias("has_nonfinite")]
 
 
 def net_delta_value(scale: int = DELTA_SCALE) -> Column:
     """Net delta from partials: exact sum rounded half to even at ``scale``.
 
-    A group holding NaN or infinity gives its plain double sum; a group of
+    A group holding NaN, infinity or an amount of 1e20 or more gives its plain double sum; a group of
     null amounts gives null.
     """
     return F.when(F.col("has_nonfinite"), F.col("float_sum")).otherwise(
@@ -151,7 +151,7 @@ def net_delta_by_underlying(trades: DataFrame, products: DataFrame,
 
 def trade_groups(trades: DataFrame, keys=TRADE_KEYS, mode: str = THRESHOLD,
                  threshold: float = VEGA_THRESHOLD) -> DataFrame:
-    """One row per key over all rows, with what the risk joins need to know.
+    """One row per key over the rows of a known measure, with what the risk joins need to know.
 
     Net delta partials over ``DELTA`` rows (see :func:`net_delta_parts`),
     ``n_delta`` and ``n_curvature`` row counts, and ``has_vega``: whether a
@@ -160,10 +160,10 @@ def trade_groups(trades: DataFrame, keys=TRADE_KEYS, mode: str = THRESHOLD,
     """
     a = F.col("amount")
     is_delta = F.col("measure") == F.lit(DELTA)
-    return trades.groupBy(*keys).agg(
-        F.sum(F.when(is_delta & is_finite(a), a.cast(EXACT_DELTA))).alias("exact_sum"),
+    return trades.filter(F.col("measure").isin(*MEASURES)).groupBy(*keys).agg(
+        F.sum(F.when(is_delta & sums_exactly(a), a.cast(EXACT_DELTA))).alias("exact_sum"),
         F.sum(F.when(is_delta, a)).alias("float_sum"),
-        F.max(F.when(is_delta & a.isNotNull(), ~is_finite(a))).alias("has_nonfinite"),
+        F.max(F.when(is_delta & a.isNotNull(), ~sums_exactly(a))).alias("has_nonfinite"),
         F.count(F.when(is_delta, 1)).alias("n_delta"),
         F.count(F.when(F.col("measure") == F.lit(CURVATURE), 1)).alias("n_curvature"),
         F.max(F.coalesce(qualifying_vega(mode, threshold), F.lit(False))).alias("has_vega"))
@@ -239,7 +239,8 @@ def curvature_with_vega(trades: DataFrame, mode: str = THRESHOLD,
     those groups, with hot groups salted, so no group's rows are ever
     buffered together.
     """
-    keyed, kcols = _with_null_safe_keys(trades, keys)
+    screened = trades.filter(F.col("measure").isin(CURVATURE, VEGA))
+    keyed, kcols = _with_null_safe_keys(screened, keys)
     groups = (keyed.groupBy(*kcols)
               .agg(F.max(F.coalesce(qualifying_vega(mode, threshold), F.lit(False))).alias("_q"),
                    F.count(F.when(F.col("measure") == F.lit(CURVATURE), 1)).alias("n_curvature"))
@@ -271,7 +272,7 @@ def vega_without_curvature(trades: DataFrame, mode: str = THRESHOLD,
 
     A single aggregation: nulls group together, which is null-safe grouping.
     """
-    return (trades.groupBy(*keys)
+    return (trades.filter(F.col("measure").isin(CURVATURE, VEGA)).groupBy(*keys)
             .agg(F.count(F.when(qualifying_vega(mode, threshold), 1)).alias("n_vega"),
                  F.count(F.when(F.col("measure") == F.lit(CURVATURE), 1)).alias("_n_curv"))
             .filter((F.col("n_vega") > 0) & (F.col("_n_curv") == 0))

@@ -25,7 +25,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
             .option("encoding", encoding).option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST")
+            .option("mode", "FAILFAST").option("enforceSchema", False)
             .csv(path))
     return bind_schema(text, schema)
 

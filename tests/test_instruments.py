@@ -137,3 +137,11 @@ def test_index_leaf_constituents_spread_joins_change_nothing(spark, small_tables
         products, split=HotKeySplit(min_rows=1, rows_per_bucket=5, buckets=4))
     assert sorted(map(tuple, spread.collect())) == sorted(
         map(tuple, index_lists.index_leaf_constituents(products).collect()))
+
+
+def test_amount_with_a_line_separator_is_null(spark):
+    from riskbook.functions.parsing import amount_is_well_formed, decimal_amount
+    from pyspark.sql import functions as F
+    row = spark.createDataFrame([("12,50 ",)], "a string").select(
+        decimal_amount(F.col("a")).alias("v"), amount_is_well_formed(F.col("a")).alias("ok")).first()
+    assert row["v"] is None and not row["ok"]

@@ -164,3 +164,10 @@ def test_net_delta_by_underlying_moves_derivative_risk(spark, trades):
     assert got[(9, "EUR")] == (1, None)
     assert got[(10, "EUR")][0] == 2 and math.isnan(got[(10, "EUR")][1])
     assert set(got) == {(6, "EUR"), (6, None), (None, "EUR"), (9, "EUR"), (10, "EUR")}
+
+
+def test_huge_finite_delta_is_summed_as_double(spark):
+    rows = [(1, "EUR", "DELTA", 1e31, 5), (1, "EUR", "DELTA", 1.0, 5), (2, "EUR", "DELTA", 0.5, 5)]
+    trades = spark.createDataFrame(rows, "tradeid long, currency string, measure string, amount double, productid long")
+    from riskbook.operators.sensitivities import delta_sum
+    assert {r["tradeid"]: r["delta_sum"] for r in delta_sum(trades).collect()} == {1: 1e31, 2: 0.5}
