@@ -175,8 +175,9 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the quality rules keep."""
-    marks = measured(docs.select("text", "lang", "source")).select("_q.*")
+    # Stored, since a filter over the measures would have Spark count every text once more.
+    marks = stored(measured(docs.select("text", "lang", "source")).select("_q.*"), "quality-measures")
     limits = stored(learned_limits(marks), "quality-limits")
     columns = docs.columns
     flat = measured(docs).select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("_row"), "_q.*")
-    return judged(flat, limits).filter("kept").select("_row.*")
+    return judged(flat, limits).filter(F.coalesce("kept", F.lit(False))).select("_row.*")
