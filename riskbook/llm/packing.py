@@ -10,19 +10,23 @@ sequences whose length is a power of two, which need no padding.
 
 from __future__ import annotations
 
+import json
+import struct
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEQUENCE = 4096
 GROUP_TOKENS = 1 << 20
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
+LAST_LATIN = "\u024f"
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
            "sequence_id long, offset long")
 
@@ -88,39 +92,69 @@ def _pour(loose: list, into: list, room: int) -> list:
     return into
 
 
+def _encoded(tokenizer, texts: list[str]) -> Iterator[bytes]:
+    for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+        yield struct.pack(f"<{len(e)}I", *e.ids)
+
+
 class WordEncoder:
     """Token ids of whole texts, as little-endian 32-bit bytes.
 
-    ``by_word`` is for tokenizers that drop white space and let no token
-    cross it: each distinct word is then encoded once and kept.
+    ``by_word`` is for tokenizers that drop white space and then split each
+    word by a pattern into pieces that no token crosses. Distinct words and
+    pieces are then encoded once and kept. Words beyond Latin script, with
+    unprintable characters or with a special token go to the tokenizer whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.by_word, self.known = by_word, {}
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(e.ids, "<u4").tobytes()
+        self.end = struct.pack("<I", end_id)
+        self.by_word, self.words, self.pieces = by_word, {}, {}
+        if by_word:
+            parts = json.loads(tokenizer_json)
+            split, into_bytes = parts["pre_tokenizer"]["pretokenizers"]
+            self.split = regex.compile(split["pattern"]["Regex"]).findall
+            self.special = [t["content"] for t in parts["added_tokens"]]
+            self.piece_tokenizer = Tokenizer.from_str(json.dumps(
+                parts | {"normalizer": None, "added_tokens": [], "pre_tokenizer": into_bytes}))
+
+    def _pieces(self, word: str) -> list[str] | None:
+        """The pieces of a word, or None if only the tokenizer itself can tell."""
+        form = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+        if max(form, default="") > LAST_LATIN:
+            return None
+        if form.isalpha():
+            return [form]
+        return self.split(form) if form.isprintable() and not any(t in word for t in self.special) else None
+
+    def _learn(self, words: list[bytes]) -> None:
+        if len(self.pieces) > CACHED_WORDS:
+            self.pieces = {}
+        split = {w: self._pieces(w.decode()) for w in words}
+        whole = [w for w, pieces in split.items() if pieces is None]
+        self.words.update(zip(whole, _encoded(self.tokenizer, [w.decode() for w in whole]), strict=True))
+        new = list({p for pieces in split.values() if pieces for p in pieces if p not in self.pieces})
+        self.pieces.update(zip(new, _encoded(self.piece_tokenizer, new), strict=True))
+        known = self.pieces
+        self.words.update((w, known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces]))
+                          for w, pieces in split.items() if pieces is not None)
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         if not self.by_word:
             for text in texts:
-                yield from (ids + self.end for ids in self._encode([text]))
+                yield from (ids + self.end for ids in _encoded(self.tokenizer, [text]))
             return
         for part in range(0, len(texts), 64):
             split = [t.encode().split() for t in texts[part:part + 64]]  # bytes split at ASCII white space only
-            if len(self.known) > CACHED_WORDS:
-                self.known = {}
-            new = list({w for words in split for w in words if w not in self.known})
+            if len(self.words) > CACHED_WORDS:
+                self.words = {}
+            new = list({w for words in split for w in words if w not in self.words})
             for i in range(0, len(new), 10_000):
-                some = new[i:i + 10_000]
-                self.known.update(zip(some, self._encode([w.decode() for w in some]), strict=True))
+                self._learn(new[i:i + 10_000])
             for words in split:
-                yield b"".join(map(self.known.__getitem__, words)) + self.end
+                yield b"".join(map(self.words.__getitem__, words)) + self.end
 
 
 def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 2, by_word: bool = True) -> DataFrame:
