@@ -14,6 +14,7 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 SEQUENCE = 4096
 GROUP_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LAST_LATIN = "\u024f"
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
            "sequence_id long, offset long")
@@ -157,6 +158,12 @@ class WordEncoder:
                 yield b"".join(map(self.words.__getitem__, words)) + self.end
 
 
+@lru_cache(maxsize=1)
+def _encoder(*settings) -> WordEncoder:
+    """One encoder for all tasks of a Python worker: what it has learned stays, and memory is taken once."""
+    return WordEncoder(*settings)
+
+
 def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 2, by_word: bool = True) -> DataFrame:
     """Pieces of every document of ``docs`` (``doc_id, text``) and their places in sequences.
 
@@ -167,7 +174,7 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 2, by_word: bool
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word))
 
     def pack(batches):
-        encode = WordEncoder(*shared.value)
+        encode = _encoder(*shared.value)
         sequence, held, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for at in range(0, len(batch), 256):
