@@ -20,13 +20,14 @@ CHARACTERS = 12
 BANDS = 10
 ROWS = 4
 LEAST_SHINGLES = 4
+STAR_ROUNDS = 2
 _PLACE = ("_id", "fp1", "fp2", "_line")
 
 
 def shingles(line: Column) -> Column:
     """Distinct pieces of up to ``CHARACTERS`` characters that begin where a word begins."""
-    pattern = rf"(?s)(?:^|(?<= ))(?=([^ ].{{0,{CHARACTERS - 1}}}))"
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)))
+    pattern = rf"(?s) (?=(.{{1,{CHARACTERS}}}))"
+    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(pattern), F.lit(1)))
 
 
 def _rows(docs: DataFrame) -> list[Column]:
@@ -35,37 +36,43 @@ def _rows(docs: DataFrame) -> list[Column]:
 
 def document_lines(docs: DataFrame) -> DataFrame:
     """Every line with a visible character: its document, place, normal form and 64-bit name."""
-    lines = docs.select(*_rows(docs), F.posexplode(F.split("text", "\n")).alias("_line", "raw"))
-    normal = F.trim(F.regexp_replace(F.lower("raw"), r"\s+", " "))
+    # The hashes come first: beside the explode, Spark would hash the whole text for each of its lines.
+    parts = docs.select(*_rows(docs), F.split(F.lower("text"), "\n").alias("_parts"))
+    lines = parts.select("_id", "fp1", "fp2", F.posexplode("_parts").alias("_line", "raw"))
+    # Every run of white space becomes one space; single spaces need no replacing.
+    normal = F.trim(F.regexp_replace("raw", r"\s(?:\s+|(?<! ))", " "))
     return (lines.select(*_PLACE, normal.alias("normal")).filter("normal <> ''")
             .withColumn("id", F.xxhash64("normal")))
 
 
-def band_postings(lines: DataFrame) -> DataFrame:
-    """``bucket, id``: the MinHash bands of every distinct line with enough shingles to differ in part."""
-    distinct = lines.select("id", "normal").dropDuplicates(["id"])
-    hashed = (distinct.select("id", shingles(F.col("normal")).alias("s")).filter(F.size("s") >= LEAST_SHINGLES)
+def line_bands(lines: DataFrame) -> DataFrame:
+    """``id, buckets``: the MinHash bands of every distinct line with enough shingles to differ in part."""
+    # Repeats of a line add nothing to its minima; removing them first would sort whole texts.
+    hashed = (lines.select("id", shingles(F.col("normal")).alias("s")).filter(F.size("s") >= LEAST_SHINGLES)
               .select("id", F.explode("s").alias("s")).select("id", F.xxhash64("s").alias("h")))
     least = hashed.groupBy("id").agg(*(F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    return least.select(F.explode(bands).alias("bucket"), "id")
+    return least.select("id", bands.alias("buckets"))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``id, component`` of all lines that are linked to another by ``SIMILARITY`` or more."""
-    postings = stored(band_postings(lines), "line-bands")
+    every = stored(line_bands(lines), "line-bands").select(F.explode("buckets").alias("bucket"), "id")
+    shared = stored(every.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket"), "shared-buckets")
+    postings = stored(every.join(shared, "bucket", "left_semi"), "line-postings")
+    wanted = stored(postings.select("id").distinct(), "candidate-lines")
+    sets = stored(lookup_join(lines.select("id", "normal"), wanted, ["id"], "inner").dropDuplicates(["id"])
+                  .select("id", F.transform(shingles(F.col("normal")), lambda s: F.xxhash64(s)).alias("s")), "candidate-shingles")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.distinct(), "line-pairs")
-        wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-lines")
-        texts = stored(lookup_join(lines.select("id", "normal"), wanted, ["id"], "inner").dropDuplicates(["id"])
-                       .select("id", F.transform(shingles(F.col("normal")), lambda s: F.xxhash64(s)).alias("s")), "candidate-texts")
-        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
-                .join(texts.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b"))
+        both = (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b"))
         shared = F.size(F.array_intersect("sa", "sb"))
-        return both.filter(shared >= SIMILARITY * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
+        return stored(both.filter(shared >= SIMILARITY * (F.size("sa") + F.size("sb") - shared)).select("a", "b"), "line-links")
 
-    links = stored(verified(star_pairs(postings.withColumn("component", F.col("id")))), "line-links")
+    links = verified(star_pairs(postings.withColumn("component", F.col("id"))))
+    for seed in range(1, STAR_ROUNDS):
+        links = links.unionByName(verified(star_pairs(with_component(postings, components(links)), seed)))
     crossing = crossing_pairs(with_component(postings, components(links)))
     return components(links.unionByName(verified(crossing)))
 
