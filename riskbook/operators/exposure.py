@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from riskbook.functions.parsing import decimal_amount
 from riskbook.operators import composition as comp
 from riskbook.operators.instruments import index_products
+from riskbook.operators.sensitivities import delta_rows
 from riskbook.operators.skew import HotKeySplit, fanout_join
 
 
@@ -102,3 +103,42 @@ def share_exposure_by_share(deals: DataFrame, products: DataFrame, index_nodes:
             .agg(F.countDistinct("product_id").alias("n_products"),
                  F.sum(F.col("_notional").cast("double") * weight).alias("notional_exposure"),
                  F.sum(F.col("_size").cast("double") * weight).alias("size_exposure")))
+
+
+def index_product_nodes(products: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every index product with its composition node: ``product_id, product_name, node``.
+
+    ``nodes`` is the key ``product_id, node``. A code without constituents in
+    ``edges`` gives a null node, like a product that the key lacks.
+    """
+    linked = nodes.join(comp.distinct_underlyings(edges).withColumnRenamed("underlying", "node"), "node", "left_semi")
+    return (index_products(products).select(F.col("id").alias("product_id"), "product_name")
+            .join(linked, "product_id", "left").select("product_id", "product_name", "node"))
+
+
+def node_deltas(trades: DataFrame, products: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Finite deltas summed per composition node and currency: ``node, currency, amount``.
+
+    A derivative counts on its underlying. Amounts are summed per product
+    first, so no join carries the rows of a hot trade or product. Products
+    that ``nodes`` does not place share the null node.
+    """
+    finite = delta_rows(trades).filter(F.abs("amount") < F.lit(float("inf")))
+    parts = finite.groupBy("productid", "currency").agg(F.sum("amount").alias("amount"))
+    master = products.select(F.col("id").alias("productid"), "ul_id")
+    owner = F.coalesce("ul_id", "productid").alias("product_id")
+    return (parts.join(master, "productid", "left").select(owner, "currency", "amount")
+            .join(nodes, "product_id", "left")
+            .groupBy("node", "currency").agg(F.sum("amount").alias("amount")))
+
+
+def share_deltas(deltas: DataFrame, look: DataFrame) -> DataFrame:
+    """``share, currency, delta``: the rows of :func:`node_deltas` taken to leaf shares.
+
+    ``look`` is the look-through of the composition. A node that it does not
+    hold has no constituents and is a share itself.
+    """
+    leaves = look.select(F.col("underlying").alias("node"), "share", "weight")
+    return (deltas.join(leaves, "node", "left")
+            .groupBy(F.coalesce("share", "node").alias("share"), "currency")
+            .agg(F.sum(F.col("amount") * F.coalesce("weight", F.lit(1.0))).alias("delta")))

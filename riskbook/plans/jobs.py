@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from riskbook.functions.measures import THRESHOLD, VEGA_THRESHOLD
 from riskbook.operators import composition as comp
+from riskbook.operators import exposure
 from riskbook.operators import instruments as inst
 from riskbook.operators import sensitivities as sens
 from riskbook.sources.schemas import bind_composition, conform_optional_columns
@@ -139,3 +140,17 @@ def quarantine_trades(trades: DataFrame, output_dir: str) -> tuple[DataFrame, Da
     run.commit()
     return written
 
+
+
+def share_delta_job(trades: DataFrame, products: DataFrame, nodes: DataFrame, edges: DataFrame,
+                    output_dir: str) -> DataFrame:
+    """Write ``share_delta``, the book's net delta per leaf share and currency.
+
+    The new version of the table takes the place of any earlier one. A cycle
+    in the composition raises an error before anything is written.
+    """
+    look = comp.look_through(edges)
+    run = _Run(trades.sparkSession, output_dir)
+    result = run.write("share_delta", exposure.share_deltas(exposure.node_deltas(trades, products, nodes), look))
+    run.commit()
+    return result

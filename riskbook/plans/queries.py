@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskbook.functions.measures import NONZERO, PRESENT, THRESHOLD
 from riskbook.operators import composition as comp
-from riskbook.operators import index_lists
+from riskbook.operators import exposure, index_lists
 from riskbook.operators import instruments as inst
 from riskbook.operators import sensitivities as sens
 from riskbook.plans import jobs
@@ -414,6 +414,19 @@ def look_through_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.look_through_job(raw, run_folder(spark, "look_through")).look_through
 
 
+def share_delta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole share risk job: net delta per leaf share and currency, through derivatives and indexes."""
+    return jobs.share_delta_job(_trades(spark, tables_dir), _products(spark, tables_dir),
+                                tables.read_product_nodes(spark, tables_dir), _edges(spark, tables_dir),
+                                run_folder(spark, "share_delta"))
+
+
+def index_product_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every index product with its node in the composition, null where the key gives none."""
+    return exposure.index_product_nodes(_products(spark, tables_dir), tables.read_product_nodes(spark, tables_dir),
+                                        _edges(spark, tables_dir))
+
+
 # --- streams ---------------------------------------------------------------
 # The given folder acts as the landing folder: each stream picks up its
 # table's file or files there and runs until every file present is processed.

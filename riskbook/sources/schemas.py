@@ -52,6 +52,12 @@ COMPOSITION_REQUIRED = ("underlying", "share", "share_type", "weight")
 UNDERLYING_GROUP = {"ul_id": T.LongType(), "ul_type": T.StringType()}
 
 
+PRODUCT_NODES = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("node", T.StringType()),
+])
+
+
 class SchemaBindingError(ValueError):
     """A required column is missing from the input."""
 

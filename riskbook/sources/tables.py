@@ -35,3 +35,9 @@ def read_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schemas.bind_composition(
         spark.read.parquet(table_path(tables_dir, "composition")))
+
+
+def read_product_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key from products to composition nodes."""
+    return schemas.bind_schema(spark.read.parquet(table_path(tables_dir, "product_nodes")),
+                               schemas.PRODUCT_NODES)

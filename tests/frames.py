@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("products", "deals", "trades", "composition")
+TABLES = ("products", "deals", "trades", "composition", "product_nodes")
 
 
 def _norm(value, digits: int):

@@ -104,3 +104,15 @@ def test_book_exposure_equals_the_sum_of_deal_rows(spark, small_tables):
     for share, total in per_deal.items():
         assert (total is None and book[share] is None) or \
             abs(total - book[share]) <= 1e-6 * max(1.0, abs(total))
+
+
+def test_deltas_reach_shares_through_derivatives_and_indexes(spark):
+    products = spark.createDataFrame([(1, None), (2, 1), (3, None)], "id long, ul_id long")
+    nodes = spark.createDataFrame([(1, "IX"), (3, "S2")], "product_id long, node string")
+    trades = spark.createDataFrame(
+        [(7, "EUR", "DELTA", 10.0, 2), (7, "EUR", "DELTA", float("nan"), 2), (8, "EUR", "DELTA", 1.0, 3),
+         (8, "EUR", "VEGA", 5.0, 3), (9, None, "DELTA", 4.0, 99)],
+        "tradeid long, currency string, measure string, amount double, productid long")
+    look = spark.createDataFrame([("IX", "S1", 0.75), ("IX", "S2", 0.25)], "underlying string, share string, weight double")
+    got = exposure.share_deltas(exposure.node_deltas(trades, products, nodes), look).collect()
+    assert {tuple(r) for r in got} == {("S1", "EUR", 7.5), ("S2", "EUR", 3.5), (None, None, 4.0)}
