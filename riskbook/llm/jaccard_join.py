@@ -9,13 +9,15 @@ filtered by size and position, and only then are members compared in full.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.llm.linking import components, crossing_pairs, star_pairs, with_component
-from riskbook.llm.storage import fingerprint, lookup_join, stored
+from riskbook.llm.storage import fingerprint, lookup_join, narrow, scratch, stored
 from riskbook.llm.wordhash import SPACED, mix, shingle_sets
 
 WORDS = 5
@@ -37,7 +39,7 @@ def shingle_popularity(texts: DataFrame) -> np.ndarray:
 
     def emit(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int32()),
-                                           pa.array([c.astype("<i8").tobytes() for c in counts.values()], pa.binary())],
+                                           pa.array([zlib.compress(c.astype("<i8").tobytes(), 1) for c in counts.values()], pa.binary())],
                                           ["part", "counts"])
 
     def count(batches):
@@ -58,7 +60,7 @@ def shingle_popularity(texts: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), "<i8")
+                total[part] = total.get(part, 0) + np.frombuffer(zlib.decompress(counts.as_buffer()), "<i8")
         if total:
             yield emit(total)
 
@@ -66,7 +68,7 @@ def shingle_popularity(texts: DataFrame) -> np.ndarray:
     rows = texts.select("text").mapInArrow(count, kind).repartition(SLOT_PARTS, "part").mapInArrow(add, kind).toArrow()
     counts = np.zeros((SLOT_PARTS, size), np.int64)
     for part, c in zip(rows["part"].to_pylist(), rows["counts"].to_pylist(), strict=True):
-        counts[part] = np.frombuffer(c, "<i8")
+        counts[part] = np.frombuffer(zlib.decompress(c), "<i8")
     return np.round(4 * np.log2(counts.ravel() + 1)).astype(np.uint8)
 
 
@@ -94,18 +96,29 @@ def shingle_prefixes(docs: DataFrame) -> DataFrame:
                  pa.ListArray.from_arrays(offsets, np.concatenate(prefixes or [np.zeros(0, np.int64)]))],
                 [c.split()[0] for c in _SETS.split(", ")])
 
-    return stored(texts.mapInArrow(describe, _SETS), "shingle-prefixes")
+    return texts.mapInArrow(describe, _SETS)
+
+
+def _near(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of classes whose prefixes share enough shingles for the whole sets to be similar enough.
+
+    What the sets share lies in both prefixes, or behind the prefix that ends first in the global order.
+    """
+    pairs = stored(pairs, "candidate-pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-classes")
+    most = F.size(F.array_intersect("pa", "pb")) + F.greatest(F.col("na") - F.size("pa"), F.col("nb") - F.size("pb"))
+    with scratch(classes.join(narrow(wanted), "id", "left_semi").select("id", "n", "prefix"), "paired-prefixes") as ends:
+        side = lambda x: ends.select(F.col("id").alias(x), F.col("n").alias(f"n{x}"), F.col("prefix").alias(f"p{x}"))
+        return stored(pairs.join(side("b"), "b").join(side("a"), "a")
+                      .filter((100 + PERCENT) * most >= PERCENT * (F.col("na") + F.col("nb"))).select("a", "b"), "near-pairs")
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of classes whose whole texts are similar enough."""
-    pairs = stored(pairs, "document-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
                     .join(classes.select("id", "fp1", "fp2"), "id"), "candidate-documents")
-    texts = stored(lookup_join(docs.select("text", *fingerprint(F.col("text"))), wanted, ["fp1", "fp2"], "inner")
-                   .select("id", "text").dropDuplicates(["id"]), "candidate-texts")
-    both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
+    found = (lookup_join(docs.select("text", *fingerprint(F.col("text"))), wanted, ["fp1", "fp2"], "inner")
+             .select("id", "text").dropDuplicates(["id"]))
 
     def compare(batches):
         for batch in batches:
@@ -116,7 +129,10 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "document-links")
+    with scratch(found, "candidate-texts") as texts:
+        both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a"))
+        return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "document-links")
 
 
 def _close(x: str, y: str) -> Column:
@@ -132,17 +148,20 @@ def _close(x: str, y: str) -> Column:
 
 
 def document_components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of :func:`shingle_prefixes`, and ``n, set1, set2, component_id, keeper`` of every shingle set.
+    """The rows of :func:`shingle_prefixes` without the prefix, and ``n, set1, set2, component_id, keeper`` of every shingle set.
 
     ``component_id`` is the smallest id among the documents reachable by
     links, and ``keeper`` the row that stands for them.
     """
-    rows = shingle_prefixes(docs)
     named = ["n", "set1", "set2"]
-    classes = stored(rows.filter("n > 0").groupBy(*named).agg(F.min("_row").alias("id"), F.min("doc_id").alias("least_id"),
-                                                              F.count(F.lit(1)).alias("copies")), "document-classes")
-    first = stored(rows.select(F.col("_row").alias("id"), "fp1", "fp2", "prefix", F.xxhash64("prefix").alias("p"))
-                   .join(classes.select("id", "n"), "id"), "class-prefixes")
+    with scratch(shingle_prefixes(docs), "shingle-prefixes") as described:
+        rows = stored(described.drop("prefix"), "shingle-sets")
+        classes = stored(rows.filter("n > 0").groupBy(*named).agg(
+            F.min("_row").alias("id"), F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("copies")), "document-classes")
+        again = stored(lookup_join(rows.select("_row", *named), stored(classes.filter("copies > 1").select(*named, "id"), "copied-sets"),
+                                   named, "inner").filter("_row <> id").select("_row"), "further-copies")
+        first = stored(described.filter("n > 0").join(narrow(again), "_row", "left_anti").select(
+            F.col("_row").alias("id"), "n", "fp1", "fp2", "prefix", F.xxhash64("prefix").alias("p")), "class-prefixes")
 
     # Most similar texts meet the same centre under their rarest shingles: one comparison each and round.
     leading = first.select(F.explode(F.slice("prefix", 1, LEADING)).alias("bucket"), "id")
@@ -151,19 +170,23 @@ def document_components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         apart = with_component(leading, components(links)) if links else leading.withColumn("component", F.col("id"))
         met = star_pairs(apart, seed).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
         best = met.groupBy("b").agg(F.max_by("a", F.struct("_n", -F.col("a"))).alias("a"))
-        found = _linked(best, first, docs)
+        found = _linked(_near(best, first), first, docs)
         links = links.unionByName(found) if links else found
 
     # What is left are groups of equal size and prefix, split by component, that meet other components.
     members = stored(with_component(first.select("id", "n", "p"), components(links)), "members")
     groups = members.groupBy("n", "p", "component").agg(F.min("id").alias("id"))
-    postings = groups.join(first.select("id", "prefix"), "id").select(
-        "id", "n", "component", F.posexplode("prefix").alias("place", "bucket"))
-    pairs = stored(crossing_pairs(postings, _close), "group-pairs")
-    group_of = stored(members.join(groups.withColumnRenamed("id", "g"), ["n", "p", "component"]).select("g", "id"), "group-members")
-    expanded = (pairs.join(group_of.select(F.col("g").alias("a"), F.col("id").alias("x")), "a")
-                .join(group_of.select(F.col("g").alias("b"), F.col("id").alias("y")), "b")
-                .select(F.col("x").alias("a"), F.col("y").alias("b")))
+    group_of = stored(members.join(groups.withColumnRenamed("id", "g"), ["n", "p", "component"])
+                      .select("g", "id", "component"), "group-members")
+    # Most classes are groups and components of their own; only the others need a lookup.
+    known = stored(group_of.filter("g <> id OR component <> id"), "joined-classes")
+    postings = (first.select("id", "n", "prefix").join(narrow(known), "id", "left").filter("g IS NULL OR g = id")
+                .select("id", "n", F.coalesce("component", "id").alias("component"),
+                        F.posexplode("prefix").alias("place", "bucket")))
+    pairs = _near(crossing_pairs(postings, _close), first)
+    expanded = stored(pairs.join(group_of.select(F.col("g").alias("a"), F.col("id").alias("x")), "a")
+                      .join(group_of.select(F.col("g").alias("b"), F.col("id").alias("y")), "b")
+                      .select(F.col("x").alias("a"), F.col("y").alias("b")), "document-pairs")
     labels = components(links.unionByName(_linked(expanded, first, docs)))
 
     labelled = with_component(classes, labels)
@@ -192,7 +215,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     rows, sets = document_components(docs)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id")
     names = ["_id", "fp1", "fp2"]
-    judged = lookup_join(rows.drop("prefix"), sets, ["n", "set1", "set2"], "inner")
+    judged = lookup_join(rows, sets, ["n", "set1", "set2"], "inner")
     # Rows that repeat an id and its text share a name; if they are kept, one of them is.
     verdicts = stored(judged.select(key, "fp1", "fp2", (F.col("_row") == F.col("keeper")).alias("_keep"))
                       .groupBy(*names).agg(F.max("_keep").alias("_keep"), F.count(F.lit(1)).alias("_n")), "document-verdicts")

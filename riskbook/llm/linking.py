@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskbook.llm.storage import stored
+from riskbook.llm.storage import narrow, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def crossing_pairs(postings: DataFrame, close: Callable[[str, str], Column] | No
     """
     contested = stored(postings.groupBy("bucket").agg(F.min("component").alias("_main"), F.max("component").alias("_last"))
                        .filter("_main < _last").drop("_last"), "contested-buckets")
-    some = stored(postings.join(contested, "bucket"), "contested-postings")
+    some = stored(postings.join(narrow(contested), "bucket"), "contested-postings")
     side = lambda p: [F.col(c).alias(p + c) for c in postings.columns if c != "bucket"]
     others = some.filter("component <> _main").select("bucket", *side("x_"))
     pairs = others.join(some.select("bucket", *side("y_")), "bucket").filter("x_component <> y_component")

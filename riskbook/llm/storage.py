@@ -7,12 +7,16 @@ and the plans of the later steps stay short.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.session import run_folder
 
 BROADCAST_ROWS = 200_000
+NARROW_ROWS = 2_000_000
 HOT_SHARE = 1000
 
 
@@ -23,6 +27,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for a wide table that nothing reads after the ``with`` block: its folder goes then."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def narrow(table: DataFrame) -> DataFrame:
+    """A :func:`stored` table of two or three numbers per row, broadcast in joins up to ``NARROW_ROWS`` rows.
+
+    That is about 100 MB in memory. Beyond it, Spark shuffles both sides.
+    """
+    return F.broadcast(table) if table.count() <= NARROW_ROWS else table
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left",
                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``rows`` to ``table``, which holds at most one narrow row per key.
