@@ -254,6 +254,18 @@ def look_through(edges: DataFrame, validate: bool = True) -> DataFrame:
         "underlying", "share", "share_type", "weight")
 
 
+def look_through_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Leaf weights that differ between two deliveries of edges by more than ``tolerance``.
+
+    Columns ``underlying, share, weight_before, weight_after``; a pair that
+    only one delivery has is null in the other's column.
+    """
+    old, new = (look_through(edges).select("underlying", "share", F.col("weight").alias(name))
+                for edges, name in ((before, "weight_before"), (after, "weight_after")))
+    same = F.abs(F.col("weight_before") - F.col("weight_after")) <= tolerance
+    return old.join(new, ["underlying", "share"], "full").filter(~F.coalesce(same, F.lit(False)))
+
+
 def top_level_seeds(edges: DataFrame, weight: float = 1.0) -> DataFrame:
     """Parents that no edge holds, each with seed ``weight``."""
     children = edges.select(F.col("share").alias("underlying")).distinct()

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskbook.functions.measures import TRADE_KEYS
 from riskbook.operators import composition as comp
 from riskbook.operators.iteration import materialize
 from riskbook.operators.sensitivities import (
     combine_net_delta_parts, net_delta_parts, net_delta_value)
+from riskbook.sources import schemas
 from riskbook.sources.snapshots import SnapshotTable
 
 
@@ -54,6 +56,46 @@ class NetDeltaTable:
         return self.table.read(self.PART).select(*self.keys, "delta_sum")
 
 
+class DealTable:
+    """Deals taken in from overlapping text deliveries: each once, with typed fields.
+
+    A deal is readable if its date is a real day written as ``yyyyMMdd`` and
+    its amount a plain number of up to two decimals, after a comma or a dot.
+    Rows with the same id are copies. Unreadable rows are kept as delivered.
+    """
+
+    ACCEPTED, UNREADABLE = "deals", "unreadable"
+    DELIVERED = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.DEALS])
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = SnapshotTable(spark, path)
+
+    def take_in(self, delivered: DataFrame, delivery: str) -> bool:
+        """Add the rows of a delivery (:attr:`DELIVERED`, all text); False if it was taken in before."""
+        applied = self.table.applied()
+        if delivery in applied:
+            return False
+        amount = F.when(F.col("amount").rlike(r"^\s*-?[0-9]{1,16}([,.][0-9]{1,2})?\s*\z"),
+                        F.regexp_replace(F.regexp_replace("amount", r"\s", ""), ",", "."))
+        day = F.try_to_date(F.when(F.col("date").rlike(r"^[0-9]{8}\z"), F.col("date")), "yyyyMMdd")
+        read = delivered.withColumns({"_day": day, "_amount": amount.try_cast("decimal(18,2)")})
+        readable = F.col("_day").isNotNull() & F.col("_amount").isNotNull()
+        deals = read.filter(readable).select(
+            F.col("id").try_cast("long").alias("id"), "valeur", F.col("_day").alias("date"),
+            F.col("size").try_cast("int").alias("size"), F.col("_amount").alias("amount"),
+            F.col("product_id").try_cast("long").alias("product_id")).dropDuplicates(["id"])
+        if applied:
+            deals = deals.join(self.read().select("id"), "id", "left_anti")
+        return self.table.commit({}, delivery, {self.ACCEPTED: deals,
+                                                self.UNREADABLE: read.filter(~readable).select(*delivered.columns)})
+
+    def read(self) -> DataFrame:
+        return self.table.read_appended(self.ACCEPTED)
+
+    def unreadable(self) -> DataFrame:
+        return self.table.read_appended(self.UNREADABLE)
+
+
 def ancestors(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``nodes`` (column ``underlying``) and every node that reaches one of them."""
     seen = materialize(nodes.select("underlying").distinct())

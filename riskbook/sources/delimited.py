@@ -3,31 +3,82 @@
 Every field is read as text and cast by header name, never by position and
 never with type inference: inference scans the data, reads ``-1234,56`` as
 a number in some locales, and a positional schema silently mislabels
-columns when a delivery reorders them.
+columns when a delivery reorders them. A delivery may hold several files,
+and each is bound by its own header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskbook.sources.schemas import bind_schema
+from riskbook.operators.iteration import materialize
+from riskbook.sources import schemas
+
+_PLACE = T.StructType([T.StructField("_file", T.StringType()), T.StructField("_block", T.LongType()),
+                       T.StructField("_row", T.LongType())])
+
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, in one list for each different header line."""
+    lines = (spark.read.text(path)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+             .filter("block = 0 AND trim(value) <> ''").withColumn("at", F.monotonically_increasing_id()))
+    groups: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).sort("file").collect():
+        groups.setdefault(row["header"], []).append(unquote(row["file"]))
+    return list(groups.values())
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
-                   sep: str = "|", encoding: str = "UTF-8") -> DataFrame:
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|", encoding: str = "UTF-8",
+                   bind: Callable[[DataFrame, T.StructType], DataFrame] = schemas.bind_schema) -> DataFrame:
     """Read delimited text at ``path`` and bind its header names to ``schema``.
 
     Empty fields read as null, blank lines are skipped, and values keep
-    their spaces and case. All fields of ``schema`` must be in the header.
+    their spaces and case. ``bind`` turns the text columns of files that share
+    a header into ``schema``; by default every header needs all fields.
+    Files without any line give no rows.
     """
-    text = (spark.read.option("header", True).option("sep", sep)
-            .option("encoding", encoding).option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("mode", "FAILFAST").option("enforceSchema", False)
-            .csv(path))
-    return bind_schema(text, schema)
+    reader = (spark.read.option("header", True).option("sep", sep)
+              .option("encoding", encoding).option("inferSchema", False)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False)
+              .option("mode", "FAILFAST").option("enforceSchema", False))
+    parts = [bind(reader.csv(files), schema) for files in files_by_header(spark, path)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def read_delimited_products(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """The product master; a file without ``ul_id`` or ``ul_type`` gives null in both."""
+    return read_delimited(spark, path, schemas.PRODUCTS, sep,
+                          bind=lambda df, schema: schemas.bind_schema(schemas.conform_optional_columns(df), schema))
+
+
+def read_delimited_composition(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """Index composition delivered without line numbers.
+
+    ``seq`` is the place of an edge in the delivery, from 1, through the files
+    in the order of their paths; header and blank lines do not count.
+    """
+    def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
+        placed = df.withColumns({"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
+                                 "_row": F.monotonically_increasing_id()})
+        return schemas.bind_schema(placed, schema, schemas.COMPOSITION_SOURCE_NAMES,
+                                   required=(*schemas.COMPOSITION_REQUIRED, *_PLACE.names))
+
+    # Spark reads long files in blocks and in any order; rows within a block stay in order.
+    edges = materialize(read_delimited(spark, path, T.StructType([*schemas.COMPOSITION, *_PLACE]), sep, bind=bind))
+    blocks = edges.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (edges.join(before, ["_file", "_block"])
+            .withColumn("seq", F.col("_before") + F.col("_row") - F.col("_first") + 1)
+            .select(*schemas.COMPOSITION.names))
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:

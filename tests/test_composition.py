@@ -200,3 +200,13 @@ def test_cycle_below_a_seed_is_an_error(spark):
     edges = spark.createDataFrame(rows, "seq long, underlying string, share string, share_type string, weight double")
     with pytest.raises(GraphCycleError):
         comp.look_through_seeded(edges)
+
+
+def test_look_through_changes(spark):
+    kind = "seq long, underlying string, share string, share_type string, weight double"
+    edges = lambda *rows: spark.createDataFrame([(i, a, b, "SHARE", w) for i, (a, b, w) in enumerate(rows)], kind)
+    before = edges(("TOP", "SUB", 0.5), ("TOP", "X", 0.5), ("SUB", "Y", 1.0))
+    after = edges(("TOP", "SUB", 0.5), ("TOP", "X", 0.5), ("SUB", "Y", 0.5), ("SUB", "Z", 0.5))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in comp.look_through_changes(before, after).collect()}
+    assert got == {("TOP", "Y"): (0.5, 0.25), ("SUB", "Y"): (1.0, 0.5), ("TOP", "Z"): (None, 0.25), ("SUB", "Z"): (None, 0.5)}
+    assert {k: v[::-1] for k, v in got.items()} == {(r[0], r[1]): (r[2], r[3]) for r in comp.look_through_changes(after, before).collect()}

@@ -5,7 +5,7 @@ import math
 from test_composition import EDGES, brute_force
 
 from riskbook.operators import sensitivities as sens
-from riskbook.plans.incremental import LookThroughTable, NetDeltaTable
+from riskbook.plans.incremental import DealTable, LookThroughTable, NetDeltaTable
 from riskbook.sources.schemas import COMPOSITION
 from riskbook.sources.tables import read_trades
 
@@ -65,3 +65,20 @@ def test_snapshot_versions_never_overwrite(spark, scratch):
     assert rows(table.read_appended("log")) == {(1,), (2,)}
     assert not table.commit({"t": one}, "a")
     assert table.applied() == ["a", "b"]
+
+
+def test_deals_are_taken_in_once_and_unreadable_ones_set_aside(spark, tmp_path):
+    # Invented deliveries; deal 2 comes in both, and deal 1 twice in the first.
+    names = DealTable.DELIVERED.names
+    first = [("1", "a", "20140102", "5", " -12,5 ", "7"), ("1", "a", "20140102", "5", " -12,5 ", "7"),
+             ("2", None, "20141231", "x", "3", None), ("3", "b", "20140230", "1", "1", "7")]
+    second = [("2", None, "20141231", "x", "3", None), ("4", "c", "20150101", "1", "1.234,56", "7"),
+              ("5", "c", "20150101", "1", "0.07", "8"), ("6", "c", "20150101", "1", "1\u2028", "8")]
+    table = DealTable(spark, str(tmp_path / "deals"))
+    deliver = lambda rows, name: table.take_in(spark.createDataFrame(rows, DealTable.DELIVERED), name)
+    assert [deliver(first, "1"), deliver(second, "2"), deliver(second, "2")] == [True, True, False]
+    got = {r["id"]: (str(r["date"]), r["size"], str(r["amount"]), r["product_id"]) for r in table.read().collect()}
+    assert table.read().count() == 3 and got == {
+        1: ("2014-01-02", 5, "-12.50", 7), 2: ("2014-12-31", None, "3.00", None), 5: ("2015-01-01", 1, "0.07", 8)}
+    assert table.unreadable().columns == names
+    assert sorted(r["id"] for r in table.unreadable().collect()) == ["3", "4", "6"]

@@ -3,7 +3,8 @@
 import pytest
 
 from riskbook.sources import schemas
-from riskbook.sources.delimited import read_delimited, write_delimited
+from riskbook.sources.delimited import (read_delimited, read_delimited_composition, read_delimited_products,
+                                         write_delimited)
 
 
 def test_delimited_binds_by_header_name(spark, tmp_path):
@@ -46,3 +47,39 @@ def test_conform_optional_columns(spark):
     assert half.columns == ["id", "ul_id", "ul_type"]
     assert tuple(half.first()) == (1, None, None)
     assert dict(half.dtypes) == {"id": "bigint", "ul_id": "bigint", "ul_type": "string"}
+
+
+def test_files_are_bound_by_their_own_headers(spark, tmp_path):
+    # Invented trades; the second file has its columns in another order.
+    (tmp_path / "a.txt").write_text("tradeid|currency|measure|amount|productid\n1|EUR|DELTA|0.5|7\n")
+    (tmp_path / "b.txt").write_text("productid|amount|measure|currency|tradeid\n8|1.5|VEGA|USD|2\n\n")
+    (tmp_path / "empty.txt").write_text("")
+    got = sorted(map(tuple, read_delimited(spark, str(tmp_path), schemas.TRADES).collect()))
+    assert got == [(1, "EUR", "DELTA", 0.5, 7), (2, "USD", "VEGA", 1.5, 8)]
+
+
+def test_composition_text_keeps_file_order_however_it_is_split(spark, tmp_path):
+    # Invented edges in two files with different headers, each ending with a blank line.
+    edges = [(f"IDX{i % 7}", f"S{i}", "SHARE" if i % 3 else None, i / 8) for i in range(401)]
+    text = lambda rows: "".join("|".join("" if v is None else str(v) for v in r) + "\n" for r in rows) + "\n"
+    (tmp_path / "1.txt").write_text("underlying|share|sharetype|weight\n" + text(edges[:201]))
+    (tmp_path / "2.txt").write_text("weight|sharetype|share|underlying\n" + text(r[::-1] for r in edges[201:]))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (usual, "700"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = sorted(map(tuple, read_delimited_composition(spark, str(tmp_path)).collect()))
+            assert got == [(i, *edge) for i, edge in enumerate(edges, 1)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    (tmp_path / "3.txt").write_text("underlying|share|weight\nIDX1|S1|0.5\n")
+    with pytest.raises(schemas.SchemaBindingError, match="sharetype"):
+        read_delimited_composition(spark, str(tmp_path))
+
+
+def test_products_text_without_an_underlying_column(spark, tmp_path):
+    # Invented products; the second file has no ul_type.
+    (tmp_path / "1.txt").write_text("id|product_name|maturity|type|ul_id|ul_type|elements\n4|A|20300101|DER_ACTION|9|ACTION|\n")
+    (tmp_path / "2.txt").write_text("elements|type|ul_id|maturity|product_name|id\n07|INDEX|3|0| b |5\n")
+    got = sorted(map(tuple, read_delimited_products(spark, str(tmp_path)).collect()))
+    assert got == [(4, "A", 20300101, "DER_ACTION", 9, "ACTION", None), (5, " b ", 0, "INDEX", None, None, "07")]
