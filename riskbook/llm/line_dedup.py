@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.llm.linking import components, crossing_pairs, star_pairs, with_component
-from riskbook.llm.storage import fingerprint, lookup_join, stored
+from riskbook.llm.storage import fingerprint, lookup_join, narrow, stored
 
 SIMILARITY = 0.8
 CHARACTERS = 12
@@ -59,7 +59,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     """``id, component`` of all lines that are linked to another by ``SIMILARITY`` or more."""
     every = stored(line_bands(lines), "line-bands").select(F.explode("buckets").alias("bucket"), "id")
     shared = stored(every.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket"), "shared-buckets")
-    postings = stored(every.join(shared, "bucket", "left_semi"), "line-postings")
+    postings = stored(every.join(narrow(shared), "bucket", "left_semi"), "line-postings")
     wanted = stored(postings.select("id").distinct(), "candidate-lines")
     sets = stored(lookup_join(lines.select("id", "normal"), wanted, ["id"], "inner").dropDuplicates(["id"])
                   .select("id", F.transform(shingles(F.col("normal")), lambda s: F.xxhash64(s)).alias("s")), "candidate-shingles")
