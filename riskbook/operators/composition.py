@@ -324,9 +324,24 @@ def share_index_counts(paths: DataFrame) -> DataFrame:
     return paths.groupBy("share").agg(F.count(F.lit(1)).alias("n_holders"))
 
 
-def node_depth(paths: DataFrame) -> DataFrame:
-    """Per root: edges on the longest path down to a leaf."""
-    return paths.groupBy("underlying").agg(F.max("max_edges").cast("int").alias("depth"))
+def node_depth(edges: DataFrame) -> DataFrame:
+    """Per parent: ``depth``, the edges on the longest path down to a leaf.
+
+    Round by round, edges go whose child holds nothing any more; a parent's
+    depth is the number of rounds it lasts. No pairs of parents and leaves are built.
+    """
+    check_edges(edges)
+    left = materialize(edges.select("underlying", "share").distinct())
+    lasting = left.select("underlying", F.lit(1).alias("depth")).distinct()
+    size, rounds = left.count(), 1
+    while size:
+        leading = left.select(F.col("underlying").alias("share")).distinct()
+        left = materialize(left.join(leading, "share", "left_semi").select("underlying", "share"))
+        before, size, rounds = size, left.count(), rounds + 1
+        if size == before:
+            raise GraphCycleError("composition holds a cycle")
+        lasting = lasting.unionByName(left.select("underlying", F.lit(rounds).alias("depth")).distinct())
+    return lasting.groupBy("underlying").agg(F.max("depth").alias("depth"))
 
 
 def top_shares(look: DataFrame, n: int = 10) -> DataFrame:

@@ -395,7 +395,7 @@ def share_index_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def node_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parent node: number of edges on the longest path down to a leaf."""
-    return comp.node_depth(_paths(spark, tables_dir))
+    return comp.node_depth(tables.read_composition(spark, tables_dir))
 
 
 def look_through_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

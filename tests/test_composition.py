@@ -89,7 +89,7 @@ def test_seed_weight_scales_rows(spark, edges):
 
 def test_depth_holders_and_catalog(edges):
     paths = comp.leaf_paths(edges)
-    depth = {r["underlying"]: r["depth"] for r in comp.node_depth(paths).collect()}
+    depth = {r["underlying"]: r["depth"] for r in comp.node_depth(edges).collect()}
     assert depth == {"I1": 3, "I2": 2, "I3": 1, "I4": 1}
     holders = {r["share"]: r["n_holders"] for r in comp.share_index_counts(paths).collect()}
     assert holders == {"S1": 3, "S2": 2, "S3": 3, "X9": 3}
@@ -210,3 +210,11 @@ def test_look_through_changes(spark):
     got = {(r[0], r[1]): (r[2], r[3]) for r in comp.look_through_changes(before, after).collect()}
     assert got == {("TOP", "Y"): (0.5, 0.25), ("SUB", "Y"): (1.0, 0.5), ("TOP", "Z"): (None, 0.25), ("SUB", "Z"): (None, 0.5)}
     assert {k: v[::-1] for k, v in got.items()} == {(r[0], r[1]): (r[2], r[3]) for r in comp.look_through_changes(after, before).collect()}
+
+
+def test_node_depth_reports_a_cycle(spark):
+    rows = [(0, "A", "B", "INDEX", 1.0), (1, "B", "A", "INDEX", 1.0), (2, "B", "S", "SHARE", 1.0)]
+    edges = spark.createDataFrame(rows, "seq long, underlying string, share string, share_type string, weight double")
+    with pytest.raises(GraphCycleError):
+        comp.node_depth(edges)
+    assert comp.node_depth(edges.filter("false")).count() == 0
