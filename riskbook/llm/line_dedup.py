@@ -1,14 +1,17 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared by their character shingles: the twelve characters from
-the start of each word. MinHash signatures in ten bands of four find
-candidates (99.5 % of pairs at the threshold share a band), the exact Jaccard
-similarity decides, and of every connected group of lines the first one
-stays. Only Spark's native functions run here.
+Lines are compared by their character shingles: the five characters from
+every position, so that each character counts in any script. MinHash
+signatures in 14 bands of five find candidates (99.5 % of pairs at the
+threshold share a band), the exact Jaccard similarity decides, and of every
+connected group of lines the first one stays. Only Spark's native functions
+run here.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +19,17 @@ from riskbook.llm.linking import components, crossing_pairs, star_pairs, with_co
 from riskbook.llm.storage import fingerprint, lookup_join, narrow, stored
 
 SIMILARITY = 0.8
-CHARACTERS = 12
-BANDS = 10
-ROWS = 4
-LEAST_SHINGLES = 4
+CHARACTERS = 5
+BANDS = 14
+ROWS = 5
 STAR_ROUNDS = 2
 _PLACE = ("_id", "fp1", "fp2", "_line")
+_MASKS = [random.Random(i).getrandbits(64) - 2**63 for i in range(ROWS)]
 
 
 def shingles(line: Column) -> Column:
-    """Distinct pieces of up to ``CHARACTERS`` characters that begin where a word begins."""
-    pattern = rf"(?s) (?=(.{{1,{CHARACTERS}}}))"
-    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(pattern), F.lit(1)))
+    """The ``CHARACTERS`` characters from every position of a line; a shorter line has none and can only repeat exactly."""
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{CHARACTERS}}}))"), F.lit(1))
 
 
 def _rows(docs: DataFrame) -> list[Column]:
@@ -46,29 +48,36 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
-    """``id, buckets``: the MinHash bands of every distinct line with enough shingles to differ in part."""
-    # Repeats of a line add nothing to its minima; removing them first would sort whole texts.
-    hashed = (lines.select("id", shingles(F.col("normal")).alias("s")).filter(F.size("s") >= LEAST_SHINGLES)
-              .select("id", F.explode("s").alias("s")).select("id", F.xxhash64("s").alias("h")))
-    least = hashed.groupBy("id").agg(*(F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)))
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
+    """``id, buckets``: the MinHash bands of every line; lines that several documents hold come several times."""
+    # Dealt by document, a line's shingles are already together: only text is shuffled, not the much wider minima.
+    dealt = lines.select("_id", "fp1", "id", "normal").repartition("_id", "fp1")
+    hashed = dealt.select("_id", "fp1", "id", F.explode(shingles(F.col("normal"))).alias("s"))
+    hashed = hashed.withColumn("h", F.xxhash64("s")).select("_id", "fp1", "id", *(F.xxhash64("h", F.lit(b)).alias(f"h{b}") for b in range(BANDS)))
+    # Each band has a hash of its own. In it, the value nearest to a random mask is as
+    # random a choice as the least of a further hash, and cheaper.
+    least = hashed.groupBy("_id", "fp1", "id").agg(*(F.min(F.col(f"h{b}").bitwiseXOR(F.lit(mask))).alias(f"m{b}_{r}")
+                                                     for b in range(BANDS) for r, mask in enumerate(_MASKS)))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b}_{r}" for r in range(ROWS))) for b in range(BANDS)))
     return least.select("id", bands.alias("buckets"))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``id, component`` of all lines that are linked to another by ``SIMILARITY`` or more."""
     every = stored(line_bands(lines), "line-bands").select(F.explode("buckets").alias("bucket"), "id")
-    shared = stored(every.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket"), "shared-buckets")
-    postings = stored(every.join(narrow(shared), "bucket", "left_semi"), "line-postings")
+    shared = stored(every.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("bucket"), "shared-buckets")
+    postings = stored(every.join(narrow(shared), "bucket", "left_semi").distinct(), "line-postings")
     wanted = stored(postings.select("id").distinct(), "candidate-lines")
-    sets = stored(lookup_join(lines.select("id", "normal"), wanted, ["id"], "inner").dropDuplicates(["id"])
-                  .select("id", F.transform(shingles(F.col("normal")), lambda s: F.xxhash64(s)).alias("s")), "candidate-shingles")
+    texts = stored(lookup_join(lines.select("id", "normal"), wanted, ["id"], "inner").dropDuplicates(["id"])
+                   .select("id", "normal", F.size(F.array_distinct(shingles(F.col("normal")))).alias("n")), "candidate-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b"))
-        shared = F.size(F.array_intersect("sa", "sb"))
-        return stored(both.filter(shared >= SIMILARITY * (F.size("sa") + F.size("sb") - shared)).select("a", "b"), "line-links")
+        side = lambda p: texts.select(F.col("id").alias(p), F.col("normal").alias(f"t{p}"), F.col("n").alias(f"n{p}"))
+        both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+        sizes_fit = F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb")
+        shared = F.size(F.array_intersect(shingles(F.col("ta")), shingles(F.col("tb"))))
+        # shared / (na + nb - shared) >= SIMILARITY, with room for rounding
+        close = shared * (1 + SIMILARITY) + 1e-6 >= SIMILARITY * (F.col("na") + F.col("nb"))
+        return stored(both.filter(sizes_fit & close).select("a", "b"), "line-links")
 
     links = verified(star_pairs(postings.withColumn("component", F.col("id"))))
     for seed in range(1, STAR_ROUNDS):

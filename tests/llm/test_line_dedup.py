@@ -27,5 +27,12 @@ def test_large_group_of_near_copies_leaves_one(spark):
     assert [r["doc_id"] for r in drop_repeated_lines(documents(spark, rows)).collect()] == [0]
 
 
+def test_one_changed_word_or_character_is_a_near_copy(spark):
+    words = prose(3, 19)
+    chinese = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(80))  # made-up characters without spaces
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:9], "other", *words[10:]])), (3, chinese), (4, chinese[:40] + "\u3042" + chinese[41:])]
+    assert sorted(r["doc_id"] for r in drop_repeated_lines(documents(spark, rows)).collect()) == [1, 3]
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
