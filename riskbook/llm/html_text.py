@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 
 HIDDEN = set("head title script style template noscript textarea select datalist object iframe svg math audio video canvas".split())
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template"}
+#: What may stand in a head; anything else ends it.
+IN_HEAD = set("title script style template noscript base link meta".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCK = APART | set("address article aside body center dd details dialog div dt fieldset figcaption footer form header "
@@ -98,7 +100,14 @@ class Page:
         self.lists: list[int | None] = []
         self.tables: list[list[list[str]]] = []
 
+    def end_head(self) -> None:
+        """Imply the end of an open head."""
+        if self.open and self.open[-1][0] == "head":
+            self.end_to(len(self.open) - 1)
+
     def start(self, tag: str, rest: str) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         closed, shields = CLOSES.get(tag, ({"p"}, {"td", "th", "table", "button"}) if tag in BLOCK else ((), ()))
         for place in range(len(self.open) - 1, -1, -1) if closed else ():
             if self.open[place][0] in shields:
@@ -174,6 +183,8 @@ class Page:
             self.flow.block(tag in APART and not (self.lists and tag in ("ul", "ol")))
 
     def text(self, text: str) -> None:
+        if text.strip(" \t\n\f\r"):
+            self.end_head()
         if text and not self.hidden:
             self.flow.add(html.unescape(text), keep_spaces=self.pre > 0)
 

@@ -13,6 +13,8 @@ CASES = {
     "1 &lt; 2 &amp; 3 < 4 &copy;": "1 < 2 & 3 < 4 ©",
     "<p>cut <a href=\"x>open quote</a> <b>on": "cut open quote on",
     "<p>cut<!-- never closed": "cut",
+    "<html><head><title>t</title><body><p>Text</p></body></html>": "Text",
+    "<head><meta charset=utf-8>\n<title>t</title>\n<p>Text": "Text", "<head><style>p{}</style> bare text": "bare text",
     "</div></table></li>stray": "stray", "": "", "<td>loose cell<li>loose item": "loose cell\n- loose item",
 }
 
