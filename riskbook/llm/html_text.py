@@ -15,7 +15,11 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HIDDEN = set("head title script style template noscript textarea select datalist object iframe svg math audio video canvas".split())
+HIDDEN = set("head title script style template noscript datalist object iframe audio video canvas".split())
+#: Parts of drawings and formulas that are not drawn where they stand, and HTML tags that end an open drawing or formula.
+NOT_DRAWN = set("title desc metadata defs symbol annotation annotation-xml".split())
+NOT_IN_DRAWING = set("b blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li menu meta ol p pre ruby s "
+                     "small span strong strike sub sup table tt u ul var".split())
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template"}
 #: What may stand in a head; anything else ends it.
 IN_HEAD = set("title script style template noscript base link meta".split())
@@ -25,13 +29,24 @@ BLOCK = APART | set("address article aside body center dd details dialog div dt
                     "html legend li main menu nav optgroup option section summary tr caption".split())
 #: Elements that a start tag closes when it finds them open, and those that shield them.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+          "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
           "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
           **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}))}
 WIDEST_COLUMN = 60
 _TAG = re.compile(r"""<(?:!--(?P<comment>)|[!?]|(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^'">]++)*+)>"""
                   r"""|/?(?P<loose>[a-zA-Z]))""")
-_NOT_SHOWN = re.compile(r"""\shidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_COLSPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
+_COLSPAN = re.compile(r"\s*(\d{1,3})")
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""", re.A)
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+
+
+def attributes(rest: str) -> dict[str, str]:
+    """Names, in lower case, and values of a start tag's attributes; of a repeated one, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
 
 
 class Flow:
@@ -95,7 +110,7 @@ class Page:
 
     def __init__(self) -> None:
         self.flow = Flow()
-        self.open: list[tuple[str, object]] = []  # tag, and what its end restores
+        self.open: list[tuple[str, object, bool]] = []  # tag, what its end restores, and whether it is of a drawing or formula
         self.hidden = self.pre = 0
         self.lists: list[int | None] = []
         self.tables: list[list[list[str]]] = []
@@ -105,24 +120,36 @@ class Page:
         if self.open and self.open[-1][0] == "head":
             self.end_to(len(self.open) - 1)
 
-    def start(self, tag: str, rest: str) -> None:
+    def start(self, tag: str, rest: str) -> bool:
+        """Open an element; false if it cannot hold anything."""
         if tag not in IN_HEAD:
             self.end_head()
+        if tag in NOT_IN_DRAWING and self.open and self.open[-1][2]:
+            self.end_to(next((i + 1 for i in range(len(self.open) - 1, -1, -1) if not self.open[i][2]), 0))
+        drawn = bool(self.open and self.open[-1][2])
         closed, shields = CLOSES.get(tag, ({"p"}, {"td", "th", "table", "button"}) if tag in BLOCK else ((), ()))
-        for place in range(len(self.open) - 1, -1, -1) if closed else ():
+        for place in range(len(self.open) - 1, -1, -1) if closed and not drawn else ():
             if self.open[place][0] in shields:
                 break
             if self.open[place][0] in closed:
                 self.end_to(place)
         if tag == "br" and not self.hidden:
             self.flow.end_line(always=True)
-        if tag in VOID:
-            return
-        hides = tag in HIDDEN or bool(rest and _NOT_SHOWN.search(rest)) or (tag == "dialog" and "open" not in rest)
+        if tag in VOID or ((drawn or tag in ("svg", "math")) and rest.endswith("/")):
+            return False
+        has = attributes(rest) if rest else {}
+        hides = (tag in HIDDEN or (drawn and tag in NOT_DRAWN) or "hidden" in has or (tag == "dialog" and "open" not in has)
+                 or bool(_NOT_SHOWN.search(has.get("style", ""))))
         self.hidden += hides
-        self.open.append((tag, (hides, self._enter(tag, rest) if not self.hidden else None)))
+        inside = tag in ("svg", "math") or (drawn and tag != "foreignobject")
+        self.open.append((tag, (hides, self._enter(tag, has, inside) if not self.hidden else None), inside))
+        return True
 
-    def _enter(self, tag: str, rest: str) -> object:
+    def _enter(self, tag: str, has: dict[str, str], drawn: bool) -> object:
+        if drawn:
+            if tag == "text":  # a label with a place of its own
+                self.flow.block(False)
+            return None
         if tag in BLOCK:
             self.flow.block(tag in APART and not (self.lists and tag in ("ul", "ol")))
         if tag in ("ul", "ol", "menu"):
@@ -143,9 +170,9 @@ class Page:
                 self.tables[-1].append([])
             outer, self.flow = (self.flow, self.lists), Flow()
             self.lists = []
-            span = _COLSPAN.search(rest)
+            span = _COLSPAN.match(has.get("colspan", ""))
             return outer, int(span[1]) if span else 1
-        self.pre += tag == "pre"
+        self.pre += tag in ("pre", "textarea")
         return None
 
     def end(self, tag: str) -> None:
@@ -159,9 +186,11 @@ class Page:
     def end_to(self, place: int) -> None:
         """Close the open elements from the innermost to the one at ``place``."""
         while len(self.open) > place:
-            tag, (hides, entered) = self.open.pop()
-            if not self.hidden:
+            tag, (hides, entered), drawn = self.open.pop()
+            if not self.hidden and not drawn:
                 self._leave(tag, entered)
+            elif not self.hidden and tag == "text":
+                self.flow.block(False)
             self.hidden -= hides
 
     def _leave(self, tag: str, entered: object) -> None:
@@ -178,7 +207,7 @@ class Page:
         elif tag == "li":
             self.flow.end_line()
             self.flow.indent, self.flow.marker = entered, ""
-        self.pre -= tag == "pre"
+        self.pre -= tag in ("pre", "textarea")
         if tag in BLOCK:
             self.flow.block(tag in APART and not (self.lists and tag in ("ul", "ol")))
 
@@ -204,10 +233,12 @@ def visible_text(page: str) -> str:
         if tag["end"]:
             out.end(name)
             continue
-        out.start(name, tag["rest"])
-        if name in RAW:
+        if out.start(name, tag["rest"]) and name in RAW:
             close = re.compile(f"</{re.escape(name)}(?=[\\s/>])", re.I).search(page, at)
-            at = close.start() if close else len(page)
+            end = close.start() if close else len(page)
+            if name == "textarea":
+                out.text(page[at:end].removeprefix("\n"))
+            at = end
     out.text(page[at:])
     out.end_to(0)
     return out.flow.text()

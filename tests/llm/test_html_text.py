@@ -15,6 +15,11 @@ CASES = {
     "<p>cut<!-- never closed": "cut",
     "<html><head><title>t</title><body><p>Text</p></body></html>": "Text",
     "<head><meta charset=utf-8>\n<title>t</title>\n<p>Text": "Text", "<head><style>p{}</style> bare text": "bare text",
+    '<div title="a hidden gem">shown</div><p data-note="; display:none">too</p><p HIDDEN="">no</p>': "shown\n\ntoo",
+    "<p>if <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> then": "if x=2 then",
+    "<svg><title/><defs><text>no</text></defs><path d='M0'/><text>North</text><text>South</text></svg>end": "North\nSouth\nend",
+    "<svg><defs><p>after an open drawing": "after an open drawing",
+    "Note: <textarea>\na <b>\n  b</textarea>": "Note: a <b>\n  b", "<select><option hidden>-<option>red<option>blue</select>": "red\nblue",
     "</div></table></li>stray": "stray", "": "", "<td>loose cell<li>loose item": "loose cell\n- loose item",
 }
 
