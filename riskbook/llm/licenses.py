@@ -5,11 +5,14 @@ each window and each template has ``BANDS`` single-row bands. Templates are
 sorted into sizes that double, and a window of a size holds any template of
 that size whole, so both share at least a quarter of their shingles and miss
 each other in all bands with a chance under 0.02 %. Exact containment of the
-template's five-word shingles then decides.
+template's five-word shingles then decides, together with the words that set
+a license apart from its relatives: those must be there. Where the wording of
+one license is part of another's, only the longer notice is reported.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,31 +25,82 @@ from riskbook.llm.wordhash import ALPHANUMERIC, hashed_words, joined, text_block
 WORDS = 5
 BANDS = 32
 CONTAINED = 0.8
+LEADING_BITS = 13
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: SPDX names and the wording of their notices.
+_PERMISSION = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+               "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met")
+_BSD_2 = (f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+          "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+          "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_ENDORSE = ("Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote} products "
+            "derived from this software without specific prior written permission.")
+_BSD_CLAUSES = [
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-3-Clause", f"{_BSD_2} 3. {_ENDORSE}"),
+    ("BSD-4-Clause", f"{_BSD_2} 3. All {{advertising materials}} mentioning features or use of this software must display the following "
+                     f"acknowledgement: This product includes software developed by the organization. 4. {_ENDORSE}"),
+]
+_ANY_PURPOSE = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+
+#: SPDX names and the wording of their notices. Of words in braces, at least one shingle that holds them all must be found.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version {2.0}"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
                    "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                         "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                         "or (at your option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MIT", _PERMISSION),
+    ("MIT-0", f"{_PERMISSION}, and to permit persons to whom the Software is furnished to {{do so. THE SOFTWARE}} IS PROVIDED"),
+    ("LicenseRef-BSD", _BSD),  # the sentence that all BSD licenses share, without their conditions
+    *_BSD_CLAUSES, *((name, re.sub(r" \d\.", " *", text)) for name, text in _BSD_CLAUSES),  # numbered or not
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, {v. 2.0}."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version {1.1}"),
+    ("ISC", f"{_ANY_PURPOSE}granted, {{provided that}} the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", f"{_ANY_PURPOSE}{{granted. THE SOFTWARE}} IS PROVIDED \"AS IS\""),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 ]
+for _spdx, _kind, _version in (("GPL-2.0", "GNU General", "2"), ("GPL-3.0", "GNU General", "3"), ("LGPL-2.0", "GNU Library General", "2"),
+                               ("LGPL-2.1", "GNU Lesser General", "2.1"), ("LGPL-3.0", "GNU Lesser General", "3"),
+                               ("AGPL-3.0", "GNU Affero General", "3")):
+    _free = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+    _by = "as published by the Free Software Foundation"
+    TEMPLATES += [
+        (f"{_spdx}-or-later", f"{_free} {{{_kind}}} Public License {_by}, either {{version {_version} of}} the License, or (at your "
+                              "option) any {later} version."),
+        (f"{_spdx}-only", f"{_free} {{{_kind}}} Public License as published by the Free Software {{Foundation, version {_version} of}} "
+                          "the License."),
+        (f"{_spdx}-only", f"{_free} {{{_kind}}} Public License {{version {_version} as}} published by the Free Software Foundation"),
+        (f"{_spdx}-only", f"under the {_kind} Public License, {{version {_version}}}"),
+        (f"{_spdx}-only", f"terms of the {_kind} Public License, {{version {_version}}}"),
+        *((f"{_spdx}-or-later", f"{start} the {_kind} Public License, version {{{_version} {more}}}")
+          for start in ("under", "terms of") for more in ("or later", "or any later", "or at your")),
+    ]
+
+
+def _leading(values: np.ndarray) -> np.ndarray:
+    """Leading bits after another multiplication: least values crowd at the low end."""
+    return (values * _FACTORS[0]) >> np.uint64(64 - LEADING_BITS)
+
+
+def _shingles(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return joined(hashed_words(data, np.array([0, len(data)]), ALPHANUMERIC)[0], WORDS)
+
+
+def _marked(text: str) -> list[np.ndarray]:
+    """For each part in braces, the shingles that hold all of its words."""
+    count = lambda part: len(re.findall(r"[^\W_]+", part))
+    runs, found = _shingles(text), []
+    for mark in re.finditer(r"\{(.*?)\}", text):
+        first, n = count(text[:mark.start()]), count(mark[1])
+        found.append(runs[max(first + n - WORDS, 0):first + 1])
+    return found
 
 
 class TemplateIndex:
@@ -54,23 +108,44 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        self.sets = []
-        for _, text in templates:
-            words, _ = hashed_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]), ALPHANUMERIC)
-            if len(words) < WORDS:
+        self.sets = [np.unique(_shingles(text)) for _, text in templates]
+        self.marks = [_marked(text) for _, text in templates]
+        for (_, text), shingles in zip(templates, self.sets, strict=True):
+            if not len(shingles):
                 raise ValueError(f"a template needs {WORDS} words: {text!r}")
-            self.sets.append(np.unique(joined(words, WORDS)))
-        self.by_size: dict[int, list[int]] = defaultdict(list)
+        sizes: dict[int, list[int]] = defaultdict(list)
         for i, s in enumerate(self.sets):
-            self.by_size[1 << (len(s) - 1).bit_length()].append(i)
+            sizes[1 << (len(s) - 1).bit_length()].append(i)
+        #: By size and band: which leading bits occur, the sorted band values, and their templates.
+        self.by_size = {size: [self._band(np.array(members), f) for f in _FACTORS] for size, members in sizes.items()}
+
+    def _band(self, members: np.ndarray, factor: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        values = np.array([(self.sets[t] * factor).min() for t in members], np.uint64)
+        order, bits = np.argsort(values), np.zeros(1 << LEADING_BITS, bool)
+        bits[_leading(values)] = True
+        return bits, values[order], members[order]
 
     def find(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-        """``(text, template, first shingle, last shingle, share found)`` of every notice.
+        """``(text, template, first shingle, last shingle, share found)`` of every notice that is no part of a longer one."""
+        found: dict[int, list[tuple[int, np.ndarray, float]]] = defaultdict(list)
+        for text, t, at, share in self._contained(shingles, bounds):
+            found[text].append((t, at, share))
+        for text, notices in found.items():
+            taken: dict[str, set[int]] = defaultdict(set)  # places of longer notices, by license
+            for t, at, share in sorted(notices, key=lambda n: -len(self.sets[n[0]])):
+                own = at[np.isin(shingles[at], np.concatenate(self.marks[t]))] if self.marks[t] else at
+                others = set().union(*(places for name, places in taken.items() if name != self.names[t]))
+                if not others.issuperset(own.tolist()):
+                    taken[self.names[t]].update(at.tolist())
+                    yield text, t, int(at[0] - bounds[text]), int(at[-1] - bounds[text]), share
+
+    def _contained(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, float]]:
+        """``(text, template, places of its shingles, share found)`` of every template that a window holds.
 
         ``bounds`` says where each text's shingles begin; a last entry closes them.
         """
         mixed = [shingles * f for f in _FACTORS]
-        for size, members in self.by_size.items():
+        for size, bands in self.by_size.items():
             lengths = np.diff(bounds)
             parts = -(-lengths // size)
             text = np.repeat(np.arange(len(lengths)), parts)
@@ -80,17 +155,20 @@ class TemplateIndex:
             stop = np.minimum(start + 2 * size, bounds[text + 1])
             joins = np.append(text[1:] == text[:-1], False)  # a window is a part and the next one
             met = defaultdict(set)
-            for h, f in zip(mixed, _FACTORS, strict=True):
+            for h, (bits, values, members) in zip(mixed, bands, strict=True):
                 least = np.minimum.reduceat(h, start)
                 window = np.where(joins, np.minimum(least, np.append(least[1:], least[-1])), least)
-                for t in members:
-                    met[t].update(np.flatnonzero(window == (self.sets[t] * f).min()).tolist())
+                some = np.flatnonzero(bits[_leading(window)])
+                low, high = (np.searchsorted(values, window[some], side) for side in ("left", "right"))
+                for i in np.flatnonzero(low < high):
+                    for t in members[low[i]:high[i]]:
+                        met[int(t)].add(int(some[i]))
             for t, windows in met.items():
                 for w in sorted(windows):
                     at = np.flatnonzero(np.isin(shingles[start[w]:stop[w]], self.sets[t])) + start[w]
                     share = len(np.unique(shingles[at])) / len(self.sets[t])
-                    if share >= CONTAINED:
-                        yield int(text[w]), t, int(at[0] - bounds[text[w]]), int(at[-1] - bounds[text[w]]), share
+                    if share >= CONTAINED and all(np.isin(mark, shingles[at]).any() for mark in self.marks[t]):
+                        yield int(text[w]), t, at, share
 
 
 def license_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:

@@ -1,6 +1,8 @@
+import numpy as np
 from texts import documents, prose
 
-from riskbook.llm.licenses import TEMPLATES, license_notices
+from riskbook.llm.licenses import TEMPLATES, TemplateIndex, license_notices
+from riskbook.llm.wordhash import ALPHANUMERIC, hashed_words, joined
 
 
 def test_every_template_is_found_wherever_it_lies(spark):
@@ -21,3 +23,24 @@ def test_edited_notice_and_odd_texts(spark):
     got = sorted(((r["doc_id"], r["license"]) for r in license_notices(documents(spark, rows)).collect()), key=repr)
     assert got == [(1, "MIT"), (6, "MIT"), (7, "CC-BY-NC-4.0"), (8, "MIT"), (8, "MIT"), (None, "MIT")]
     assert license_notices(documents(spark, [])).count() == 0
+
+
+def found(text):
+    """Names of the licenses in one text."""
+    words, bounds = hashed_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]), ALPHANUMERIC)
+    runs, index = joined(words, 5), TemplateIndex(TEMPLATES)
+    return {index.names[t] for _, t, *_ in index.find(runs, np.array([0, len(runs)]))}
+
+
+def test_relatives_are_told_apart():
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    for kind, version, name in (("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Affero General", "3", "AGPL-3.0"),
+                                ("Lesser General", "2.1", "LGPL-2.1")):
+        assert found(notice.format(kind, version)) == {f"{name}-or-later"}
+    assert found(notice.format("General", "2") + notice.format("General", "3")) == {"GPL-2.0-or-later", "GPL-3.0-or-later"}
+    assert found(notice.format("General", "9")) == set()
+    assert found("This work is licensed under the GNU General Public License, version 2.") == {"GPL-2.0-only"}
+    bsd = dict(reversed(TEMPLATES))
+    assert found(bsd["BSD-2-Clause"] + " This software is provided") == {"BSD-2-Clause"}
+    assert found(bsd["BSD-3-Clause"]) == {"BSD-3-Clause"}
