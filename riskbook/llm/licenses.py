@@ -61,9 +61,19 @@ TEMPLATES = [
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version {1.1}"),
     ("ISC", f"{_ANY_PURPOSE}granted, {{provided that}} the above copyright notice and this permission notice appear in all copies."),
     ("0BSD", f"{_ANY_PURPOSE}{{granted. THE SOFTWARE}} IS PROVIDED \"AS IS\""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "under the Boost Software License, Version 1.0"),
+    ("OFL-1.1", "under the SIL Open Font License, Version 1.1"),
+    ("Artistic-2.0", "under the Artistic License 2.0"),
+    ("CDDL-1.0", "subject to the terms of the Common Development and Distribution License"),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2"),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
+    *((f"EPL-{v}", f"Eclipse Public License{form}{v}") for v in ("1.0", "2.0") for form in (" ", " v", " v. ", ", Version ")),
 ]
 for _spdx, _kind, _version in (("GPL-2.0", "GNU General", "2"), ("GPL-3.0", "GNU General", "3"), ("LGPL-2.0", "GNU Library General", "2"),
                                ("LGPL-2.1", "GNU Lesser General", "2.1"), ("LGPL-3.0", "GNU Lesser General", "3"),
@@ -81,6 +91,13 @@ for _spdx, _kind, _version in (("GPL-2.0", "GNU General", "2"), ("GPL-3.0", "GNU
         *((f"{_spdx}-or-later", f"{start} the {_kind} Public License, version {{{_version} {more}}}")
           for start in ("under", "terms of") for more in ("or later", "or any later", "or at your")),
     ]
+for _kind, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES += [(f"CC-{_kind}-{_version}", text) for text in (
+            f"Licensed under CC {_kind} {_version}", f"Creative Commons {_name} {_version}",
+            f"creativecommons.org/licenses/{_kind}/{_version}")]
 
 
 def _leading(values: np.ndarray) -> np.ndarray:

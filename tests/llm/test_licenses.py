@@ -44,3 +44,11 @@ def test_relatives_are_told_apart():
     bsd = dict(reversed(TEMPLATES))
     assert found(bsd["BSD-2-Clause"] + " This software is provided") == {"BSD-2-Clause"}
     assert found(bsd["BSD-3-Clause"]) == {"BSD-3-Clause"}
+
+
+def test_common_licenses_are_known():
+    assert found("Available under the Creative Commons Attribution 4.0 International license") == {"CC-BY-4.0"}
+    assert found("see https://creativecommons.org/licenses/by-sa/3.0/") == {"CC-BY-SA-3.0"}
+    assert found("the terms of the Eclipse Public License v2.0 apply") == {"EPL-2.0"}
+    assert found("This is free and unencumbered software released into the public domain.") == {"Unlicense"}
+    assert found("To the extent possible under law, Ann has waived all copyright and related or neighboring rights to this work") == {"CC0-1.0"}
