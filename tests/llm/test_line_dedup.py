@@ -34,5 +34,11 @@ def test_one_changed_word_or_character_is_a_near_copy(spark):
     assert sorted(r["doc_id"] for r in drop_repeated_lines(documents(spark, rows)).collect()) == [1, 3]
 
 
+def test_lines_that_differ_behind_a_long_common_word_start_stay(spark):
+    lead = "read the full statement of the board here: https://example.org/"  # made-up links
+    rows = [(1, f"{lead}annual-results-{'-'.join(prose(1, 20))}"), (2, f"{lead}annual-report-{'-'.join(prose(2, 20))}")]
+    assert drop_repeated_lines(documents(spark, rows)).count() == 2
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
