@@ -10,17 +10,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskbook.llm import (decontamination, html_text, jaccard_join, language, licenses, line_dedup, packing, quality,
-                          sharding, warc)
+from riskbook.llm import (alignment, decontamination, html_text, jaccard_join, language, licenses, line_dedup, odd_sketches,
+                          packing, quality, sharding, warc, whitening)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def tokenizer_file() -> str:
     """The tokenizer that sequences are packed for."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return _tokenizer("word_bpe_49k.json")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +76,19 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in all documents."""
     return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment.alignment_report(_table(spark, tables_dir, "documents"),
+                                      _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and which of them stays."""
+    return odd_sketches.duplicate_report(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on the four strongest components of their covariance, scaled to unit variance."""
+    return whitening.whitening_report(_table(spark, tables_dir, "embeddings"))
