@@ -1,17 +1,20 @@
 """Near-duplicate documents by odd sketches.
 
 Two documents are linked when their sets of four-word shingles have a Jaccard
-similarity of 0.8 or more. Every set gets ``SAMPLES`` MinHash values. Bands of
+similarity of 0.8 or more. Every set gets 640 MinHash values. Bands of
 the first ones bring candidates together: a pair at the threshold shares one
 of the 30 bands of five with a probability of 0.99999. All values are folded
 into a bitmap that keeps the parity of how often each bit was hit. What two
 sets have in common cancels out in the exclusive or of their bitmaps, so the
 bits left over tell how far apart they are, closely where it matters. Only
-candidates that pass this test are compared in full.
+candidates that pass this test are compared in full. Documents that are still
+in doubt after a few rounds get a sketch four times as wide, which tells
+apart similarities a few hundredths from the threshold.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -25,8 +28,6 @@ from riskbook.llm.wordhash import SPACED, mix, shingle_sets
 
 WORDS = 4
 PERCENT = 80
-SAMPLES = 640
-BITS = 1024
 BANDS = 30
 ROWS = 5
 STAR_ROUNDS = 4
@@ -35,28 +36,39 @@ _BLOCK = 128  # shingles hashed at a time, so that their values stay in the proc
 _SETS = "_row long, doc_id long, fp1 long, fp2 long, n long, set1 long, set2 long, sketch array<long>, bands array<long>"
 
 
-def most_odd_bits(similarity: float = PERCENT / 100) -> int:
-    """The odd bits that a pair of this similarity hardly ever exceeds, ``DEVIATIONS`` standard deviations up."""
-    apart = 2 * SAMPLES * (1 - similarity)
-    odd = (1 - (1 - 2 / BITS) ** apart) / 2
-    # The samples that differ vary, and so do the bits that they hit.
-    spread = BITS * odd * (1 - odd) + (1 - 2 * odd) ** 2 * 4 * SAMPLES * similarity * (1 - similarity)
-    return int(BITS * odd + DEVIATIONS * spread ** 0.5)
+@dataclass(frozen=True)
+class SketchSize:
+    """MinHash values of a sketch and bits of its bitmap."""
+
+    samples: int
+    bits: int
+
+    def most_odd_bits(self, similarity: float = PERCENT / 100) -> int:
+        """The odd bits that a pair of this similarity hardly ever exceeds, ``DEVIATIONS`` standard deviations up."""
+        apart = 2 * self.samples * (1 - similarity)
+        odd = (1 - (1 - 2 / self.bits) ** apart) / 2
+        # The samples that differ vary, and so do the bits that they hit.
+        spread = self.bits * odd * (1 - odd) + (1 - 2 * odd) ** 2 * 4 * self.samples * similarity * (1 - similarity)
+        return int(self.bits * odd + DEVIATIONS * spread ** 0.5)
+
+
+QUICK = SketchSize(640, 1024)
+FINE = SketchSize(2560, 4096)
 
 
 class OddSketch:
     """MinHash values of shingle sets, their bands and their parity bitmap."""
 
-    def __init__(self, seed: int = 13):
-        rng = np.random.default_rng(seed)
-        self.factor = (rng.integers(0, 2**31, SAMPLES, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
-        self.shift = rng.integers(0, 2**32, SAMPLES, dtype=np.uint32)
-        self.sample = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
+    def __init__(self, size: SketchSize = QUICK, seed: int = 13):
+        self.size, rng = size, np.random.default_rng(seed)
+        self.factor = (rng.integers(0, 2**31, size.samples, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
+        self.shift = rng.integers(0, 2**32, size.samples, dtype=np.uint32)
+        self.sample = mix(np.arange(1, size.samples + 1, dtype=np.uint64))
         self.band = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
     def samples(self, shingles: np.ndarray) -> np.ndarray:
-        """The least value of each of ``SAMPLES`` hashes over a set that is not empty."""
-        short, least = (shingles >> np.uint64(32)).astype(np.uint32)[:, None], np.full(SAMPLES, 2**32 - 1, np.uint32)
+        """The least value of each hash over a set that is not empty."""
+        short, least = (shingles >> np.uint64(32)).astype(np.uint32)[:, None], np.full(self.size.samples, 2**32 - 1, np.uint32)
         for at in range(0, len(short), _BLOCK):
             values = short[at:at + _BLOCK] * self.factor
             values += self.shift
@@ -66,8 +78,8 @@ class OddSketch:
     def __call__(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bitmap as 64-bit words, and the bands."""
         least = self.samples(shingles).astype(np.uint64)
-        hit = mix(least ^ self.sample) >> np.uint64(64 - (BITS - 1).bit_length())
-        odd = (np.bincount(hit.astype(np.int64), minlength=BITS) & 1).astype(np.uint8)
+        hit = mix(least ^ self.sample) >> np.uint64(64 - (self.size.bits - 1).bit_length())
+        odd = (np.bincount(hit.astype(np.int64), minlength=self.size.bits) & 1).astype(np.uint8)
         bands = self.band.copy()
         for row in least[:BANDS * ROWS].reshape(ROWS, BANDS):
             bands = mix(bands ^ row)
@@ -96,19 +108,40 @@ def sketched(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(describe, _SETS)
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether two bitmaps leave few enough odd bits."""
-    words = (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(BITS // 64))
-    return reduce(Column.__add__, words) <= most_odd_bits()
+def odd_bits(a: str, b: str) -> Column:
+    """The bits that two bitmaps do not have in common."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+
+
+def _maybe_alike(a: str, b: str) -> Column:
+    """Whether two quick bitmaps leave few enough odd bits; written out word by word, which Spark compiles."""
+    words = (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(QUICK.bits // 64))
+    return reduce(Column.__add__, words) <= QUICK.most_odd_bits()
+
+
+def fine_sketches(ids: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, fine``: the wider bitmap of the documents ``ids``."""
+    def describe(batches):
+        sketch = OddSketch(FINE)
+        for batch in batches:
+            bits = [sketch(s)[0] for s in shingle_sets(batch["text"], SPACED, WORDS)]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.ListArray.from_arrays(
+                np.arange(len(bits) + 1, dtype=np.int32) * (FINE.bits // 64), np.concatenate([np.zeros(0, np.int64), *bits]))], ["id", "fine"])
+
+    return stored(_texts(ids, first, docs).mapInArrow(describe, "id long, fine array<long>"), "fine-sketches")
+
+
+def _texts(ids: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, text`` of the documents ``ids``."""
+    wanted = stored(ids.join(first.select("id", "fp1", "fp2"), "id"), "wanted-documents")
+    return (lookup_join(docs.select("text", *fingerprint(F.col("text"))), wanted, ["fp1", "fp2"], "inner")
+            .select("id", "text").dropDuplicates(["id"]))
 
 
 def _confirmed(pairs: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose whole shingle sets are similar enough."""
     pairs = stored(pairs, "alike-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-                    .join(first.select("id", "fp1", "fp2"), "id"), "alike-documents")
-    found = (lookup_join(docs.select("text", *fingerprint(F.col("text"))), wanted, ["fp1", "fp2"], "inner")
-             .select("id", "text").dropDuplicates(["id"]))
+    found = _texts(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), first, docs)
 
     def compare(batches):
         for batch in batches:
@@ -143,13 +176,28 @@ def duplicate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         apart = with_component(postings, components(links)) if links else postings.withColumn("component", F.col("id"))
         met = star_pairs(apart, seed).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
         best = met.groupBy("b").agg(F.max_by("a", F.struct("_n", -F.col("a"))).alias("a"))
-        alike = best.join(sketch("b"), "b").join(sketch("a"), "a").filter(_alike("sketch_a", "sketch_b")).select("a", "b")
+        alike = (best.join(sketch("b"), "b").join(sketch("a"), "a")
+                 .filter(_maybe_alike("sketch_a", "sketch_b")).select("a", "b"))
         found = _confirmed(alike, first, docs)
         links = links.unionByName(found) if links else found
 
-    left = with_component(postings, components(links)).join(first.select("id", "sketch"), "id")
-    crossing = crossing_pairs(left, lambda x, y: _alike(f"{x}sketch", f"{y}sketch"))
-    labels = components(links.unionByName(_confirmed(crossing, first, docs)))
+    # What is in doubt now shares a band with other components. Everyone's most similar partner goes first.
+    apart = stored(with_component(postings, components(links)), "parted-postings")
+    mixed = (apart.groupBy("bucket").agg(F.min("component").alias("_first"), F.max("component").alias("_last"))
+             .filter("_first < _last").select("bucket"))
+    doubtful = stored(apart.join(mixed, "bucket", "left_semi"), "doubtful-postings")
+    fine = fine_sketches(doubtful.select("id").distinct(), first, docs)
+    alike = lambda x, y: _maybe_alike(f"{x}sketch", f"{y}sketch") & (odd_bits(f"{x}fine", f"{y}fine") <= FINE.most_odd_bits())
+    crossing = stored(crossing_pairs(doubtful.join(fine, "id").join(first.select("id", "sketch"), "id"), alike), "crossing-pairs")
+    side = lambda x: fine.select(F.col("id").alias(x), F.col("fine").alias(f"fine_{x}"))
+    apart_by = crossing.join(side("b"), "b").join(side("a"), "a").select("a", "b", odd_bits("fine_a", "fine_b").alias("odd"))
+    nearest = (apart_by.select(F.explode(F.array(F.struct("a", "b", "odd"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "odd"))).alias("p"))
+               .groupBy("p.a").agg(F.min(F.struct("p.odd", "p.b")).alias("p")).select(F.least("a", "p.b").alias("a"), F.greatest("a", "p.b").alias("b")))
+    links = links.unionByName(_confirmed(nearest.distinct(), first, docs))
+    labels = components(links)
+    named_by = lambda x: labels.select(F.col("id").alias(x), F.col("component").alias(f"_{x}"))
+    left = crossing.join(named_by("a"), "a", "left").join(named_by("b"), "b", "left").filter("coalesce(_a, a) <> coalesce(_b, b)").select("a", "b")
+    labels = components(links.unionByName(_confirmed(left, first, docs)))
 
     labelled = with_component(classes, labels)
     whole = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"), F.sum("copies").alias("documents"))

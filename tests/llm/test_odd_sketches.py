@@ -6,7 +6,7 @@ import pytest
 from texts import documents, prose
 
 from riskbook.llm import odd_sketches
-from riskbook.llm.odd_sketches import OddSketch, duplicate_report, most_odd_bits
+from riskbook.llm.odd_sketches import FINE, QUICK, OddSketch, duplicate_report
 
 
 def shingles(text):
@@ -33,8 +33,9 @@ def edited(words, seed, n):
 
 
 @pytest.mark.parametrize("size", [5, 50, 1000, 9000])
-def test_odd_bits_tell_how_similar_two_sets_are(size):
-    sketch, rng, seen = OddSketch(), np.random.default_rng(size), {0.8: [], 0.5: []}
+@pytest.mark.parametrize("width, other", [(QUICK, 0.5), (FINE, 0.7)])
+def test_odd_bits_tell_how_similar_two_sets_are(size, width, other):
+    sketch, rng, seen = OddSketch(width), np.random.default_rng(size), {0.8: [], other: []}
     for similarity, found in seen.items():
         for _ in range(60):
             shared = round(size * similarity)
@@ -43,8 +44,8 @@ def test_odd_bits_tell_how_similar_two_sets_are(size):
             a, b = (sketch(np.concatenate([values[:shared], part])) for part in (values[shared:shared + own], values[shared + own:]))
             found.append(int(np.bitwise_count((a[0] ^ b[0]).view(np.uint64)).sum()))
             assert similarity < 0.8 or set(a[1]) & set(b[1])
-    assert max(seen[0.8]) <= most_odd_bits()
-    assert size < 50 or np.mean(seen[0.5]) > most_odd_bits()
+    assert max(seen[0.8]) <= width.most_odd_bits()
+    assert size < 50 or np.mean(seen[other]) > width.most_odd_bits()
 
 
 def test_groups_equal_brute_force(spark):
