@@ -14,13 +14,15 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskbook.functions.measures import THRESHOLD, VEGA_THRESHOLD
 from riskbook.operators import composition as comp
 from riskbook.operators import exposure
 from riskbook.operators import instruments as inst
 from riskbook.operators import sensitivities as sens
+from riskbook.sources.delimited import read_tolerantly
 from riskbook.sources.schemas import bind_composition, conform_optional_columns
 from riskbook.sources.snapshots import SnapshotTable
 
@@ -141,6 +143,22 @@ def quarantine_trades(trades: DataFrame, output_dir: str) -> tuple[DataFrame, Da
     return written
 
 
+def delivery_intake(spark: SparkSession, path: str, schema: StructType, output_dir: str,
+                    optional: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Take in a text delivery that may hold faulty lines: write its good ``rows`` and its ``faulty_lines``.
+
+    The text is parsed once. Faulty lines are kept as delivered
+    (:func:`riskbook.sources.delimited.read_tolerantly`), never fail the job and
+    change no other row.
+    """
+    lines = read_tolerantly(spark, path, schema, optional=optional)
+    run = _Run(spark, output_dir)
+    every = run.write("lines", lines)
+    written = (run.write("rows", every.filter("faulty_line IS NULL").drop("faulty_line")),
+               run.write("faulty_lines", every.filter("faulty_line IS NOT NULL").select("faulty_line")))
+    run.commit()
+    return written
+
 
 def share_delta_job(trades: DataFrame, products: DataFrame, nodes: DataFrame, edges: DataFrame,
                     output_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,15 +24,15 @@ _PLACE = T.StructType([T.StructField("_file", T.StringType()), T.StructField("_b
                        T.StructField("_row", T.LongType())])
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files at ``path``, in one list for each different header line."""
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` under each different header line."""
     lines = (spark.read.text(path)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
              .filter("block = 0 AND trim(value) <> ''").withColumn("at", F.monotonically_increasing_id()))
     groups: dict[str, list[str]] = {}
     for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).sort("file").collect():
         groups.setdefault(row["header"], []).append(unquote(row["file"]))
-    return list(groups.values())
+    return groups
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|", encoding: str = "UTF-8",
@@ -49,10 +49,43 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("mode", "FAILFAST").option("enforceSchema", False))
-    parts = [bind(reader.csv(files), schema) for files in files_by_header(spark, path)]
+    parts = [bind(reader.csv(files), schema) for files in files_by_header(spark, path).values()]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
+def read_tolerantly(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|", encoding: str = "UTF-8",
+                    optional: tuple[str, ...] = ()) -> DataFrame:
+    """Every line of delimited text at ``path``: the fields of ``schema``, and ``faulty_line``.
+
+    A line is faulty if it has more fields than its file's header, or a number
+    that cannot be read. Then ``faulty_line`` is the line as delivered and all
+    other columns are null. A line that ends early lacks its last fields. A
+    header may leave out ``optional`` fields only; they are null.
+    """
+    by_name = {f.name.lower(): f for f in schema}
+
+    def read(header: str, files: list[str]) -> DataFrame:
+        names = [n.strip().strip('"') for n in header.lstrip("\ufeff").split(sep)]
+        known = {n.lower(): i for i, n in enumerate(names)}
+        if missing := [n for n in by_name if n not in known and n not in optional]:
+            raise schemas.SchemaBindingError(f"columns {missing} are missing; input has {names}")
+        typed = [T.StructField(f"_{i}", by_name[n.lower()].dataType if n.lower() in by_name else T.StringType()) for i, n in enumerate(names)]
+        # All columns are parsed, whichever a query needs, so that a line is faulty in every query or in none.
+        rows = (spark.read.schema(T.StructType([*typed, T.StructField("_line", T.StringType())]))
+                .option("header", True).option("sep", sep).option("encoding", encoding).option("mode", "PERMISSIVE")
+                .option("columnNameOfCorruptRecord", "_line").option("columnPruning", False)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(files))
+        fields = F.split("_line", f"\\Q{sep}\\E", -1)
+        unread = [F.col(f.name).isNull() & (F.coalesce(F.get(fields, F.lit(i)), F.lit("")) != "")
+                  for i, f in enumerate(typed) if not isinstance(f.dataType, T.StringType)]
+        faulty = F.col("_line").isNotNull() & reduce(Column.__or__, unread, F.size(fields) >= len(names))
+        value = lambda f: F.col(f"_{known[f.name.lower()]}") if f.name.lower() in known else F.lit(None).cast(f.dataType)
+        return rows.select(*(F.when(~faulty, value(f)).alias(f.name) for f in schema), F.when(faulty, F.col("_line")).alias("faulty_line"))
+
+    parts = [read(*group) for group in files_by_header(spark, path).items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], T.StructType([*schema, T.StructField("faulty_line", T.StringType())]))
+
+
 def read_delimited_products(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     """The product master; a file without ``ul_id`` or ``ul_type`` gives null in both."""
     return read_delimited(spark, path, schemas.PRODUCTS, sep,

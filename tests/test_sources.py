@@ -2,8 +2,9 @@
 
 import pytest
 
+from riskbook.plans.jobs import delivery_intake
 from riskbook.sources import schemas
-from riskbook.sources.delimited import (read_delimited, read_delimited_composition, read_delimited_products,
+from riskbook.sources.delimited import (read_delimited, read_delimited_composition, read_delimited_products, read_tolerantly,
                                          write_delimited)
 
 
@@ -83,3 +84,29 @@ def test_products_text_without_an_underlying_column(spark, tmp_path):
     (tmp_path / "2.txt").write_text("elements|type|ul_id|maturity|product_name|id\n07|INDEX|3|0| b |5\n")
     got = sorted(map(tuple, read_delimited_products(spark, str(tmp_path)).collect()))
     assert got == [(4, "A", 20300101, "DER_ACTION", 9, "ACTION", None), (5, " b ", 0, "INDEX", None, None, "07")]
+
+
+def test_faulty_lines_are_listed_and_change_no_other_row(spark, tmp_path):
+    # Invented trades: a field too many, unreadable numbers, a line that ends early, quotes and a file in another order.
+    faulty = ["2|EUR|DELTA|1.5|7|x", "3|EUR|DELTA|1,5|7", "4.0|EUR|DELTA|1.5|7", "99999999999999999999|EUR|DELTA|1|7", "5|EUR|DELTA|1.5x"]
+    good = ["1|EUR|DELTA|0.5|7", "", "6| usd ||NaN|", "7|EUR", '8|"EUR"|VEGA|-1e-4|9']
+    (tmp_path / "1.txt").write_text("\n".join(["tradeid|currency|measure|amount|productid", *faulty[:3], *good, *faulty[3:]]) + "\n")
+    (tmp_path / "2.txt").write_text("amount|productid|tradeid|measure|currency|note\n2|3|9|DELTA|CHF|seen\n?|3|9|DELTA|CHF|seen\n")
+    lines = read_tolerantly(spark, str(tmp_path), schemas.TRADES)
+    got = sorted((tuple(r) for r in lines.collect()), key=repr)
+    assert sorted(r[-1] for r in got if r[-1]) == sorted([*faulty, "?|3|9|DELTA|CHF|seen"])
+    assert all(r[:-1] == (None,) * 5 for r in got if r[-1])
+    rows = {r[0]: r[1:-1] for r in got if not r[-1]}
+    assert rows.pop(6)[:2] == (" usd ", None)
+    assert rows == {1: ("EUR", "DELTA", 0.5, 7), 7: ("EUR", None, None, None), 8: ("EUR", "VEGA", -1e-4, 9), 9: ("CHF", "DELTA", 2.0, 3)}
+    assert lines.filter("faulty_line IS NOT NULL").count() == 6 and lines.select("tradeid").filter("tradeid IS NULL").count() == 6
+    with pytest.raises(schemas.SchemaBindingError, match="ul_id"):
+        read_tolerantly(spark, str(tmp_path / "1.txt"), schemas.PRODUCTS)
+
+
+def test_delivery_intake_writes_rows_and_faulty_lines(spark, tmp_path):
+    # Invented products.
+    (tmp_path / "in.txt").write_text("id|product_name|maturity|type|elements\n1|A|20300101|INDEX|2,3\n2|B|x|ACTION|\n3||||\n")
+    rows, faulty = delivery_intake(spark, str(tmp_path / "in.txt"), schemas.PRODUCTS, str(tmp_path / "out"), optional=("ul_id", "ul_type"))
+    assert sorted(map(tuple, rows.collect())) == [(1, "A", 20300101, "INDEX", None, None, "2,3"), (3, None, None, None, None, None, None)]
+    assert [tuple(r) for r in faulty.collect()] == [("2|B|x|ACTION|",)]
