@@ -100,6 +100,23 @@ def combine_net_delta_parts(old: DataFrame, new: DataFrame, keys=TRADE_KEYS) ->
     return o.join(n, cond, "full").select(*key_cols, exact, add("float_sum"), flag)
 
 
+def net_delta_changes(before: DataFrame, after: DataFrame, keys=TRADE_KEYS) -> DataFrame:
+    """Keys whose net delta differs between two :func:`delta_sum` tables.
+
+    Columns: the keys, ``delta_before``, ``delta_after`` and ``change``:
+    ``added`` or ``removed`` if only one table has the key, else ``changed``.
+    Two nulls or two NaNs do not differ.
+    """
+    b = before.withColumn("_before", F.lit(True)).alias("b")
+    a = after.withColumn("_after", F.lit(True)).alias("a")
+    same_key = null_safe_equal([F.col(f"b.{k}") for k in keys], [F.col(f"a.{k}") for k in keys])
+    joined = b.join(a, same_key, "full")
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed").otherwise("changed")
+    return (joined.filter(~F.col("b.delta_sum").eqNullSafe(F.col("a.delta_sum")))
+            .select(*(F.coalesce(f"b.{k}", f"a.{k}").alias(k) for k in keys), F.col("b.delta_sum").alias("delta_before"),
+                    F.col("a.delta_sum").alias("delta_after"), change.alias("change")))
+
+
 def delta_sum(trades: DataFrame, keys=TRADE_KEYS, scale: int = DELTA_SCALE) -> DataFrame:
     """Net delta per trade and currency, rounded half to even at ``scale``.
 

@@ -16,7 +16,7 @@ from riskbook.functions.measures import TRADE_KEYS
 from riskbook.operators import composition as comp
 from riskbook.operators.iteration import materialize
 from riskbook.operators.sensitivities import (
-    combine_net_delta_parts, net_delta_parts, net_delta_value)
+    combine_net_delta_parts, delta_rows, net_delta_changes, net_delta_parts, net_delta_value)
 from riskbook.sources import schemas
 from riskbook.sources.snapshots import SnapshotTable
 
@@ -30,30 +30,67 @@ class NetDeltaTable:
     total only.
     """
 
-    PART = "net_delta"
+    PART, CHANGES = "net_delta", "changes"
 
-    def __init__(self, spark: SparkSession, path: str, keys=TRADE_KEYS):
+    def __init__(self, spark: SparkSession, path: str, keys=TRADE_KEYS, buckets: int = 64):
         self.table = SnapshotTable(spark, path)
         self.keys = tuple(keys)
+        self.buckets = buckets
 
     def merge(self, trades: DataFrame, batch_id: str,
               appended: dict[str, DataFrame] | None = None) -> bool:
         """Upsert the net deltas of ``trades`` by key; False if already merged.
 
+        Only the buckets that hold a key of the batch are rewritten.
         ``appended`` parts (such as the batch's own rows) are committed in
         the same version; see :meth:`SnapshotTable.read_appended`.
         """
         if batch_id in self.table.applied():
             return False
+        touched = self.table.touched(self.PART, delta_rows(trades), self.keys[0], self.buckets)
+        version, entry = self._write(self.table.read_buckets(self.PART, touched), trades, touched)
+        for name, df in (appended or {}).items():
+            self.table.write_part(version, name, df)
+        self.table.finish(version, [], batch_id, list(appended or {}), {self.PART: entry})
+        return True
+
+    def _write(self, old: DataFrame | None, trades: DataFrame, touched: list[int]) -> tuple[int, dict]:
         new = net_delta_parts(trades, self.keys)
-        if self.table.latest() is not None:
-            old = self.table.read(self.PART).drop("delta_sum")
-            new = combine_net_delta_parts(old, new, self.keys)
-        return self.table.commit({self.PART: new.withColumn("delta_sum", net_delta_value())},
-                                 batch_id, appended)
+        if old is not None:
+            new = combine_net_delta_parts(old.drop("delta_sum"), new, self.keys)
+        version = self.table.begin()
+        return version, self.table.write_buckets(version, self.PART, new.withColumn("delta_sum", net_delta_value()),
+                                                 touched, self.keys[0], self.buckets)
+
+    def restate(self, trades: DataFrame, run_id: str) -> bool:
+        """Let a corrected run replace all rows of the trades it names; False if it did before.
+
+        A trade is named by a row of any measure. Rows without a trade id name
+        none and are added. The net deltas that differ afterwards are kept
+        with the version (:meth:`changes`).
+        """
+        if run_id in self.table.applied():
+            return False
+        trade = self.keys[0]
+        touched = self.table.touched(self.PART, trades, trade, self.buckets)
+        before = self.table.read_buckets(self.PART, touched)
+        if before is None:
+            raise FileNotFoundError(f"no net deltas to restate in {self.table.path}")
+        version, entry = self._write(before.join(trades.select(trade).distinct(), trade, "left_anti"), trades, touched)
+        after = self.table.read_entry(self.PART, entry, touched)
+        self.table.write_part(version, self.CHANGES, net_delta_changes(before, after, self.keys).withColumn("run", F.lit(run_id)))
+        self.table.finish(version, [], run_id, [self.CHANGES], {self.PART: entry})
+        return True
+
+    def changes(self, run_id: str) -> DataFrame:
+        """What :meth:`restate` changed: the keys, ``delta_before``, ``delta_after`` and ``change``."""
+        return self.table.read_appended(self.CHANGES).filter(F.col("run") == run_id).drop("run")
 
     def read(self) -> DataFrame:
-        return self.table.read(self.PART).select(*self.keys, "delta_sum")
+        table = self.table.read_buckets(self.PART)
+        if table is None:
+            raise FileNotFoundError(f"no committed version in {self.table.path}")
+        return table.select(*self.keys, "delta_sum")
 
 
 class DealTable:
@@ -143,6 +180,25 @@ class LookThroughTable:
             table = _retype(kept, old_edges, edges, delivery).unionByName(fresh)
         return self.table.commit({self.EDGES: edges, self.TABLE: table}, delivery_id)
 
+    def replace(self, delivery: DataFrame, delivery_id: str) -> bool:
+        """Let a delivery replace all edges of each parent it names; False when it was already applied.
+
+        Only roots that reach such a parent, before or after, are walked
+        again. Shares can leave them, join them or change weight.
+        """
+        if delivery_id in self.table.applied():
+            return False
+        comp.check_edges(delivery)
+        old_edges, old_table = self.table.read(self.EDGES), self.table.read(self.TABLE)
+        delivery = delivery.select(*old_edges.columns)
+        parents = materialize(comp.distinct_underlyings(delivery))
+        removed = old_edges.join(parents, "underlying", "left_semi").select(*old_edges.columns)
+        edges = old_edges.join(parents, "underlying", "left_anti").select(*old_edges.columns).unionByName(delivery)
+        touched = ancestors(edges.unionByName(removed), parents)
+        fresh = comp.look_through_seeded(edges, touched.withColumn("weight", F.lit(1.0)), validate=False)
+        kept = _retype(old_table.join(touched, "underlying", "left_anti"), old_edges, edges, removed.unionByName(delivery))
+        return self.table.commit({self.EDGES: edges, self.TABLE: kept.unionByName(fresh)}, delivery_id)
+
     def read(self) -> DataFrame:
         return self.table.read(self.TABLE)
 

@@ -16,6 +16,10 @@ example the rows of one stream batch); the commit file keeps the list of
 versions holding each appended part, and :meth:`SnapshotTable.read_appended`
 reads their union.
 
+A part that is updated key by key can be *bucketed*: its rows are dealt into
+buckets by a hash of the first key. An update writes only the buckets that it
+touches, and the commit file names the version that holds each of the others.
+
 File listing and the commit file go through Hadoop's FileSystem API, so
 the table may live on any file system the cluster can reach.
 """
@@ -24,8 +28,11 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+BUCKET = "_bucket"
 COMMIT_FILE = "_commit.json"
 
 
@@ -81,6 +88,42 @@ class SnapshotTable:
             raise FileNotFoundError(f"no committed rows of {part} in {self.path}")
         return self.spark.read.parquet(*[f"{self._version_dir(v)}/{part}" for v in versions])
 
+    # -- buckets --------------------------------------------------------------
+    def _bucketed(self, part: str) -> dict | None:
+        last = self.latest()
+        return None if last is None else last[1].get("buckets", {}).get(part)
+
+    def bucket(self, part: str, key: str, buckets: int) -> Column:
+        """The bucket of a row of ``part``; the first update fixes their number."""
+        known = self._bucketed(part)
+        return F.pmod(F.xxhash64(key), F.lit(known["count"] if known else buckets)).cast("int")
+
+    def touched(self, part: str, rows: DataFrame, key: str, buckets: int) -> list[int]:
+        """The buckets of ``part`` in which ``rows`` fall: at most as many numbers as there are buckets."""
+        return [r[0] for r in rows.select(self.bucket(part, key, buckets)).distinct().collect()]
+
+    def read_buckets(self, part: str, only: list[int] | None = None) -> DataFrame | None:
+        """The rows of a bucketed part, or those in some buckets; None before the first update."""
+        known = self._bucketed(part)
+        return None if known is None else self.read_entry(part, known, only)
+
+    def read_entry(self, part: str, known: dict, only: list[int] | None = None) -> DataFrame:
+        """The rows behind an entry of :meth:`write_buckets`, committed or not."""
+        wanted = set(known["held"]) if only is None else {str(b) for b in only} & set(known["held"])
+        schema = StructType.fromJson(known["schema"])
+        paths = [f"{self._version_dir(known['held'][b])}/{part}/{BUCKET}={b}" for b in sorted(wanted)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write_buckets(self, version: int, part: str, df: DataFrame, touched: list[int], key: str, buckets: int) -> dict:
+        """Write the new rows of the ``touched`` buckets; returns their entry for :meth:`finish`."""
+        path, known = f"{self._version_dir(version)}/{part}", self._bucketed(part)
+        (df.withColumn(BUCKET, self.bucket(part, key, buckets)).repartition(BUCKET)
+         .write.mode("errorifexists").partitionBy(BUCKET).parquet(path))
+        names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(path))]
+        held = {b: v for b, v in (known["held"] if known else {}).items() if int(b) not in touched}
+        held |= {name.split("=")[1]: version for name in names if name.startswith(f"{BUCKET}=")}
+        return {"count": known["count"] if known else buckets, "held": held, "schema": json.loads(df.schema.json())}
+
     # -- writing --------------------------------------------------------------
     def begin(self) -> int:
         """Number of a new version folder, above every existing one."""
@@ -93,15 +136,16 @@ class SnapshotTable:
         return self.spark.read.parquet(path)
 
     def finish(self, version: int, parts: list[str], token: str,
-               appended: list[str] = ()) -> None:
-        """Commit ``version``: its whole-table ``parts`` and ``appended`` parts."""
+               appended: list[str] = (), bucketed: dict[str, dict] | None = None) -> None:
+        """Commit ``version``: its whole-table ``parts``, ``appended`` parts and ``bucketed`` parts (:meth:`write_buckets`)."""
         last = self.latest()
         record = {} if last is None else last[1]
         logs = {name: list(vs) for name, vs in record.get("appended", {}).items()}
         for name in appended:
             logs.setdefault(name, []).append(version)
         new = {"version": version, "applied": list(record.get("applied", [])) + [token],
-               "parts": sorted(parts), "appended": logs}
+               "parts": sorted(parts), "appended": logs,
+               "buckets": record.get("buckets", {}) | (bucketed or {})}
         self._write_json(self._Path(f"{self._version_dir(version)}/{COMMIT_FILE}"), new)
 
     def commit(self, parts: dict[str, DataFrame], token: str,

@@ -47,7 +47,7 @@ def _query_id(spark, checkpoint: str) -> str:
 
 def delta_sum_stream(trades: DataFrame, table_path: str, checkpoint: str,
                      keys=TRADE_KEYS, available_now: bool = True,
-                     interval: str = "1 minute") -> StreamingQuery:
+                     interval: str = "1 minute", buckets: int = 64) -> StreamingQuery:
     """Keep a net delta table current while sensitivity files arrive.
 
     The streaming aggregation keeps each key's partial sums in the state
@@ -71,14 +71,16 @@ def delta_sum_stream(trades: DataFrame, table_path: str, checkpoint: str,
             return
         update = batch.withColumn("delta_sum", net_delta_value()).persist()
         try:
-            if table.latest() is None:
-                new = update
-            else:
-                old = table.read("net_delta").alias("o")
+            # Only the buckets that hold an updated key are rewritten.
+            by = (table_keys[0], buckets)
+            touched = table.touched("net_delta", update, *by)
+            old, new = table.read_buckets("net_delta", touched), update
+            if old is not None:
                 cond = null_safe_equal([F.col(f"o.{k}") for k in table_keys],
                                        [F.col(f"u.{k}") for k in table_keys])
-                new = old.join(update.alias("u"), cond, "left_anti").unionByName(update)
-            table.commit({"net_delta": new}, token)
+                new = old.alias("o").join(update.alias("u"), cond, "left_anti").unionByName(update)
+            version = table.begin()
+            table.finish(version, [], token, bucketed={"net_delta": table.write_buckets(version, "net_delta", new, touched, *by)})
         finally:
             update.unpersist()
 
@@ -87,7 +89,7 @@ def delta_sum_stream(trades: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_delta_sum_table(spark, table_path: str, keys=TRADE_KEYS) -> DataFrame:
-    return SnapshotTable(spark, table_path).read("net_delta").select(*keys, "delta_sum")
+    return SnapshotTable(spark, table_path).read_buckets("net_delta").select(*keys, "delta_sum")
 
 
 # --- optionality screen ----------------------------------------------------------
