@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbook.operators.iteration import GraphCycleError, materialize
-from riskbook.operators.skew import HotKeySplit, fanout_join
+from riskbook.operators.skew import HotKeySplit, fanout_join, spread_lookup
 
 INDEX_TYPE = "INDEX"
 # Levels after which a walk proves once that it will end.
@@ -77,10 +77,13 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
                     F.transform("_kids", lambda k: k["weight"]).alias("weights")))
 
 
-def classify_edges(edges: DataFrame) -> DataFrame:
-    """Each edge with ``is_leaf``: true when its child never holds anything."""
-    parents = _parents(edges, "_node").withColumn("_inner", F.lit(True))
-    return (edges.join(parents, F.col("share") == F.col("_node"), "left")
+def classify_edges(edges: DataFrame, split: HotKeySplit = HotKeySplit()) -> DataFrame:
+    """Each edge with ``is_leaf``: true when its child never holds anything.
+
+    The edges of a very popular share are spread over tasks.
+    """
+    parents = _parents(edges, "share").withColumn("_inner", F.lit(True))
+    return (spread_lookup(edges.select("seq", "underlying", "share"), parents, ["share"], "left", split)
             .select("seq", "underlying", "share", F.col("_inner").isNull().alias("is_leaf")))
 
 
@@ -117,25 +120,27 @@ def null_field_edges(edges: DataFrame) -> DataFrame:
 
 # --- look-through ----------------------------------------------------------
 
-def _weighted_steps(edges: DataFrame, leaf_types: bool = False) -> DataFrame:
+def _weighted_steps(edges: DataFrame, leaf_types: bool = False, split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Edges summed per (parent, child), flagged when the child is a leaf.
 
     Summing parallel edges first is exact: every path through one of them
     contributes its weight times the rest of the path. With ``leaf_types``
     each step carries its child's first declared type, so the walk hands it
     on to the leaf rows instead of joining it to the (much larger) result.
+    What is known of a child is one row, however many parents hold it; the
+    steps to a very popular child are spread over tasks to meet that row.
     """
     summed = edges.groupBy("underlying", "share").agg(F.sum("weight").alias("weight"))
     # Children per parent: a child with none is a leaf; the count is carried
     # so that each round can measure its widest join key without a join.
-    kids = summed.groupBy(F.col("underlying").alias("_node")).agg(
+    children = summed.groupBy(F.col("underlying").alias("share")).agg(
         F.count(F.lit(1)).alias("_n_kids"))
-    steps = summed.join(kids, F.col("share") == F.col("_node"), "left")
     if leaf_types:
         types = first_declared_types(edges).withColumnRenamed("node", "share")
-        steps = steps.join(types, "share", "left")
+        children = types.join(children, "share", "left")
     else:
-        steps = steps.withColumn("share_type", F.lit(None).cast("string"))
+        children = children.withColumn("share_type", F.lit(None).cast("string"))
+    steps = spread_lookup(summed, children, ["share"], "left", split)
     return steps.select(F.col("underlying").alias("_from"), F.col("share").alias("node"),
                         F.col("weight").alias("_w"), F.col("_n_kids").isNull().alias("is_leaf"),
                         "share_type", F.coalesce("_n_kids", F.lit(0)).alias("_fanout"))
@@ -174,7 +179,7 @@ def leaf_paths(edges: DataFrame, seeds: DataFrame | None = None,
     """
     # Edges are reused every round, so they are cached; their lineage is one
     # scan, cheap to recompute if an executor is lost.
-    steps = _weighted_steps(edges, leaf_types).persist(StorageLevel.MEMORY_AND_DISK)
+    steps = _weighted_steps(edges, leaf_types, split).persist(StorageLevel.MEMORY_AND_DISK)
     # A node held by many roots and holding many children emits roots x
     # children rows in a round's join, from inputs that are small in bytes,
     # which adaptive execution cannot see. Each round's statistics job also

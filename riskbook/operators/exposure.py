@@ -2,8 +2,8 @@
 
 An index is delivered twice: as a product (``products.id``, whose deals
 are booked on it) and as a node of the composition graph (a code such as
-``IX00000042``). Nothing in either table links the two, so the link comes
-in as a key table ``index_nodes`` with columns ``product_id, node``.
+``IX00000042``). The key table ``index_nodes`` (``product_id, node``) links
+the two.
 
 Given that key, each deal on an index is looked through the composition
 down to its leaf shares: one row per deal and leaf, carrying the leaf's
@@ -32,9 +32,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskbook.functions.parsing import decimal_amount
+from riskbook.functions.parsing import decimal_amount, integer_token
 from riskbook.operators import composition as comp
 from riskbook.operators.instruments import index_products
+from riskbook.operators.iteration import materialize
 from riskbook.operators.sensitivities import delta_rows
 from riskbook.operators.skew import HotKeySplit, fanout_join
 
@@ -142,3 +143,39 @@ def share_deltas(deltas: DataFrame, look: DataFrame) -> DataFrame:
     return (deltas.join(leaves, "node", "left")
             .groupBy(F.coalesce("share", "node").alias("share"), "currency")
             .agg(F.sum(F.col("amount") * F.coalesce("weight", F.lit(1.0))).alias("delta")))
+
+
+def share_delta_changes(deltas: DataFrame, before: DataFrame, after: DataFrame, least: float = 1.0) -> DataFrame:
+    """How far the net delta of each share moves between two look-throughs: ``share, currency, delta_change``.
+
+    ``deltas`` are the rows of :func:`node_deltas`; amounts without a node are
+    left out. Only moves of more than ``least`` are returned. Both sides are
+    summed in one aggregation, so no join has to match their null currencies.
+    """
+    placed = materialize(deltas.filter("node IS NOT NULL"))
+    sides = (share_deltas(placed, before).withColumn("_later", F.lit(False))
+             .unionByName(share_deltas(placed, after).withColumn("_later", F.lit(True))))
+    total = lambda later: F.coalesce(F.sum(F.when(F.col("_later") == later, F.col("delta"))), F.lit(0.0))
+    return (sides.groupBy("share", "currency").agg((total(True) - total(False)).alias("delta_change"))
+            .filter(F.abs("delta_change") > least))
+
+
+def index_source_differences(products: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Constituents that an index has in only one of its two sources: ``index_id, node, source``.
+
+    The list of an index product names products, which ``nodes`` takes to
+    codes; the composition holds codes. Both are compared one level deep, for
+    indexes whose node holds something there. List pieces that name nothing, or
+    a product without a node, are left out.
+    """
+    indexes = (index_products(products).select(F.col("id").alias("product_id"), "elements").join(nodes, "product_id")
+               .join(comp.distinct_underlyings(edges).withColumnRenamed("underlying", "node"), "node", "left_semi"))
+    pieces = indexes.select(F.col("product_id").alias("index_id"), F.explode(F.split("elements", ",", -1)).alias("piece"))
+    # Repeats go first, so that a popular share is looked up once for each index.
+    listed = (pieces.select("index_id", integer_token(F.col("piece")).alias("product_id")).filter("product_id IS NOT NULL").distinct()
+              .join(nodes.filter("node IS NOT NULL"), "product_id").select("index_id", "node", F.lit(1).alias("_list"), F.lit(0).alias("_held")))
+    held = (edges.select(F.col("underlying").alias("node"), "share").distinct()
+            .join(indexes.select(F.col("product_id").alias("index_id"), "node"), "node")
+            .select("index_id", F.col("share").alias("node"), F.lit(0).alias("_list"), F.lit(1).alias("_held")))
+    return (listed.unionByName(held).groupBy("index_id", "node").agg(F.max("_list").alias("_list"), F.max("_held").alias("_held"))
+            .filter("_list <> _held").select("index_id", "node", F.when(F.col("_list") == 1, "list").otherwise("composition").alias("source")))

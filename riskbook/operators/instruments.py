@@ -290,3 +290,18 @@ def late_booked_deals(deals: DataFrame, block_width: int = 1000, min_days: int =
             .select("deal_id", F.date_from_unix_date("_day").alias("trade_date"),
                     F.date_from_unix_date(F.floor("_median").cast("int")).alias("block_median"),
                     early.alias("days_early")))
+
+
+def position_history(deals: DataFrame) -> DataFrame:
+    """The book's notional in each product after every day on which it was dealt.
+
+    Columns ``product_id, date, n_deals, day_amount, position``. Re-sent copies
+    count once, deals without a readable date or amount not at all, and late
+    bookings on their trade date. Deals are summed per product and day before
+    the running sum, so a popular product is as many rows as it has days.
+    """
+    read = deals.select("id", "product_id", yyyymmdd_to_date(F.col("date")).alias("date"), decimal_amount(F.col("amount")).alias("amount"))
+    days = (read.filter("date IS NOT NULL AND amount IS NOT NULL").distinct().groupBy("product_id", "date")
+            .agg(F.count(F.lit(1)).alias("n_deals"), F.sum("amount").cast("decimal(28,2)").alias("day_amount")))
+    so_far = Window.partitionBy("product_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("position", F.sum("day_amount").over(so_far).cast("decimal(28,2)"))

@@ -87,6 +87,18 @@ def spread_rows(df: DataFrame, keys: list[str], hot: DataFrame, split: HotKeySpl
     return _tag(df, keys, hot).withColumn(SALT, F.explode(_every_salt())).drop(_BUCKETS)
 
 
+def spread_lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left",
+                  split: HotKeySplit = HotKeySplit()) -> DataFrame:
+    """Join ``rows`` to a ``table`` of at most one row per key, with hot keys of ``rows`` spread over tasks.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    """
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(counts, keys, "_n", split)
+    return (salt_rows(rows, keys, hot, split, rows.columns)
+            .join(spread_rows(table, keys, hot, split), [*keys, SALT], how).drop(SALT))
+
+
 def fanout_join(left: DataFrame, right: DataFrame, keys: list[str],
                 split: HotKeySplit = HotKeySplit()) -> DataFrame:
     """Inner equi-join on ``keys`` that spreads keys emitting many rows.

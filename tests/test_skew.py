@@ -1,5 +1,7 @@
 """Hot-key helpers: which keys are hot, how far they spread, and equal results."""
 
+from pyspark.sql import functions as F
+
 from riskbook.operators import skew
 
 
@@ -40,3 +42,22 @@ def test_widest_key_and_the_join_it_picks(spark):
     assert spread.count() == 600
     assert sorted(map(tuple, spread.collect())) == sorted(
         map(tuple, left.join(right, "k").collect()))
+
+
+def test_a_share_held_by_a_third_of_all_parents_spreads_over_tasks(spark):
+    # Invented edges: every third one names the same share.
+    edges = spark.range(9000).selectExpr("concat('S', if(id % 3 = 0, 0, id)) AS share", "id AS parent")
+    known = edges.select("share").distinct().selectExpr("share", "length(share) AS size")
+    split = skew.HotKeySplit(min_rows=1000, rows_per_bucket=100)
+    usual = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:  # shuffled on both sides, as large tables are
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        largest = lambda df: max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+        assert largest(edges.join(known, "share", "inner")) > 4000
+        spread = skew.spread_lookup(edges, known, ["share"], "inner", split)
+        assert largest(spread) < 3200
+        assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, edges.join(known, "share", "inner").collect()))
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
