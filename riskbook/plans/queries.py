@@ -427,6 +427,29 @@ def index_product_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         _edges(spark, tables_dir))
 
 
+def index_deal_share_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal on an index looked through to its leaf shares."""
+    return exposure.index_deal_share_exposure(_deals(spark, tables_dir), _products(spark, tables_dir),
+                                              tables.read_product_nodes(spark, tables_dir), _edges(spark, tables_dir))
+
+
+def share_exposure_by_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The book's notional and size exposure to each leaf share through deals on indexes."""
+    return exposure.share_exposure_by_share(_deals(spark, tables_dir), _products(spark, tables_dir),
+                                            tables.read_product_nodes(spark, tables_dir), _edges(spark, tables_dir))
+
+
+def index_source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constituents that an index has only in the product master or only in the composition."""
+    return exposure.index_source_differences(_products(spark, tables_dir), tables.read_product_nodes(spark, tables_dir),
+                                             _edges(spark, tables_dir))
+
+
+def position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The book's notional in each product after every day on which it was dealt."""
+    return inst.position_history(_deals(spark, tables_dir))
+
+
 # --- streams ---------------------------------------------------------------
 # The given folder acts as the landing folder: each stream picks up its
 # table's file or files there and runs until every file present is processed.
