@@ -368,49 +368,63 @@ def preview(df: DataFrame, order: list[str], n: int = 20) -> DataFrame:
 
 # --- validation ------------------------------------------------------------
 
+def _peeled(links: DataFrame) -> DataFrame | None:
+    """``links`` (``u, s``) without those that lead into no cycle or come from none; None if nothing is left."""
+    left = materialize(links)
+    size = left.count()
+    while size:
+        heads = left.select(F.col("s").alias("u")).distinct()
+        tails = left.select(F.col("u").alias("s")).distinct()
+        left = materialize(left.join(heads, "u", "left_semi").join(tails, "s", "left_semi").select("u", "s"))
+        before, size = size, left.count()
+        if size == before:
+            return left
+    return None
+
+
+def _first_reaching(links: DataFrame) -> DataFrame:
+    """``node, label``: of all nodes that reach a node, itself included, the one whose name comes first."""
+    labels = links.select(F.explode(F.array("u", "s")).alias("node")).distinct().withColumn("label", F.col("node"))
+    while True:
+        labels = materialize(labels.select("node", "label"))
+        handed_on = links.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("s").alias("node"), "label", F.lit(None).cast("string").alias("own"))
+        grown = materialize(labels.withColumn("own", F.col("label")).unionByName(handed_on)
+                            .groupBy("node").agg(F.min("label").alias("label"), F.max("own").alias("own")))
+        if grown.filter("label < own").isEmpty():
+            return labels
+        labels = grown
+
+
 def cycle_edges(edges: DataFrame) -> DataFrame:
     """Edges (non-null fields) that lie on a directed cycle.
 
-    First, edges that cannot be on a cycle are peeled off round by round:
-    an edge whose parent has no incoming edge or whose child has no outgoing
-    edge. What is left (empty for a valid composition) is the cyclic core
-    and the links between cycles; reachability is closed over that core
-    only, and an edge ``u -> s`` is on a cycle when ``s`` reaches ``u``.
+    Edges that lead into no cycle are peeled off first. In what is left, labels
+    run forward: each node learns the first name among all nodes that reach it.
+    The nodes under one label from which its owner can be reached again are a
+    strongly connected part, and the edges within it are on a cycle. Then the
+    rest is searched. Every table has at most one row per node or edge.
     """
-    core = materialize(edges.filter(F.col("underlying").isNotNull() & F.col("share").isNotNull()
-                                    & F.col("weight").isNotNull())
-                       .select(F.col("underlying").alias("u"), F.col("share").alias("s"))
-                       .distinct())
-    size = core.count()
-    while size:
-        heads = core.select(F.col("s").alias("u")).distinct()
-        tails = core.select(F.col("u").alias("s")).distinct()
-        trimmed = materialize(core.join(heads, "u", "left_semi").join(tails, "s", "left_semi")
-                              .select("u", "s"))
-        new_size = trimmed.count()
-        core = trimmed
-        if new_size == size:
-            break
-        size = new_size
-    if size == 0:
+    known = edges.filter(F.col("underlying").isNotNull() & F.col("share").isNotNull() & F.col("weight").isNotNull())
+    left = _peeled(known.select(F.col("underlying").alias("u"), F.col("share").alias("s")).distinct())
+    on_cycle = None
+    while left is not None:
+        labels = _first_reaching(left)
+        side = lambda end, labels=labels: labels.select(F.col("node").alias(end), F.col("label").alias(f"_{end}"))
+        # Links between parts under different labels cannot be on a cycle.
+        inner = materialize(left.join(side("u"), "u").join(side("s"), "s").filter("_u = _s").select("u", "s"))
+        part = found = materialize(labels.filter("node = label").select("node"))
+        while not found.isEmpty():
+            back = inner.join(found.withColumnRenamed("node", "s"), "s").select(F.col("u").alias("node")).distinct()
+            found = materialize(back.join(part, "node", "left_anti"))
+            part = materialize(part.unionByName(found))
+        ends = [part.withColumnRenamed("node", end) for end in ("u", "s")]
+        closed = inner.join(ends[0], "u", "left_semi").join(ends[1], "s", "left_semi").select("u", "s")
+        on_cycle = closed if on_cycle is None else on_cycle.unionByName(closed)
+        left = _peeled(left.join(ends[0], "u", "left_anti").join(ends[1], "s", "left_anti").select("u", "s"))
+    if on_cycle is None:
         return edges.filter(F.lit(False)).select("seq", "underlying", "share", "weight")
-    reach = core.select(F.col("u").alias("a"), F.col("s").alias("b"))
-    hop = core.select(F.col("u").alias("b"), F.col("s").alias("c"))
-    n = reach.count()
-    while True:
-        grown = materialize(reach.unionByName(
-            reach.join(hop, "b", "inner").select("a", F.col("c").alias("b"))).distinct())
-        m = grown.count()
-        reach = grown
-        if m == n:
-            break
-        n = m
-    on_cycle = core.join(reach, (F.col("s") == F.col("a")) & (F.col("u") == F.col("b")),
-                         "left_semi").select(F.col("u").alias("_u"), F.col("s").alias("_s"))
-    return (edges.filter(F.col("weight").isNotNull())
-            .join(on_cycle, (F.col("underlying") == F.col("_u")) & (F.col("share") == F.col("_s")),
-                  "left_semi")
-            .select("seq", "underlying", "share", "weight"))
+    links = on_cycle.select(F.col("u").alias("underlying"), F.col("s").alias("share"))
+    return known.join(links, ["underlying", "share"], "left_semi").select("seq", "underlying", "share", "weight")
 
 
 def composition_problems(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Look-through and the other composition operators on small built graphs."""
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -218,3 +219,17 @@ def test_node_depth_reports_a_cycle(spark):
     with pytest.raises(GraphCycleError):
         comp.node_depth(edges)
     assert comp.node_depth(edges.filter("false")).count() == 0
+
+
+def test_edges_on_cycles_equal_brute_force(spark):
+    rng = random.Random(5)
+    # Invented graph: random edges, a long ring, two rings that share a node, rings in a chain, and a node that holds itself.
+    pairs = [(f"N{rng.randrange(40)}", f"N{rng.randrange(40)}") for _ in range(45)]
+    pairs += [(f"R{i}", f"R{(i + 1) % 9}") for i in range(9)] + [("A", "B"), ("B", "A"), ("B", "C"), ("C", "B"), ("C", "D"), ("D", "E"), ("E", "D"), ("E", "F"), ("G", "G"), ("A", "B")]
+    reach = {u: {s for v, s in pairs if v == u} for u, _ in pairs}
+    for _ in pairs:
+        for u in reach:
+            reach[u] |= {t for s in reach[u] for t in reach.get(s, ())}
+    edges = spark.createDataFrame([(i, u, s, "INDEX", 0.5) for i, (u, s) in enumerate(pairs)], COMPOSITION)
+    assert {r["seq"] for r in comp.cycle_edges(edges).collect()} == {i for i, (u, s) in enumerate(pairs) if u in reach.get(s, ())}
+    assert comp.cycle_edges(edges.filter("underlying = 'E' AND share = 'F'")).count() == 0
