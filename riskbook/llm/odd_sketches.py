@@ -113,10 +113,15 @@ def odd_bits(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
 
 
-def _maybe_alike(a: str, b: str) -> Column:
-    """Whether two quick bitmaps leave few enough odd bits; written out word by word, which Spark compiles."""
-    words = (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(QUICK.bits // 64))
-    return reduce(Column.__add__, words) <= QUICK.most_odd_bits()
+def _words(sketch: str, size: SketchSize) -> list[Column]:
+    """A bitmap as a column for each of its words, which keeps :func:`_maybe_alike` short enough to be compiled."""
+    return [F.get(sketch, F.lit(i)).alias(f"{sketch}{i}") for i in range(size.bits // 64)]
+
+
+def _maybe_alike(a: str, b: str, size: SketchSize) -> Column:
+    """Whether two bitmaps, given by the start of their columns' names, leave few enough odd bits."""
+    words = (F.bit_count(F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))) for i in range(size.bits // 64))
+    return reduce(Column.__add__, words) <= size.most_odd_bits()
 
 
 def fine_sketches(ids: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
@@ -177,7 +182,7 @@ def duplicate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         met = star_pairs(apart, seed).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
         best = met.groupBy("b").agg(F.max_by("a", F.struct("_n", -F.col("a"))).alias("a"))
         alike = (best.join(sketch("b"), "b").join(sketch("a"), "a")
-                 .filter(_maybe_alike("sketch_a", "sketch_b")).select("a", "b"))
+                 .filter(odd_bits("sketch_a", "sketch_b") <= QUICK.most_odd_bits()).select("a", "b"))
         found = _confirmed(alike, first, docs)
         links = links.unionByName(found) if links else found
 
@@ -187,8 +192,9 @@ def duplicate_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
              .filter("_first < _last").select("bucket"))
     doubtful = stored(apart.join(mixed, "bucket", "left_semi"), "doubtful-postings")
     fine = fine_sketches(doubtful.select("id").distinct(), first, docs)
-    alike = lambda x, y: _maybe_alike(f"{x}sketch", f"{y}sketch") & (odd_bits(f"{x}fine", f"{y}fine") <= FINE.most_odd_bits())
-    crossing = stored(crossing_pairs(doubtful.join(fine, "id").join(first.select("id", "sketch"), "id"), alike), "crossing-pairs")
+    alike = lambda x, y: _maybe_alike(f"{x}sketch", f"{y}sketch", QUICK) & _maybe_alike(f"{x}fine", f"{y}fine", FINE)
+    words = fine.join(first.select("id", "sketch"), "id").select("id", *_words("sketch", QUICK), *_words("fine", FINE))
+    crossing = stored(crossing_pairs(doubtful.join(words, "id"), alike), "crossing-pairs")
     side = lambda x: fine.select(F.col("id").alias(x), F.col("fine").alias(f"fine_{x}"))
     apart_by = crossing.join(side("b"), "b").join(side("a"), "a").select("a", "b", odd_bits("fine_a", "fine_b").alias("odd"))
     nearest = (apart_by.select(F.explode(F.array(F.struct("a", "b", "odd"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "odd"))).alias("p"))
