@@ -15,6 +15,7 @@ from riskbook.operators import composition as comp
 from riskbook.operators import exposure, index_lists
 from riskbook.operators import instruments as inst
 from riskbook.operators import sensitivities as sens
+from riskbook.operators.overlap import index_overlaps
 from riskbook.plans import jobs
 from riskbook.session import run_folder
 from riskbook.sources import tables
@@ -445,6 +446,11 @@ def index_source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              _edges(spark, tables_dir))
 
 
+def index_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of indexes with a fifth or more of their weight in common once looked through."""
+    return index_overlaps(comp.look_through(_edges(spark, tables_dir)))
+
+
 def position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The book's notional in each product after every day on which it was dealt."""
     return inst.position_history(_deals(spark, tables_dir))
