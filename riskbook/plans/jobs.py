@@ -14,7 +14,8 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskbook.functions.measures import THRESHOLD, VEGA_THRESHOLD
@@ -43,6 +44,12 @@ class _Run:
         self.names.append(name)
         return self.table.write_part(self.version, name, df)
 
+    def write_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Write a table and count its rows on the way, without reading it again."""
+        seen = Observation()
+        written = self.write(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        return written, seen.get["rows"]
+
     def commit(self) -> None:
         self.table.finish(self.version, self.names, f"run-{uuid.uuid4().hex}")
 
@@ -60,13 +67,15 @@ def delta_netting(trades: DataFrame, output_dir: str) -> NettingResult:
     Writes ``trade_groups`` (per-key partials and row counts),
     ``delta_sum`` (one row per key, null keys as groups),
     ``curvature_with_delta`` and ``row_counts``. Both later steps read the
-    written group table, so the aggregation runs once.
+    written group table, so the aggregation runs once, and rows are counted
+    while they are written.
     """
     run = _Run(trades.sparkSession, output_dir)
     groups = run.write("trade_groups", sens.trade_groups(trades))
-    net = run.write("delta_sum", sens.net_delta_from_groups(groups))
-    joined = run.write("curvature_with_delta", sens.curvature_with_delta(trades, groups))
-    counts = run.write("row_counts", sens.row_counts(net, joined))
+    net, n_net = run.write_counted("delta_sum", sens.net_delta_from_groups(groups))
+    joined, n_joined = run.write_counted("curvature_with_delta", sens.curvature_with_delta(trades, groups))
+    counts = run.write("row_counts", trades.sparkSession.createDataFrame(
+        [("delta_sum", n_net), ("curvature_with_delta", n_joined)], "dataset string, n_rows long"))
     run.commit()
     return NettingResult(net, counts, joined)
 

@@ -84,3 +84,8 @@ def test_job_reruns_add_versions_and_keep_the_old_ones(spark, small_tables, scra
     assert rows(latest) == rows(sens.curvature_with_vega(trades))
     first = spark.read.parquet(f"{scratch}/{versions[0]}/screened")
     assert rows(first) == rows(sens.curvature_with_vega(trades, threshold=1.0))
+
+
+def test_netting_job_counts_no_rows_of_an_empty_book(spark, small_tables, scratch):
+    result = jobs.delta_netting(read_trades(spark, small_tables).limit(0), scratch)
+    assert dict(map(tuple, result.row_counts.collect())) == {"delta_sum": 0, "curvature_with_delta": 0}
