@@ -24,9 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskbook.llm.storage import stored
+
 SEQUENCE = 4096
 GROUP_TOKENS = 1 << 20
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 LAST_LATIN = "\u024f"
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
            "sequence_id long, offset long")
@@ -103,8 +105,10 @@ class WordEncoder:
 
     ``by_word`` is for tokenizers that drop white space and then split each
     word by a pattern into pieces that no token crosses. Distinct words and
-    pieces are then encoded once and kept. Words beyond Latin script, with
-    unprintable characters or with a special token go to the tokenizer whole.
+    pieces are then encoded once and kept. When the words get too many, those
+    that have not been seen since the last time are forgotten. Words beyond
+    Latin script, with unprintable characters or with a special token go to the
+    tokenizer whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
@@ -112,7 +116,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = struct.pack("<I", end_id)
-        self.by_word, self.words, self.pieces = by_word, {}, {}
+        self.by_word, self.words, self.earlier, self.pieces = by_word, {}, {}, {}
         if by_word:
             parts = json.loads(tokenizer_json)
             split, into_bytes = parts["pre_tokenizer"]["pretokenizers"]
@@ -150,8 +154,10 @@ class WordEncoder:
         for part in range(0, len(texts), 64):
             split = [t.encode().split() for t in texts[part:part + 64]]  # bytes split at ASCII white space only
             if len(self.words) > CACHED_WORDS:
-                self.words = {}
-            new = list({w for words in split for w in words if w not in self.words})
+                self.words, self.earlier = {}, self.words
+            new, earlier = {w for words in split for w in words if w not in self.words}, self.earlier
+            self.words.update([(w, earlier[w]) for w in new if w in earlier])
+            new = [w for w in new if w not in earlier]
             for i in range(0, len(new), 10_000):
                 self._learn(new[i:i + 10_000])
             for words in split:
@@ -169,7 +175,9 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 2, by_word: bool
 
     Each document is its text's ids and ``end_id``; null texts count as
     empty, and rows that repeat are packed as often as they occur. An empty
-    table gives no pieces.
+    table gives no pieces. The result is written once and read back: which
+    documents share a sequence depends on the order in which rows reach a task,
+    so a task that ran again for a later step could pack them otherwise.
     """
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word))
 
@@ -190,7 +198,7 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 2, by_word: bool
         yield _pieces(held, sequence)[1]
 
     mixed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition(F.rand(seed=11))
-    return mixed.mapInArrow(pack, _PIECES)
+    return stored(mixed.mapInArrow(pack, _PIECES), "packed-pieces")
 
 
 def _pieces(docs: list[tuple], sequence: int) -> tuple[int, pa.RecordBatch]:

@@ -8,7 +8,8 @@ import pytest
 from texts import documents, prose
 from tokenizers import Tokenizer
 
-from riskbook.llm.packing import RoomTree, packed, plan_group
+from riskbook.llm import packing
+from riskbook.llm.packing import RoomTree, WordEncoder, packed, plan_group
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -69,3 +70,13 @@ def test_pieces_hold_the_ids_of_whole_texts(spark):
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
 def test_empty_table(spark):
     assert packed(documents(spark, []), TOKENIZER).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
+def test_words_forgotten_and_learned_again_give_the_same_ids(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 50)
+    texts = [" ".join(prose(i % 7, 30 + i)) + " common words stay" for i in range(400)]
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encode = WordEncoder(f.read(), 2, True)
+    whole = Tokenizer.from_file(TOKENIZER).encode
+    assert list(encode(texts)) == [np.array([*whole(t, add_special_tokens=False).ids, 2], "<u4").tobytes() for t in texts]
