@@ -1,17 +1,19 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their character shingles: the five characters from
-every position, so that each character counts in any script. MinHash
-signatures in 14 bands of five find candidates (99.5 % of pairs at the
-threshold share a band), the exact Jaccard similarity decides, and of every
-connected group of lines the first one stays. Only Spark's native functions
-run here.
+every position, so that each character counts in any script. A line's
+shingles get one MinHash order, on a circle with ``BANDS`` marks; the ``ROWS``
+least hashes behind a mark are a band. Lines at the threshold agree on a
+band with the chance that their first ``ROWS`` hashes there are all common,
+so they share one of the bands in 99 % of cases from 30 shingles on, and in
+93 % with 15. The exact Jaccard similarity of the hashed shingles then decides,
+and of every connected group of lines the first one stays. Only Spark's
+native functions run here. A line's shingles are one array in memory, about
+60 bytes per character.
 """
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,16 @@ BANDS = 14
 ROWS = 5
 STAR_ROUNDS = 2
 _PLACE = ("_id", "fp1", "fp2", "_line")
-_MASKS = [random.Random(i).getrandbits(64) - 2**63 for i in range(ROWS)]
+_MARKS = [i * (2**64 // BANDS) - 2**63 for i in range(BANDS)]
 
 
 def shingles(line: Column) -> Column:
-    """The ``CHARACTERS`` characters from every position of a line; a shorter line has none and can only repeat exactly."""
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{CHARACTERS}}}))"), F.lit(1))
+    """Hashes of the distinct runs of ``CHARACTERS`` characters from every position of a line.
+
+    A shorter line has none and can only repeat exactly.
+    """
+    runs = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{CHARACTERS}}}))"), F.lit(1))
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
 def _rows(docs: DataFrame) -> list[Column]:
@@ -47,43 +53,50 @@ def document_lines(docs: DataFrame) -> DataFrame:
             .withColumn("id", F.xxhash64("normal")))
 
 
-def line_bands(lines: DataFrame) -> DataFrame:
-    """``id, buckets``: the MinHash bands of every line; lines that several documents hold come several times."""
-    # Dealt by document, a line's shingles are already together: only text is shuffled, not the much wider minima.
-    dealt = lines.select("_id", "fp1", "id", "normal").repartition("_id", "fp1")
-    hashed = dealt.select("_id", "fp1", "id", F.explode(shingles(F.col("normal"))).alias("s"))
-    hashed = hashed.withColumn("h", F.xxhash64("s")).select("_id", "fp1", "id", *(F.xxhash64("h", F.lit(b)).alias(f"h{b}") for b in range(BANDS)))
-    # Each band has a hash of its own. In it, the value nearest to a random mask is as
-    # random a choice as the least of a further hash, and cheaper.
-    least = hashed.groupBy("_id", "fp1", "id").agg(*(F.min(F.col(f"h{b}").bitwiseXOR(F.lit(mask))).alias(f"m{b}_{r}")
-                                                     for b in range(BANDS) for r, mask in enumerate(_MASKS)))
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b}_{r}" for r in range(ROWS))) for b in range(BANDS)))
-    return least.select("id", bands.alias("buckets"))
+def with_bands(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``buckets``, the MinHash bands of each line; a line without shingles has none."""
+    kept = lines.columns
+    hashed = lines.withColumn("_h", F.sort_array(shingles(F.col("normal"))))
+    # Sorted together with the marks, the hashes show where each mark falls among them.
+    marked = hashed.withColumn("_m", F.sort_array(F.concat("_h", F.array(*map(F.lit, _MARKS)))))
+    circle = marked.withColumn("_h", F.concat("_h", F.slice("_h", 1, ROWS)))
+    band = lambda i, mark: F.xxhash64(F.lit(i), F.slice("_h", (F.array_position("_m", F.lit(mark)) - i).cast("int"), ROWS))
+    bands = F.array(*(band(i, mark) for i, mark in enumerate(_MARKS)))
+    return circle.select(*kept, F.when(F.size("_h") > 0, bands).otherwise(F.array().cast("array<bigint>")).alias("buckets"))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """``id, component`` of all lines that are linked to another by ``SIMILARITY`` or more."""
-    every = stored(line_bands(lines), "line-bands").select(F.explode("buckets").alias("bucket"), "id")
+def similar_lines(lines: DataFrame, banded: DataFrame) -> DataFrame:
+    """``id, component`` of all lines that are linked to another by ``SIMILARITY`` or more.
+
+    ``lines`` holds ``id, normal`` and ``banded`` the ``id, buckets`` of each.
+    """
+    every = banded.select(F.explode("buckets").alias("bucket"), "id")
     shared = stored(every.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("bucket"), "shared-buckets")
     postings = stored(every.join(narrow(shared), "bucket", "left_semi").distinct(), "line-postings")
     wanted = stored(postings.select("id").distinct(), "candidate-lines")
     texts = stored(lookup_join(lines.select("id", "normal"), wanted, ["id"], "inner").dropDuplicates(["id"])
-                   .select("id", "normal", F.size(F.array_distinct(shingles(F.col("normal")))).alias("n")), "candidate-texts")
+                   .select("id", "normal", F.size(shingles(F.col("normal"))).alias("n")), "candidate-texts")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
+        """``a, b, close`` of each pair."""
         side = lambda p: texts.select(F.col("id").alias(p), F.col("normal").alias(f"t{p}"), F.col("n").alias(f"n{p}"))
-        both = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
         sizes_fit = F.least("na", "nb") >= SIMILARITY * F.greatest("na", "nb")
         shared = F.size(F.array_intersect(shingles(F.col("ta")), shingles(F.col("tb"))))
         # shared / (na + nb - shared) >= SIMILARITY, with room for rounding
         close = shared * (1 + SIMILARITY) + 1e-6 >= SIMILARITY * (F.col("na") + F.col("nb"))
-        return stored(both.filter(sizes_fit & close).select("a", "b"), "line-links")
+        return stored(both.select("a", "b", F.when(sizes_fit, close).otherwise(False).alias("close")), "line-pairs")
 
-    links = verified(star_pairs(postings.withColumn("component", F.col("id"))))
-    for seed in range(1, STAR_ROUNDS):
-        links = links.unionByName(verified(star_pairs(with_component(postings, components(links)), seed)))
-    crossing = crossing_pairs(with_component(postings, components(links)))
-    return components(links.unionByName(verified(crossing)))
+    done, labelled = None, postings.withColumn("component", F.col("id"))
+    for seed in range(STAR_ROUNDS):
+        # One centre for each line and round, so a group costs a comparison per line, whatever its size.
+        centre = F.min(F.struct(F.xxhash64("a", F.lit(seed)), "a"))["a"]
+        pairs = star_pairs(labelled, seed).groupBy("b").agg(centre.alias("a"))
+        found = compared(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        done = done.unionByName(found) if done else found
+        labelled = with_component(postings, components(done.filter("close")))
+    rest = crossing_pairs(labelled).join(done, ["a", "b"], "left_anti")
+    return components(done.unionByName(compared(rest)).filter("close"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -93,9 +106,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     several texts under one id, hashes decide.
     """
     lines = document_lines(docs)
-    places, place = stored(lines.drop("normal"), "line-places"), F.struct(*_PLACE)
+    # One pass over the texts gives places and bands; later steps read only the columns they need.
+    banded = stored(with_bands(lines).drop("normal"), "banded-lines")
+    places, place = banded.drop("buckets"), F.struct(*_PLACE)
     first = stored(places.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "first-lines")
-    grouped = with_component(first, similar_lines(lines))
+    grouped = with_component(first, similar_lines(lines, banded))
     # Only names with a later copy, or linked to another name, can lose a line.
     keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"), F.count(F.lit(1)).alias("names"))
     repeated = stored(grouped.join(keepers, "component").filter("n > 1 OR names > 1").select("id", "keeper"), "kept-lines")

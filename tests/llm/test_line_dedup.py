@@ -1,6 +1,8 @@
+import random
+
 from texts import documents, prose
 
-from riskbook.llm.line_dedup import drop_repeated_lines
+from riskbook.llm.line_dedup import drop_repeated_lines, with_bands
 
 
 def line(seed, n=30):
@@ -42,3 +44,44 @@ def test_lines_that_differ_behind_a_long_common_word_start_stay(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def _similarity(a, b):
+    a, b = ({x[i:i + 5] for i in range(len(x) - 4)} for x in (a, b))
+    return len(a & b) / (len(a | b) or 1)
+
+
+def _edited(text, changes, rng):
+    for _ in range(changes):
+        at = rng.randrange(len(text))
+        text = text[:at] + rng.choice("bcdfg") + text[at + 1:]
+    return text.strip()
+
+
+def test_lines_at_the_threshold_share_a_band(spark):
+    rng = random.Random(5)
+    pairs = []
+    while len(pairs) < 400:
+        first = line(rng.random(), rng.randrange(5, 40))
+        second = _edited(first, rng.randrange(1, 8), rng)
+        if 0.8 <= _similarity(first, second) < 0.86:
+            pairs.append((first, second))
+    rows = spark.createDataFrame([(i, t) for i, pair in enumerate(pairs) for t in pair], "pair int, normal string")
+    buckets = {}
+    for r in with_bands(rows).collect():
+        buckets.setdefault(r["pair"], []).append(set(r["buckets"]))
+    assert sum(bool(a & b) for a, b in buckets.values()) >= 0.97 * len(pairs)
+
+
+def test_same_lines_as_comparing_every_pair(spark):
+    rng = random.Random(8)
+    lines = [line(i, 12) for i in range(40)]
+    rows = [(i, _edited(rng.choice(lines), rng.choice((0, 1, 2, 9)), rng)) for i in range(200)]
+    group = {i: i for i, _ in rows}
+    for i, a in rows:
+        for j, b in rows[:i]:
+            if group[i] != group[j] and (a == b or _similarity(a, b) >= 0.8):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    kept = {r["doc_id"] for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert kept == set(group.values())
