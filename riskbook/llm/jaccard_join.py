@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.llm.linking import components, crossing_pairs, star_pairs, with_component
-from riskbook.llm.storage import fingerprint, lookup_join, narrow, scratch, stored
+from riskbook.llm.storage import fingerprint, finished, lookup_join, narrow, scratch, stored
 from riskbook.llm.wordhash import SPACED, mix, shingle_sets
 
 WORDS = 5
@@ -203,22 +203,29 @@ def similarity_report(docs: DataFrame) -> DataFrame:
     each other; texts of one to four words have their whole sequence as the
     only shingle. A component in which no document has an id has none either.
     """
-    rows, sets = document_components(docs)
-    return lookup_join(rows.select("doc_id", "n", "set1", "set2"), sets, ["n", "set1", "set2"]).select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("documents").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        F.coalesce("documents", F.lit(1)).alias("documents"))
+    def report() -> DataFrame:
+        rows, sets = document_components(docs)
+        return lookup_join(rows.select("doc_id", "n", "set1", "set2"), sets, ["n", "set1", "set2"]).select(
+            "doc_id", F.col("n").alias("n_shingles"),
+            F.when(F.col("documents").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+            F.coalesce("documents", F.lit(1)).alias("documents"))
+
+    return finished(docs.sparkSession, report, "similar-documents")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs``, with all columns, reduced to one row of each component; rows without shingles stay."""
-    rows, sets = document_components(docs)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("_id")
     names = ["_id", "fp1", "fp2"]
-    judged = lookup_join(rows, sets, ["n", "set1", "set2"], "inner")
-    # Rows that repeat an id and its text share a name; if they are kept, one of them is.
-    verdicts = stored(judged.select(key, "fp1", "fp2", (F.col("_row") == F.col("keeper")).alias("_keep"))
-                      .groupBy(*names).agg(F.max("_keep").alias("_keep"), F.count(F.lit(1)).alias("_n")), "document-verdicts")
+
+    def judged() -> DataFrame:
+        rows, sets = document_components(docs)
+        grouped = lookup_join(rows, sets, ["n", "set1", "set2"], "inner")
+        # Rows that repeat an id and its text share a name; if they are kept, one of them is.
+        return (grouped.select(key, "fp1", "fp2", (F.col("_row") == F.col("keeper")).alias("_keep"))
+                .groupBy(*names).agg(F.max("_keep").alias("_keep"), F.count(F.lit(1)).alias("_n")))
+
+    verdicts = finished(docs.sparkSession, judged, "document-verdicts")
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
     found = lookup_join(docs.select(row, key, *fingerprint(F.col("text"))), verdicts, names)
     single = found.filter("_keep IS NULL OR (_keep AND _n = 1)")

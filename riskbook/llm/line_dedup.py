@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.llm.linking import components, crossing_pairs, star_pairs, with_component
-from riskbook.llm.storage import fingerprint, lookup_join, narrow, stored
+from riskbook.llm.storage import fingerprint, finished, lookup_join, narrow, stored
 
 SIMILARITY = 0.8
 CHARACTERS = 5
@@ -115,7 +115,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"), F.count(F.lit(1)).alias("names"))
     repeated = stored(grouped.join(keepers, "component").filter("n > 1 OR names > 1").select("id", "keeper"), "kept-lines")
     gone = lookup_join(places, repeated, ["id"], "inner").filter(place != F.col("keeper"))
-    return stored(gone.groupBy("_id", "fp1", "fp2").agg(F.collect_set("_line").alias("lines")), "repeated-lines")
+    return gone.groupBy("_id", "fp1", "fp2").agg(F.collect_set("_line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     alike. ``n_chars``, where present, follows the new text.
     """
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
-    joined = lookup_join(docs.select(row, *_rows(docs)), repeated_lines(docs), ["_id", "fp1", "fp2"])
+    repeated = finished(docs.sparkSession, lambda: repeated_lines(docs), "repeated-lines")
+    joined = lookup_join(docs.select(row, *_rows(docs)), repeated, ["_id", "fp1", "fp2"])
     lost = F.coalesce("lines", F.array().cast("array<int>"))
     parts = F.split("_row.text", "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), lost)

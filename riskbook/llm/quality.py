@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskbook.llm.storage import lookup_join, stored
+from riskbook.llm.storage import fingerprint, finished, lookup_join, stored
 
 MIN_WORDS = 50
 RUN = 3
@@ -102,14 +102,17 @@ def _measures(c: Column) -> dict[str, Column]:
             "word_length": share("word_chars", "n_words")}
 
 
+def _group_key(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit("\u0000")).alias(f"{column}_key")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with one added struct ``_q``: counts, measures, group keys and the base verdict."""
     c = F.col("_c")
     failed = (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > 50 * c["n_words"])
-    name = lambda k: F.coalesce(F.col(k).cast("string"), F.lit("\u0000")).alias(f"{k}_key")
     return (docs.withColumn("_c", text_counts(F.col("text")))
             .withColumn("_q", F.struct("_c.*", *(v.alias(k) for k, v in _measures(c).items()),
-                                       name("lang"), name("source"), failed.alias("base_failed")))
+                                       _group_key("lang"), _group_key("source"), failed.alias("base_failed")))
             .drop("_c"))
 
 
@@ -174,10 +177,18 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the quality rules keep."""
-    # Stored, since a filter over the measures would have Spark count every text once more.
-    marks = stored(measured(docs.select("text", "lang", "source")).select("_q.*"), "quality-measures")
-    limits = stored(learned_limits(marks), "quality-limits")
-    columns = docs.columns
-    flat = measured(docs).select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("_row"), "_q.*")
-    return judged(flat, limits).filter(F.coalesce("kept", F.lit(False))).select("_row.*")
+    """The rows of ``docs``, with all their columns, that the quality rules keep.
+
+    Every text is counted once. The rejected texts are stored by name and
+    taken out; one text may pass in one language or source and fail in another.
+    """
+    names = ["fp1", "fp2", "lang_key", "source_key"]
+
+    def rejected() -> DataFrame:
+        marks = stored(measured(docs.select("text", "lang", "source")).select(*fingerprint(F.col("text")), "_q.*"), "quality-measures")
+        return (judged(marks, stored(learned_limits(marks), "quality-limits"))
+                .filter(~F.coalesce("kept", F.lit(False))).select(*names).distinct())
+
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
+    named = docs.select(row, *fingerprint(F.col("text")), _group_key("lang"), _group_key("source"))
+    return lookup_join(named, finished(docs.sparkSession, rejected, "rejected-texts"), names, "left_anti").select("_row.*")

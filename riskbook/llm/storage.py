@@ -7,10 +7,11 @@ and the plans of the later steps stay short.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.session import run_folder
@@ -18,15 +19,37 @@ from riskbook.session import run_folder
 BROADCAST_ROWS = 200_000
 NARROW_ROWS = 2_000_000
 HOT_SHARE = 1000
+_on_the_way: ContextVar[list[str] | None] = ContextVar("folders written by the current job", default=None)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a new shared folder and read back."""
     path = run_folder(df.sparkSession, label)
+    if (folders := _on_the_way.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def finished(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The result of a whole job, :func:`stored`. The tables that the job stored on its way go afterwards."""
+    folders: list[str] = []
+    outer = _on_the_way.set(folders)
+    try:
+        result = job()
+    finally:
+        _on_the_way.reset(outer)
+    table = stored(result, label)
+    for folder in folders:
+        _remove(spark, folder)
+    return table
+
+
 @contextmanager
 def scratch(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`stored`, for a wide table that nothing reads after the ``with`` block: its folder goes then."""
@@ -35,8 +58,7 @@ def scratch(df: DataFrame, label: str) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(spark, path)
 
 
 def narrow(table: DataFrame) -> DataFrame:
