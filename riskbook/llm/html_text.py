@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+import textwrap
+from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,12 +35,14 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
           "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
           "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
           **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}))}
-WIDEST_COLUMN = 60
+#: Longer lines of a cell that has another to its right go on in the cell's next line.
+CELL_LINE = 1000
 _TAG = re.compile(r"""<(?:!--(?P<comment>)|[!?]|(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:"[^"]*+"|'[^']*+'|[^'">]++)*+)>"""
                   r"""|/?(?P<loose>[a-zA-Z]))""")
-_COLSPAN = re.compile(r"\s*(\d{1,3})")
+_INTEGER = re.compile(r"\s*([+-]?\d{1,9})")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""", re.A)
-_NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.I)
 
 
 def attributes(rest: str) -> dict[str, str]:
@@ -48,6 +53,10 @@ def attributes(rest: str) -> dict[str, str]:
     return found
 
 
+def _number(text: str | None, otherwise: int) -> int:
+    found = _INTEGER.match(text or "")
+    return int(found[1]) if found else otherwise
+
 
 class Flow:
     """Lines of text under construction."""
@@ -93,16 +102,49 @@ class Flow:
         return "\n".join(self.lines).strip("\n")
 
 
-def aligned(rows: list[list[str]]) -> list[str]:
-    """Lines of a table; columns of up to ``WIDEST_COLUMN`` characters are padded to one width."""
-    widths: dict[int, int] = {}
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    for row in split:
-        for i, cell in enumerate(row):
-            widths[i] = max(widths.get(i, 0), *map(len, cell))
-    pad = lambda i, x: x.ljust(widths[i]) if widths[i] <= WIDEST_COLUMN else x
-    return ["  ".join(pad(i, cell[k] if k < len(cell) else "") for i, cell in enumerate(row)).rstrip()
-            for row in split for k in range(max(map(len, row), default=0))]
+class Table:
+    """Rows of cells; a cell that spans rows keeps its columns free in the rows below."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[str]] = []
+        self.taken: dict[int, int] = {}  # columns that cells from above still cover, with the number of rows
+
+    def new_row(self) -> None:
+        self._pass_row()
+        self.rows.append([])
+
+    def _pass_row(self) -> None:
+        done = len(self.rows[-1]) if self.rows else 0
+        self.taken = {i: n - (i >= done) for i, n in self.taken.items() if n > (i >= done)}
+
+    def new_group(self) -> None:
+        """A head, body or foot begins, where no cell reaches into."""
+        self.taken = {}
+
+    def add(self, text: str, columns: int, rows: int) -> None:
+        row = self.rows[-1]
+        while self.taken.get(len(row), 0):
+            self.taken[len(row)] -= 1
+            row.append("")
+        if rows > 1:
+            self.taken.update(dict.fromkeys(range(len(row), len(row) + columns), rows - 1))
+        row += [text] + [""] * (columns - 1)
+
+    def lines(self) -> list[str]:
+        """The rows with their columns aligned; the last text of a row may run past its column."""
+        widths: dict[int, int] = defaultdict(int)
+        split = []
+        for row in self.rows:
+            last = max((i for i, cell in enumerate(row) if cell), default=0)
+            cells = [cell.split("\n") for cell in row[:last + 1]]
+            for i, cell in enumerate(cells[:-1]):
+                if max(map(len, cell)) > CELL_LINE:
+                    cells[i] = cell = [part for line in cell for part in textwrap.wrap(line, CELL_LINE) or [""]]
+                widths[i] = max(widths[i], *map(len, cell))
+            split.append(cells)
+        return ["  ".join((cell[k] if k < len(cell) else "").ljust(widths[i] if i < len(row) - 1 else 0)
+                          for i, cell in enumerate(row)).rstrip()
+                for row in split for k in range(max(map(len, row), default=0))]
 
 
 class Page:
@@ -111,9 +153,15 @@ class Page:
     def __init__(self) -> None:
         self.flow = Flow()
         self.open: list[tuple[str, object, bool]] = []  # tag, what its end restores, and whether it is of a drawing or formula
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` the elements of each tag are
         self.hidden = self.pre = 0
+        self.unseen = False  # by visibility, which elements further in can set again
         self.lists: list[int | None] = []
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[Table] = []
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=-1)
 
     def end_head(self) -> None:
         """Imply the end of an open head."""
@@ -128,12 +176,11 @@ class Page:
             self.end_to(next((i + 1 for i in range(len(self.open) - 1, -1, -1) if not self.open[i][2]), 0))
         drawn = bool(self.open and self.open[-1][2])
         closed, shields = CLOSES.get(tag, ({"p"}, {"td", "th", "table", "button"}) if tag in BLOCK else ((), ()))
-        for place in range(len(self.open) - 1, -1, -1) if closed and not drawn else ():
-            if self.open[place][0] in shields:
-                break
-            if self.open[place][0] in closed:
+        if closed and not drawn:
+            shield = self.innermost(shields)
+            while (place := self.innermost(closed)) > shield:
                 self.end_to(place)
-        if tag == "br" and not self.hidden:
+        if tag == "br" and not self.hidden and not self.unseen:
             self.flow.end_line(always=True)
         if tag in VOID or ((drawn or tag in ("svg", "math")) and rest.endswith("/")):
             return False
@@ -142,7 +189,11 @@ class Page:
                  or bool(_NOT_SHOWN.search(has.get("style", ""))))
         self.hidden += hides
         inside = tag in ("svg", "math") or (drawn and tag != "foreignobject")
-        self.open.append((tag, (hides, self._enter(tag, has, inside) if not self.hidden else None), inside))
+        before = self.unseen
+        if seen := _VISIBILITY.findall(has.get("style", "")):
+            self.unseen = seen[-1].lower() != "visible"
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, (hides, before, self._enter(tag, has, inside) if not self.hidden else None), inside))
         return True
 
     def _enter(self, tag: str, has: dict[str, str], drawn: bool) -> object:
@@ -153,53 +204,56 @@ class Page:
         if tag in BLOCK:
             self.flow.block(tag in APART and not (self.lists and tag in ("ul", "ol")))
         if tag in ("ul", "ol", "menu"):
-            self.lists.append(0 if tag == "ol" else None)
+            self.lists.append(_number(has.get("start"), 1) - 1 if tag == "ol" else None)
         elif tag == "li":
             before, depth = self.flow.indent, "  " * max(len(self.lists) - 1, 0)
             if self.lists and self.lists[-1] is not None:
-                self.lists[-1] += 1
+                self.lists[-1] = _number(has.get("value"), self.lists[-1] + 1)
             mark = f"{self.lists[-1]}. " if self.lists and self.lists[-1] is not None else "- "
             self.flow.marker, self.flow.indent = depth + mark, depth + " " * len(mark)
             return before
         elif tag == "table":
-            self.tables.append([])
+            self.tables.append(Table())
+        elif tag in ("thead", "tbody", "tfoot") and self.tables:
+            self.tables[-1].new_group()
         elif tag == "tr" and self.tables:
-            self.tables[-1].append([])
+            self.tables[-1].new_row()
         elif tag in ("td", "th") and self.tables:
-            if not self.tables[-1]:
-                self.tables[-1].append([])
+            if not self.tables[-1].rows:
+                self.tables[-1].new_row()
             outer, self.flow = (self.flow, self.lists), Flow()
             self.lists = []
-            span = _COLSPAN.match(has.get("colspan", ""))
-            return outer, int(span[1]) if span else 1
+            # The limits are those of HTML; no rows stands for all that follow.
+            columns, rows = _number(has.get("colspan"), 1), _number(has.get("rowspan"), 1)
+            return outer, min(max(columns, 1), 1000), min(rows, 65534) if rows > 0 else 65534 if rows == 0 else 1
         self.pre += tag in ("pre", "textarea")
         return None
 
     def end(self, tag: str) -> None:
-        for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
-                return self.end_to(place)
-            if self.open[place][0] in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                return None
-        return None
+        place = self.innermost((tag,))
+        if place >= 0 and (tag in ("table", "tr", "tbody", "thead", "tfoot", "body", "html")
+                           or self.innermost(("td", "th", "table")) <= place):
+            self.end_to(place)
 
     def end_to(self, place: int) -> None:
         """Close the open elements from the innermost to the one at ``place``."""
         while len(self.open) > place:
-            tag, (hides, entered), drawn = self.open.pop()
+            tag, (hides, unseen, entered), drawn = self.open.pop()
+            self.places[tag].pop()
             if not self.hidden and not drawn:
                 self._leave(tag, entered)
             elif not self.hidden and tag == "text":
                 self.flow.block(False)
             self.hidden -= hides
+            self.unseen = unseen
 
     def _leave(self, tag: str, entered: object) -> None:
         if tag in ("td", "th") and entered:
-            (outer, lists), span = entered
-            self.tables[-1][-1] += [self.flow.text()] + [""] * (span - 1)
+            (outer, lists), columns, rows = entered
+            self.tables[-1].add(self.flow.text(), columns, rows)
             self.flow, self.lists = outer, lists
         elif tag == "table" and self.tables:
-            for line in aligned(self.tables.pop()):
+            for line in self.tables.pop().lines():
                 self.flow.add(line, keep_spaces=True)
                 self.flow.end_line()
         elif tag in ("ul", "ol", "menu"):
@@ -214,7 +268,7 @@ class Page:
     def text(self, text: str) -> None:
         if text.strip(" \t\n\f\r"):
             self.end_head()
-        if text and not self.hidden:
+        if text and not self.hidden and not self.unseen:
             self.flow.add(html.unescape(text), keep_spaces=self.pre > 0)
 
 

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from riskbook.llm.html_text import page_texts, visible_text
@@ -20,6 +22,11 @@ CASES = {
     "<svg><title/><defs><text>no</text></defs><path d='M0'/><text>North</text><text>South</text></svg>end": "North\nSouth\nend",
     "<svg><defs><p>after an open drawing": "after an open drawing",
     "Note: <textarea>\na <b>\n  b</textarea>": "Note: a <b>\n  b", "<select><option hidden>-<option>red<option>blue</select>": "red\nblue",
+    "<p style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</p>end": "yes\n\nend",
+    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>dd<td>e<tr><td>f<td>g<td>h</table>": "a  b   c\n   dd  e\nf  g   h",
+    "<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+    "<ol start=5><li>five<li>six<li value=9>nine<li>ten</ol>": "5. five\n6. six\n9. nine\n10. ten",
+    f"<table><tr><td>{'x' * 70}<td>b<tr><td>y<td>b</table>": f"{'x' * 70}  b\ny{' ' * 71}b",
     "</div></table></li>stray": "stray", "": "", "<td>loose cell<li>loose item": "loose cell\n- loose item",
 }
 
@@ -29,6 +36,18 @@ def test_layout(page):
     assert visible_text(page) == CASES[page]
 
 
+def test_time_grows_with_the_page_not_with_its_depth():
+    start = time.process_time()
+    assert visible_text("<p><button>" + "<div>" * 100_000 + "deep" + "</i></div>" * 100_000) == "deep"
+    assert time.process_time() - start < 20  # seconds; looking through all open elements for each tag takes many minutes
+
+
+def test_long_cells_lose_nothing():
+    words = [f"word{i}" for i in range(3000)]
+    text = visible_text(f"<table><tr><td>{' '.join(words)}<td>right</table>")
+    assert sorted(text.split()) == sorted([*words, "right"])
+
+
 def test_deep_and_long_pages():
     assert visible_text("<div>" * 20_000 + "deep") == "deep"
     assert visible_text("<p>word</p>" * 20_000).split() == ["word"] * 20_000
