@@ -2,7 +2,7 @@ import random
 
 from texts import documents, prose
 
-from riskbook.llm.line_dedup import drop_repeated_lines, with_bands
+from riskbook.llm.line_dedup import _maybe_similar, drop_repeated_lines, with_bands
 
 
 def line(seed, n=30):
@@ -85,3 +85,15 @@ def test_same_lines_as_comparing_every_pair(spark):
                 group = {k: low if g == high else g for k, g in group.items()}
     kept = {r["doc_id"] for r in drop_repeated_lines(documents(spark, rows)).collect()}
     assert kept == set(group.values())
+
+
+def test_sketches_tell_unrelated_lines_from_similar_ones(spark):
+    rng = random.Random(6)
+    texts = [line(i, 40) for i in range(300)]
+    rows = [(i, t, _edited(t, 3, rng), texts[i - 1]) for i, t in enumerate(texts)]
+    every = spark.createDataFrame(rows, "i int, own string, near string, other string")
+    side = lambda c: with_bands(every.selectExpr("i", f"{c} AS normal")).selectExpr("i", f"sketch AS {c}sketch")
+    both = side("own").join(side("near"), "i").join(side("other"), "i")
+    got = both.select(_maybe_similar("own", "near").alias("near"), _maybe_similar("own", "other").alias("other")).collect()
+    assert sum(r["near"] for r in got) >= 297
+    assert sum(r["other"] for r in got) <= 30
