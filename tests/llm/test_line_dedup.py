@@ -97,3 +97,17 @@ def test_sketches_tell_unrelated_lines_from_similar_ones(spark):
     got = both.select(_maybe_similar("own", "near").alias("near"), _maybe_similar("own", "other").alias("other")).collect()
     assert sum(r["near"] for r in got) >= 297
     assert sum(r["other"] for r in got) <= 30
+
+
+def test_no_similar_pair_is_turned_away_and_half_alike_lines_are(spark):
+    rng = random.Random(7)
+    words = prose(11, 400)
+    texts = [" ".join(rng.sample(words, rng.randrange(8, 45))) for _ in range(300)]
+    half = [" ".join([*t.split()[:len(t.split()) * 2 // 3], *rng.sample(words, len(t.split()) // 3)]) for t in texts]
+    rows = [(i, t, _edited(t, rng.randrange(1, 6), rng), half[i]) for i, t in enumerate(texts)]
+    every = spark.createDataFrame(rows, "i int, own string, near string, half string")
+    side = lambda c: with_bands(every.selectExpr("i", f"{c} AS normal")).selectExpr("i", f"sketch AS {c}sketch")
+    both = side("own").join(side("near"), "i").join(side("half"), "i")
+    got = both.select("i", _maybe_similar("own", "near").alias("near"), _maybe_similar("own", "half").alias("half")).collect()
+    assert all(r["near"] for r in got if _similarity(rows[r["i"]][1], rows[r["i"]][2]) >= 0.8)
+    assert sum(r["half"] for r in got if _similarity(rows[r["i"]][1], rows[r["i"]][3]) < 0.7) <= 15
