@@ -24,15 +24,25 @@ _PLACE = T.StructType([T.StructField("_file", T.StringType()), T.StructField("_b
                        T.StructField("_row", T.LongType())])
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files at ``path`` under each different header line."""
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file, header``: a hash of the first line of every file at ``path`` that has one.
+
+    Only numbers are kept per file. Kept texts would make Spark sort all lines of a file in memory.
+    """
     lines = (spark.read.text(path)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
-             .filter("block = 0 AND trim(value) <> ''").withColumn("at", F.monotonically_increasing_id()))
-    groups: dict[str, list[str]] = {}
-    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).sort("file").collect():
+             .filter("block = 0 AND trim(value) <> ''")
+             .select("file", F.xxhash64("value").alias("line"), F.monotonically_increasing_id().alias("at")))
+    return lines.groupBy("file").agg(F.min_by("line", "at").alias("header"))
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` under each different header line."""
+    groups: dict[int, list[str]] = {}
+    for row in _first_lines(spark, path).sort("file").collect():
         groups.setdefault(row["header"], []).append(unquote(row["file"]))
-    return groups
+    start = F.col("_metadata.file_block_start") == 0
+    return {spark.read.text(files[0]).filter(start & (F.trim("value") != "")).first()["value"]: files for files in groups.values()}
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|", encoding: str = "UTF-8",

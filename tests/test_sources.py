@@ -110,3 +110,14 @@ def test_delivery_intake_writes_rows_and_faulty_lines(spark, tmp_path):
     rows, faulty = delivery_intake(spark, str(tmp_path / "in.txt"), schemas.PRODUCTS, str(tmp_path / "out"), optional=("ul_id", "ul_type"))
     assert sorted(map(tuple, rows.collect())) == [(1, "A", 20300101, "INDEX", None, None, "2,3"), (3, None, None, None, None, None, None)]
     assert [tuple(r) for r in faulty.collect()] == [("2|B|x|ACTION|",)]
+
+
+def test_finding_headers_sorts_no_lines(spark, scratch):
+    from riskbook.sources.delimited import _first_lines, files_by_header
+    for name, text in (("a", "\n \nid|x\n1|2\n"), ("b", "x|id\n2|1\n"), ("c", "id|x\n"), ("d", "")):
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(text)
+    plan = _first_lines(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+    found = {header: [f[-5:] for f in files] for header, files in files_by_header(spark, scratch).items()}
+    assert found == {"id|x": ["a.csv", "c.csv"], "x|id": ["b.csv"]}
