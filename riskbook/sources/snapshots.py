@@ -8,7 +8,8 @@ leaves the table as it was. The commit file lists the update tokens (batch
 ids, delivery ids) applied so far, which makes an update idempotent: a
 token already applied is skipped.
 
-Nothing is ever deleted or overwritten: a new version always takes a folder
+Nothing is ever deleted or overwritten, and only :meth:`SnapshotTable.publish`
+moves files: a new version always takes a folder
 number above every existing one, committed or not, and parts are written
 with ``errorifexists``. Old versions stay until the table's owner removes
 them. Besides whole-table parts, a version may carry *appended* parts (for
@@ -70,6 +71,10 @@ class SnapshotTable:
                 return version, self._read_json(commit)
         return None
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._fs.exists(self._Path(f"{self.path}/{name}"))
+
     def applied(self) -> list[str]:
         last = self.latest()
         return [] if last is None else list(last[1]["applied"])
@@ -163,6 +168,16 @@ class SnapshotTable:
         self.finish(version, list(parts), token, list(appended))
         return True
 
+    def publish(self, part: str, folder: str) -> None:
+        """Move the files of the newest version's ``part`` into ``folder``, on the same file system.
+
+        After a stop half way, another call moves the rest.
+        """
+        for status in self._fs.listStatus(self._Path(f"{self._version_dir(self.latest()[0])}/{part}")):
+            path = status.getPath()
+            if path.getName().startswith("part-") and not self._fs.rename(path, self._Path(folder, path.getName())):
+                raise OSError(f"could not move {path.toString()}")
+
     def _read_json(self, path) -> dict:
         stream = self._fs.open(path)
         try:

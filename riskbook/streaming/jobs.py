@@ -3,8 +3,8 @@
 Every job keeps its progress (and any aggregation state) in a checkpoint
 folder and writes through an exactly-once path: the Parquet file sink for
 append-only output, or a :class:`~riskbook.sources.snapshots.SnapshotTable`
-whose versions are tagged with the micro-batch id for results that change
-per key. A restart after a stop therefore neither loses nor double-counts
+whose versions are tagged with the micro-batch id for joins over all batches
+and for results that change per key. A restart after a stop therefore neither loses nor double-counts
 rows.
 
 ``run`` helpers start a query with ``availableNow``: process every file
@@ -108,43 +108,75 @@ def stream_hot_keys(history: DataFrame, keys=TRADE_KEYS,
 
 def curvature_with_vega_stream(trades: DataFrame, output_path: str, checkpoint: str,
                                mode: str = THRESHOLD, threshold: float = VEGA_THRESHOLD,
-                               keys=TRADE_KEYS, salt_buckets: int = 16,
+                               keys=TRADE_KEYS, salt_buckets: int = 1,
                                hot: DataFrame | None = None,
                                available_now: bool = True,
                                interval: str = "1 minute") -> StreamingQuery:
     """Screen curvature rows as files arrive; vegas may come before or after.
 
-    A stream-stream inner join of curvature rows with the first qualifying
-    vega of each group: both sides wait in the join state for their match,
-    and the de-duplicated vega side makes every curvature row come out once.
-    Adaptive execution does not run in streaming, so hot groups are salted
-    explicitly: each curvature row takes a salt from a hash of its values,
-    and each qualifying key (one row per group) is copied to every salt of
-    its key. Without ``hot`` every key is spread over ``salt_buckets``
-    salts; with ``hot`` (from :func:`stream_hot_keys`, a bounded static
-    table) only those keys are spread, each over its own salt count, and the
-    others join unsalted, so vega keys are not copied needlessly. Output is
-    appended to a Parquet file sink.
+    The checkpoint folder holds two stored tables: the groups with a
+    qualifying vega, each once, and the curvature rows whose group had none
+    when they came. A batch lets through its own rows of known groups and the
+    waiting rows of groups that qualify just now, so every row comes out once
+    and memory does not grow with what was read before. Both tables are only
+    added to.
+
+    Adaptive execution splits the partitions of busy groups by their size.
+    Groups can also be spread explicitly: all of them over ``salt_buckets``
+    salts, or those of ``hot`` (from :func:`stream_hot_keys`, a bounded static
+    table) each over its own salt count.
+
+    Output is added to a plain Parquet folder, which belongs to one checkpoint.
+    A batch is first written under ``_batches`` there and its files are then
+    moved, so a repeated batch fills nothing twice.
     """
     key_cols = null_safe_key_columns(dict(trades.dtypes), keys)
     kcols = list(key_cols)
-    keyed = trades.withColumns(key_cols)
-    curv = keyed.filter(F.col("measure") == F.lit("CURVATURE"))
-    vegas = keyed.filter(qualifying_vega(mode, threshold)).select(*kcols).dropDuplicates(kcols)
-    if hot is None:
-        n_salts = F.lit(salt_buckets).cast("bigint")
-    else:
-        spread = F.broadcast(hot.withColumns(null_safe_key_columns(dict(hot.dtypes), keys))
-                             .select(*kcols, "_buckets"))
-        curv = curv.join(spread, kcols, "left")
-        vegas = vegas.join(spread, kcols, "left")
-        n_salts = F.coalesce(F.col("_buckets"), F.lit(1).cast("bigint"))
-    curv = curv.withColumn("_salt", F.pmod(F.xxhash64(*TRADE_COLUMNS), n_salts))
-    vegas = vegas.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                            n_salts - 1)))
-    out = (curv.join(vegas.select(*kcols, "_salt"), kcols + ["_salt"], "inner")
-           .select(*TRADE_COLUMNS))
-    writer = out.writeStream.format("parquet").option("path", output_path).outputMode("append")
+    is_curvature = F.col("measure") == F.lit("CURVATURE")
+    needed = trades.filter(is_curvature | qualifying_vega(mode, threshold)).select(*TRADE_COLUMNS)
+    n_salts = F.coalesce(F.col("_buckets"), F.lit(1).cast("bigint")) if hot is not None else F.lit(salt_buckets).cast("bigint")
+
+    def spread(df: DataFrame) -> DataFrame:
+        if hot is None:
+            return df
+        counts = hot.withColumns(null_safe_key_columns(dict(hot.dtypes), keys)).select(*kcols, "_buckets")
+        return df.join(F.broadcast(counts), kcols, "left")
+
+    def of_groups(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+        """The rows with (``left_semi``) or without (``left_anti``) their group among ``groups``."""
+        rows = spread(rows.withColumns(key_cols)).withColumn("_salt", F.pmod(F.xxhash64(*TRADE_COLUMNS), n_salts))
+        groups = spread(groups).select(*kcols, F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1)).alias("_salt"))
+        return rows.join(groups, [*kcols, "_salt"], how).select(*TRADE_COLUMNS)
+
+    if SnapshotTable(trades.sparkSession, output_path).holds("_spark_metadata"):
+        raise ValueError(f"{output_path} was filled by Spark's file sink, whose log hides files added otherwise; name a new folder")
+
+    def screen(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state, output = SnapshotTable(spark, f"{checkpoint}/screen"), SnapshotTable(spark, f"{output_path}/_batches")
+        query = _query_id(spark, checkpoint)
+        if any(not token.startswith(query) for token in output.applied()):
+            raise ValueError(f"{output_path} holds the rows of another stream")
+        token, applied = f"{query}-{batch_id}", state.applied()
+        if token not in applied:
+            version, rows = state.begin(), batch.filter(is_curvature)
+            found = batch.filter(~is_curvature).withColumns(key_cols).select(*kcols).distinct()
+            if applied:
+                known = state.read_appended("groups")
+                new = state.write_part(version, "groups", found.join(known, kcols, "left_anti"))
+                groups = known.unionByName(new)
+                passed = of_groups(rows, groups, "left_semi").unionByName(
+                    of_groups(state.read_appended("waiting"), new, "left_semi"))
+            else:
+                groups = state.write_part(version, "groups", found)
+                passed = of_groups(rows, groups, "left_semi")
+            # The output is safe before the state moves on: a batch stopped in between finds the same rows again.
+            output.commit({"screened": passed}, token)
+            state.write_part(version, "waiting", of_groups(rows, groups, "left_anti"))
+            state.finish(version, [], token, ["groups", "waiting"])
+        output.publish("screened", output_path)
+
+    writer = needed.writeStream.outputMode("append").foreachBatch(screen)
     return _start(writer, checkpoint, available_now, interval)
 
 

@@ -96,3 +96,27 @@ def test_two_streams_into_one_table_lose_nothing(spark, small_tables, tmp_path):
         "measure = 'CURVATURE' AND tradeid IS NOT NULL AND currency IS NOT NULL").count()
     stored = jobs.NetDeltaTable(spark, f"{tmp_path}/table").table.read_appended("curvature")
     assert stored.count() == 2 * once
+
+
+def test_screen_stream_repeats_no_rows_when_its_last_batch_runs_again(spark, small_tables, scratch):
+    trades = read_trades(spark, small_tables)
+    run_twice(spark, trades, scratch,
+              lambda s: jobs.curvature_with_vega_stream(s, f"{scratch}/out", f"{scratch}/ck"))
+    last = max(int(name) for name in os.listdir(f"{scratch}/ck/commits") if name.isdigit())
+    # As after a stop just before Spark noted the batch as done, with one file not moved yet.
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{scratch}/ck/commits/{name}")
+    staged = max(os.listdir(f"{scratch}/out/_batches"))
+    moved = set(os.listdir(f"{scratch}/out"))
+    newest = max((n for n in moved if n.startswith("part-")), key=lambda n: os.path.getctime(f"{scratch}/out/{n}"))
+    os.rename(f"{scratch}/out/{newest}", f"{scratch}/out/_batches/{staged}/screened/{newest}")
+    stream = trades_stream(spark, f"{scratch}/landing", "trades-*.parquet", 1)
+    jobs.curvature_with_vega_stream(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    assert rows(spark.read.parquet(f"{scratch}/out")) == rows(sens.curvature_with_vega(trades))
+
+
+def test_screen_stream_keeps_no_rows_in_memory(spark, small_tables, scratch):
+    stream = trades_stream(spark, f"{small_tables}/trades.parque[t]", "*.parquet")
+    query = jobs.curvature_with_vega_stream(stream, f"{scratch}/out", f"{scratch}/ck")
+    query.awaitTermination()
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
