@@ -80,3 +80,21 @@ def test_words_forgotten_and_learned_again_give_the_same_ids(monkeypatch):
         encode = WordEncoder(f.read(), 2, True)
     whole = Tokenizer.from_file(TOKENIZER).encode
     assert list(encode(texts)) == [np.array([*whole(t, add_special_tokens=False).ids, 2], "<u4").tobytes() for t in texts]
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
+def test_new_words_are_encoded_in_few_calls_with_the_ids_of_the_tokenizer():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encode = WordEncoder(f.read(), 2, True)
+    calls, pieces = [], encode.piece_tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return pieces.encode_batch_fast(texts, **options)
+
+    encode.piece_tokenizer = Counted()
+    texts = [" ".join(prose(i, 300)) + " \u0130x \u023a \u00c9t\u00c9 e\u0301 don't </w> a</w>b 12\u00bd <|endoftext|>" for i in range(20)]
+    whole = Tokenizer.from_file(TOKENIZER).encode
+    assert list(encode(texts)) == [np.array([*whole(t, add_special_tokens=False).ids, 2], "<u4").tobytes() for t in texts]
+    assert calls == [1]
